@@ -109,17 +109,23 @@ def rank_within(df: DataFrame, partition: Sequence[str], by: str, max_rank: int,
 
 def top_n_with_ties(df: DataFrame, by: str, n: int, name: str = "rank") -> DataFrame:
     """Rows ranked at most ``n`` by ``by`` descending over the whole frame, ties kept,
-    with their competition rank -- without an unpartitioned window over all rows.
-
-    A distributed top-``n`` finds the ``n``-th largest value; rows at or above it are
-    kept.  At most ``n - 1`` rows lie strictly above it, so there are at most ``n``
-    distinct kept values; ranks are computed over those few values and joined back
-    (broadcast, as their count is bounded by ``n``)."""
-    spark = df.sparkSession
-    threshold_row = df.select(by).orderBy(F.col(by).desc()).limit(n).agg(F.min(by).alias("t"))
-    kept = df.join(F.broadcast(threshold_row), F.col(by) >= F.col("t"), "left_semi")
+    with their competition rank -- without funnelling all rows through one window task.
+
+    A distributed top-``n`` (a scalar subquery) finds the ``n``-th largest value; rows at
+    or above it are kept.  At most ``n - 1`` rows lie strictly above it, so the kept rows
+    hold at most ``n`` distinct values; ranks are computed over those few values and
+    joined back by broadcast, whose size is bounded by ``n``."""
+    threshold = df.select(by).orderBy(F.col(by).desc()).limit(n).agg(F.min(by)).scalar()
+    kept = df.filter(F.col(by) >= threshold)
     values = kept.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(F.col(by).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = values.select(by, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(name))
-    del spark
     return kept.join(F.broadcast(ranks), on=by, how="inner")
+
+
+def share_of_total(value: Column | str, df: DataFrame, total: Column, scale: int | None = None) -> Column:
+    """``value * 100 / total`` where ``total`` is an aggregate over all of ``df``, computed
+    once as a scalar subquery (no join, no window over all rows)."""
+    v = F.col(value) if isinstance(value, str) else value
+    pct = F.try_divide(v.cast("double") * 100, df.agg(total).scalar().cast("double"))
+    return pct if scale is None else F.round(pct, scale)

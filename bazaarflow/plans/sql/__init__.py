@@ -16,6 +16,10 @@ _HERE = Path(__file__).parent
 
 # Derived relations in dependency order; each is defined by the file of the same name.
 DERIVED = [
+    "cleaned_customers",
+    "cleaned_products",
+    "cleaned_orders",
+    "cleaned_payments",
     "silver_customers",
     "silver_products",
     "silver_orders",
@@ -49,4 +53,8 @@ def load(name: str) -> str:
             needed.append(rel)
             pending += "\n" + _text(rel)
     ctes = [f"{rel} AS (\n{_text(rel)}\n)" for rel in DERIVED if rel in needed]
-    return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
+    if not ctes:
+        return body
+    if re.match(r"WITH\s", body, re.IGNORECASE):
+        return "WITH " + ",\n".join(ctes) + ",\n" + body[4:].lstrip()
+    return "WITH " + ",\n".join(ctes) + "\n" + body

@@ -1,27 +1,3 @@
-SELECT Payment_ID, Order_ID, trim(Payment_Mode, ' ') AS Payment_Mode, trim(Payment_Status, ' ') AS Payment_Status,
-       CASE WHEN regexp_full_match(Payment_Date, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
-            THEN CAST(try_strptime(Payment_Date, '%d-%m-%Y') AS DATE) END AS Payment_Date,
-       CASE WHEN regexp_extract(regexp_replace(Transaction_Fee_Rs, '[₹,]', '', 'g'),
-                                '^[ \t\n\r\f]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))[ \t\n\r\f]*$', 1) <> ''
-            THEN CAST(regexp_extract(regexp_replace(Transaction_Fee_Rs, '[₹,]', '', 'g'),
-                                     '^[ \t\n\r\f]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))[ \t\n\r\f]*$', 1) AS DOUBLE)
-       END AS Transaction_Fee,
-       CASE WHEN regexp_extract(regexp_replace(Refund_Amount_Rs, '[₹,]', '', 'g'),
-                                '^[ \t\n\r\f]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))[ \t\n\r\f]*$', 1) <> ''
-            THEN CAST(regexp_extract(regexp_replace(Refund_Amount_Rs, '[₹,]', '', 'g'),
-                                     '^[ \t\n\r\f]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))[ \t\n\r\f]*$', 1) AS DOUBLE)
-       END AS Refund_Amount,
-       CASE WHEN Refund_Date = 'NA' THEN NULL
-            WHEN regexp_full_match(Refund_Date, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
-            THEN CAST(try_strptime(Refund_Date, '%d-%m-%Y') AS DATE) END AS Refund_Date,
-       Remarks,
-       CAST(current_timestamp AS TIMESTAMP) AS _silver_processed_at, 'silver' AS _pipeline_layer
-FROM (
-    SELECT *, row_number() OVER (
-        PARTITION BY Payment_ID
-        ORDER BY Order_ID NULLS LAST, Payment_Mode NULLS LAST, Payment_Status NULLS LAST, Payment_Date NULLS LAST,
-                 Transaction_Fee_Rs NULLS LAST, Refund_Amount_Rs NULLS LAST, Refund_Date NULLS LAST,
-                 Remarks NULLS LAST) AS rn
-    FROM raw_payments
-) d
-WHERE rn = 1 AND Payment_ID IS NOT NULL AND Order_ID IS NOT NULL
+SELECT *, CAST(current_timestamp AS TIMESTAMP) AS _silver_processed_at, 'silver' AS _pipeline_layer
+FROM cleaned_payments
+WHERE Payment_ID IS NOT NULL AND Order_ID IS NOT NULL
