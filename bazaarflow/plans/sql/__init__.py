@@ -24,6 +24,7 @@ DERIVED = [
     "silver_products",
     "silver_orders",
     "silver_payments",
+    "merged_orders",
     "gold_revenue_by_category_city",
     "gold_customer_performance",
     "gold_payment_analytics",

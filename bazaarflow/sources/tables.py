@@ -83,17 +83,24 @@ class TableStore:
         self.spark.createDataFrame([record], MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self.manifest_path)
 
     def _register(self, name, location, comment, properties) -> None:
+        """Point ``<database>.<name>`` at the new version: a metadata-only location swap
+        when the schema is unchanged, else the table is re-created."""
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         qualified = f"`{self.database}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+        new_schema = spark.read.parquet(location).schema
+        if spark.catalog.tableExists(f"{self.database}.{name}") and spark.table(qualified).schema == new_schema:
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+            spark.sql(f"REFRESH TABLE {qualified}")
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
         if comment:
             escaped = comment.replace("'", "\\'")
             spark.sql(f"COMMENT ON TABLE {qualified} IS '{escaped}'")
-        if properties:
-            props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
-            spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({props})")
+        props = {**properties, "pipeline.version": location.rsplit("/", 1)[-1]}
+        rendered = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+        spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({rendered})")
 
     # -- reading ---------------------------------------------------------------------
     def _latest(self) -> dict[str, dict]:
@@ -117,18 +124,25 @@ class TableStore:
         """The newest published version of ``name``; an error when it was never stored."""
         return self.spark.read.parquet(self.entry(name)["location"])
 
-    def row_counts(self, names: list[str]) -> DataFrame:
-        """``(table_name, row_count)`` per table, counted from the stored data in one job;
-        a missing table is an error, never a zero count."""
-        frames = [self.read(n).select(F.lit(n).alias("table_name")) for n in names]
-        union = frames[0]
-        for f in frames[1:]:
-            union = union.unionByName(f)
-        counts = union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
-        order = self.spark.createDataFrame([(n, i) for i, n in enumerate(names)], "table_name string, _pos int")
-        return order.join(counts, "table_name", "left").select(
-            "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"), "_pos"
-        ).orderBy("_pos").drop("_pos")
+    def version(self, name: str) -> str:
+        return self.entry(name)["version"]
+
+
+def count_rows(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, row_count)`` for named frames, counted in a single job: the frames
+    are tagged, unioned and counted together, so nothing loops on the driver."""
+    tagged = [df.select(F.lit(name).alias("table_name")) for name, df in tables.items()]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    counts = union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    order = spark.createDataFrame([(n, i) for i, n in enumerate(tables)], "table_name string, _pos int")
+    return (
+        order.join(counts, "table_name", "left")
+        .select("table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"), "_pos")
+        .orderBy("_pos")
+        .drop("_pos")
+    )
 
 
 def read_table(spark: SparkSession, name: str, database: str | None = None, root: str | None = None) -> DataFrame:
