@@ -24,6 +24,7 @@ DERIVED = [
     "silver_products",
     "silver_orders",
     "silver_payments",
+    "update_lines_passing",
     "merged_orders",
     "gold_revenue_by_category_city",
     "gold_customer_performance",

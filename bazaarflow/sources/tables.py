@@ -4,7 +4,7 @@ Plain Parquet has no transactions: overwriting a table in place deletes the old
 before the new ones exist, so a reader, or a rerun after a crash, can meet half a table.
 Each write therefore goes to a fresh version folder, and only after Spark has committed
 every file is the version published, by appending one record to the namespace's
-manifest (a small JSON log, one record per committed write).  Readers resolve a table
+manifest (a small JSON log: one folder holding one record per committed write).  Readers resolve a table
 name through the manifest to its newest published version, so they see either the
 previous complete version or the new complete one.  Unpublished folders left by a
 stopped run are never read, and rerunning simply writes a new version.
@@ -53,6 +53,9 @@ class TableStore:
         self.database = database
         self.root = (root or warehouse_root(spark)).rstrip("/") + f"/{database}"
         self.manifest_path = self.root + "/_manifest"
+        # Commits made through this store, so its own writes are read back without
+        # listing the manifest again.
+        self._committed: dict[str, dict] = {}
 
     # -- writing ---------------------------------------------------------------------
     def write(
@@ -80,7 +83,12 @@ class TableStore:
     def _publish(self, name, version, location, row_count, comment, properties) -> None:
         record = (name, version, location, row_count, comment, json.dumps(properties, sort_keys=True),
                   dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        self.spark.createDataFrame([record], MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self.manifest_path)
+        # One folder per table and commit: concurrent writers never share an output
+        # committer, and a table's versions are listed without reading other tables'.
+        self.spark.createDataFrame([record], MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+            f"{self.manifest_path}/{name}/{version}"
+        )
+        self._committed[name] = dict(zip(MANIFEST_SCHEMA.names, record))
 
     def _register(self, name, location, comment, properties) -> None:
         """Point ``<database>.<name>`` at the new version: a metadata-only location swap
@@ -103,22 +111,31 @@ class TableStore:
         spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({rendered})")
 
     # -- reading ---------------------------------------------------------------------
-    def _latest(self) -> dict[str, dict]:
+    def _published(self, name: str) -> dict | None:
+        """The newest manifest record of ``name``, or None."""
         try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
+            manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.manifest_path}/{name}/*")
         except AnalysisException:
-            return {}
-        latest = manifest.groupBy("table_name").agg(F.max_by(F.struct(*MANIFEST_SCHEMA.names), "version").alias("m"))
-        return {r["m"]["table_name"]: r["m"].asDict() for r in latest.collect()}
+            return None
+        newest = manifest.agg(F.max_by(F.struct(*MANIFEST_SCHEMA.names), "version").alias("m")).first()
+        return None if newest is None or newest["m"] is None else newest["m"].asDict()
+
+    def _record(self, name: str) -> dict | None:
+        if name not in self._committed:
+            record = self._published(name)
+            if record is None:
+                return None
+            self._committed[name] = record
+        return self._committed[name]
 
     def exists(self, name: str) -> bool:
-        return name in self._latest()
+        return self._record(name) is not None
 
     def entry(self, name: str) -> dict:
-        latest = self._latest()
-        if name not in latest:
+        record = self._record(name)
+        if record is None:
             raise LookupError(f"table {self.database}.{name} has never been stored")
-        return latest[name]
+        return record
 
     def read(self, name: str) -> DataFrame:
         """The newest published version of ``name``; an error when it was never stored."""
