@@ -1,9 +1,9 @@
 """Silver: one clean, validated row per key.
 
 Each table is built in the order deduplicate, clean, validate.  Deduplication keeps one
-whole raw line per key (null keys form one group); among differing lines the first in
-the order of the non-key columns (ascending, nulls last) survives, so the choice is the
-same on every run.  Cleaning trims, labels and parses.  Validation then counts every rule
+whole raw line per key (null keys form one group); among differing lines the smallest
+in the order of the non-key columns (ascending, a null first) survives, so the choice is
+the same on every run.  Cleaning trims, labels and parses.  Validation then counts every rule
 and removes the rows failing a drop rule; rows failing a warn rule stay.
 """
 

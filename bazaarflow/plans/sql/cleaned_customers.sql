@@ -6,8 +6,8 @@ SELECT Customer_ID, Name, Age, trim(Gender, ' ') AS Gender, trim(City, ' ') AS C
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY Customer_ID
-        ORDER BY Name NULLS LAST, Age NULLS LAST, Gender NULLS LAST, City NULLS LAST, State NULLS LAST,
-                 Membership_label NULLS LAST, Loyalty_Points NULLS LAST, Preferred_Device NULLS LAST) AS rn
+        ORDER BY Name NULLS FIRST, Age NULLS FIRST, Gender NULLS FIRST, City NULLS FIRST, State NULLS FIRST,
+                 Membership_label NULLS FIRST, Loyalty_Points NULLS FIRST, Preferred_Device NULLS FIRST) AS rn
     FROM raw_customers
 ) d
 WHERE rn = 1

@@ -6,10 +6,10 @@ SELECT Order_ID, Customer_ID, Product_ID, DATE '1899-12-30' + TRY_CAST(trunc(Ord
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY Order_ID
-        ORDER BY Customer_ID NULLS LAST, Product_ID NULLS LAST, Order_Date NULLS LAST, Quantity_nos NULLS LAST,
-                 Unit_Price NULLS LAST, Discount_Amount NULLS LAST, Tax_Amount NULLS LAST,
-                 Shipping_Charge NULLS LAST, Total_Amount NULLS LAST, Order_Status NULLS LAST,
-                 Payment_Mode NULLS LAST) AS rn
+        ORDER BY Customer_ID NULLS FIRST, Product_ID NULLS FIRST, Order_Date NULLS FIRST, Quantity_nos NULLS FIRST,
+                 Unit_Price NULLS FIRST, Discount_Amount NULLS FIRST, Tax_Amount NULLS FIRST,
+                 Shipping_Charge NULLS FIRST, Total_Amount NULLS FIRST, Order_Status NULLS FIRST,
+                 Payment_Mode NULLS FIRST) AS rn
     FROM raw_orders
 ) d
 WHERE rn = 1

@@ -18,9 +18,9 @@ SELECT Payment_ID, Order_ID, trim(Payment_Mode, ' ') AS Payment_Mode, trim(Payme
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY Payment_ID
-        ORDER BY Order_ID NULLS LAST, Payment_Mode NULLS LAST, Payment_Status NULLS LAST, Payment_Date NULLS LAST,
-                 Transaction_Fee_Rs NULLS LAST, Refund_Amount_Rs NULLS LAST, Refund_Date NULLS LAST,
-                 Remarks NULLS LAST) AS rn
+        ORDER BY Order_ID NULLS FIRST, Payment_Mode NULLS FIRST, Payment_Status NULLS FIRST, Payment_Date NULLS FIRST,
+                 Transaction_Fee_Rs NULLS FIRST, Refund_Amount_Rs NULLS FIRST, Refund_Date NULLS FIRST,
+                 Remarks NULLS FIRST) AS rn
     FROM raw_payments
 ) d
 WHERE rn = 1

@@ -6,9 +6,9 @@ SELECT Product_ID, Product_Name, trim(Category, ' ') AS Category, trim(Brand, '
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY Product_ID
-        ORDER BY Product_Name NULLS LAST, Category NULLS LAST, Brand NULLS LAST, Selling_Price NULLS LAST,
-                 Discount_percent NULLS LAST, Profit_Margin_frac NULLS LAST, Stock_Quantity_nos NULLS LAST,
-                 Reorder_Level NULLS LAST, Launch_Date NULLS LAST, Product_Status NULLS LAST) AS rn
+        ORDER BY Product_Name NULLS FIRST, Category NULLS FIRST, Brand NULLS FIRST, Selling_Price NULLS FIRST,
+                 Discount_percent NULLS FIRST, Profit_Margin_frac NULLS FIRST, Stock_Quantity_nos NULLS FIRST,
+                 Reorder_Level NULLS FIRST, Launch_Date NULLS FIRST, Product_Status NULLS FIRST) AS rn
     FROM raw_products
 ) d
 WHERE rn = 1
