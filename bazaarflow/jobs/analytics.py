@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarflow.jobs.context import Pipeline
-from bazaarflow.plans import approximate, customers, integrity, inventory, payments, sales, updates
+from bazaarflow.plans import approximate, customers, integrity, inventory, mining, models, payments, sales, updates
 
 
 def _p(spark: SparkSession, raw_dir: str) -> Pipeline:
@@ -245,3 +245,44 @@ def update_file_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 def late_update_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Update lines that arrived after the day their file covers."""
     return updates.late_update_lines(_p(spark, raw_dir).updates())
+
+
+# -- mining, models and forecasts -------------------------------------------------------
+def frequent_category_sets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Category sets bought by at least one percent of buying customers."""
+    p = _p(spark, raw_dir)
+    return mining.frequent_category_sets(p.silver("orders"), p.silver("products"))
+
+
+def frequent_product_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product pairs bought by at least fifty common customers, with lift."""
+    return mining.frequent_product_pairs(_p(spark, raw_dir).silver("orders"))
+
+
+def customer_spend_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Buying customers clustered by recency, frequency and spend."""
+    return models.customer_spend_clusters(_p(spark, raw_dir).silver("orders"))
+
+
+def payment_failure_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Failure probability of every payment attempt from a trained model."""
+    p = _p(spark, raw_dir)
+    return models.payment_failure_model(p.silver("payments"), p.silver("orders"), p.silver("products"))
+
+
+def return_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Return probability of every open order from a trained model."""
+    p = _p(spark, raw_dir)
+    return models.return_risk_model(p.silver("orders"), p.silver("products"), p.silver("customers"))
+
+
+def product_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units per product for each of the next thirty days."""
+    p = _p(spark, raw_dir)
+    return models.product_demand_forecast(p.silver("orders"), p.silver("products"))
+
+
+def stock_out_date_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Forecast stock-out and reorder dates per product."""
+    p = _p(spark, raw_dir)
+    return models.stock_out_date_forecast(p.silver("orders"), p.silver("products"))
