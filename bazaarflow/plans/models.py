@@ -2,7 +2,8 @@
 
 Each model trains on a deterministic split: a row belongs to the held-out part when a
 hash of its key falls in the last ``HOLDOUT_PCT`` percent, so the split does not depend
-on partitioning.  Evaluations on the held-out part are returned next to the scores.
+on partitioning.  The held-out area under the ROC curve is returned next to the scores,
+computed with DataFrame aggregates so the evaluation is distributed like the scoring.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline as MLPipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -34,9 +34,24 @@ def _holdout(key: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key), F.lit(SEED)), F.lit(100)) >= 100 - HOLDOUT_PCT
 
 
-def _auc(scored: DataFrame) -> float:
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
-    return evaluator.evaluate(scored)
+def binary_auc(scored: DataFrame, label: str = "label", score: F.Column | None = None, bins: int = 10000) -> F.Column:
+    """Area under the ROC curve of ``score`` (default: the positive-class probability)
+    against a 0/1 ``label``, from a histogram of scores in ``bins`` equal bins: pairs
+    in one bin count as ties.  One aggregation plus a running sum over at most ``bins``
+    rows; returned as a scalar subquery column."""
+    score = vector_to_array("probability")[1] if score is None else score
+    binned = scored.select(
+        F.least(F.floor(score * bins), F.lit(bins - 1)).cast("int").alias("_bin"), F.col(label).alias("_y")
+    ).groupBy("_bin").agg(
+        F.count_if(F.col("_y") == 1).alias("_pos"), F.count_if(F.col("_y") == 0).alias("_neg")
+    )
+    below = Window.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = binned.select(
+        (F.col("_pos") * (F.coalesce(F.sum("_neg").over(below), F.lit(0)) + F.col("_neg") * 0.5)).alias("_wins"),
+        "_pos",
+        "_neg",
+    )
+    return pairs.agg(F.try_divide(F.sum("_wins"), F.sum("_pos") * F.sum("_neg"))).scalar()
 
 
 def customer_spend_clusters(orders: DataFrame, k: int = SPEND_CLUSTERS) -> DataFrame:
@@ -113,7 +128,7 @@ def payment_failure_model(payments: DataFrame, orders: DataFrame, products: Data
     model = _classifier(["mode", "category", "order_status"], ["log_amount", "quantity", "attempt_no"]).fit(
         labelled.filter(~_holdout("Payment_ID"))
     )
-    auc = _auc(model.transform(labelled.filter(_holdout("Payment_ID"))))
+    auc = binary_auc(model.transform(labelled.filter(_holdout("Payment_ID"))))
     scored = model.transform(data)
     return scored.select(
         "Payment_ID",
@@ -122,7 +137,7 @@ def payment_failure_model(payments: DataFrame, orders: DataFrame, products: Data
         F.col("prediction").cast("int").alias("predicted_failure"),
         F.col("label").cast("int").alias("failed"),
         _holdout("Payment_ID").alias("held_out"),
-        F.lit(auc).alias("holdout_auc"),
+        auc.alias("holdout_auc"),
     )
 
 
@@ -176,14 +191,14 @@ def return_risk_model(orders: DataFrame, products: DataFrame, customers: DataFra
         ["category", "membership", "mode"],
         ["log_amount", "log_price", "discount_pct", "log_prior_orders", "prior_return_rate", "quantity"],
     ).fit(closed.filter(~_holdout("Order_ID")))
-    auc = _auc(model.transform(closed.filter(_holdout("Order_ID"))))
+    auc = binary_auc(model.transform(closed.filter(_holdout("Order_ID"))))
     scored = model.transform(data.filter(F.col("Order_Status").isin(*OPEN_STATUSES)))
     return scored.select(
         "Order_ID",
         "Order_Status",
         vector_to_array("probability")[1].alias("return_probability"),
         F.col("prediction").cast("int").alias("predicted_return"),
-        F.lit(auc).alias("holdout_auc"),
+        auc.alias("holdout_auc"),
     )
 
 

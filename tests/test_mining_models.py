@@ -90,3 +90,15 @@ def test_forecasts_are_consistent(spark, small_dir):
     assert stock.count() == products
     bad = stock.filter((F.col("daily_rate") > 0) & (F.col("Stock_Quantity") > 0) & F.col("days_to_stock_out").isNull())
     assert bad.count() == 0
+
+
+def test_binary_auc_matches_pairwise_count(spark):
+    from bazaarflow.plans.models import binary_auc
+
+    rows = [(0.9, 1), (0.8, 0), (0.7, 1), (0.4, 0), (0.4, 1), (0.1, 0)]
+    df = spark.createDataFrame(rows, "p double, label int")
+    pos = [p for p, y in rows if y == 1]
+    neg = [p for p, y in rows if y == 0]
+    want = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg) / (len(pos) * len(neg))
+    got = df.select(binary_auc(df, "label", F.col("p")).alias("auc")).first()[0]
+    assert math.isclose(got, want)
