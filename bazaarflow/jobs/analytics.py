@@ -259,21 +259,30 @@ def frequent_product_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
     return mining.frequent_product_pairs(_p(spark, raw_dir).silver("orders"))
 
 
+def _model_dir(p: Pipeline, name: str) -> str:
+    return f"{p.store.root}/models/{name}"
+
+
 def customer_spend_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Buying customers clustered by recency, frequency and spend."""
-    return models.customer_spend_clusters(_p(spark, raw_dir).silver("orders"))
+    p = _p(spark, raw_dir)
+    return models.customer_spend_clusters(p.silver("orders"), model_dir=_model_dir(p, "customer_spend_clusters"))
 
 
 def payment_failure_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Failure probability of every payment attempt from a trained model."""
     p = _p(spark, raw_dir)
-    return models.payment_failure_model(p.silver("payments"), p.silver("orders"), p.silver("products"))
+    return models.payment_failure_model(
+        p.silver("payments"), p.silver("orders"), p.silver("products"), _model_dir(p, "payment_failure_model")
+    )
 
 
 def return_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Return probability of every open order from a trained model."""
     p = _p(spark, raw_dir)
-    return models.return_risk_model(p.silver("orders"), p.silver("products"), p.silver("customers"))
+    return models.return_risk_model(
+        p.silver("orders"), p.silver("products"), p.silver("customers"), _model_dir(p, "return_risk_model")
+    )
 
 
 def product_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -8,7 +8,11 @@ computed with DataFrame aggregates so the evaluation is distributed like the sco
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.ml import Pipeline as MLPipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -30,6 +34,19 @@ RATE_WINDOWS = ((28, 0.5), (90, 0.3), (365, 0.2))
 REORDER_LEAD_DAYS = 14
 
 
+def fit_model(pipeline: MLPipeline, data: DataFrame, model_dir: str | None = None) -> PipelineModel:
+    """Fit ``pipeline``; with ``model_dir``, store the fitted model there as a new
+    version and return it as loaded back -- the artifact later scoring runs use, and a
+    model free of the training summary (which refers to the session)."""
+    model = pipeline.fit(data)
+    if model_dir is None:
+        return model
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+    path = f"{model_dir.rstrip('/')}/{version}"
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def _holdout(key: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key), F.lit(SEED)), F.lit(100)) >= 100 - HOLDOUT_PCT
 
@@ -54,7 +71,7 @@ def binary_auc(scored: DataFrame, label: str = "label", score: F.Column | None =
     return pairs.agg(F.try_divide(F.sum("_wins"), F.sum("_pos") * F.sum("_neg"))).scalar()
 
 
-def customer_spend_clusters(orders: DataFrame, k: int = SPEND_CLUSTERS) -> DataFrame:
+def customer_spend_clusters(orders: DataFrame, k: int = SPEND_CLUSTERS, model_dir: str | None = None) -> DataFrame:
     """Cluster buying customers by recency, frequency and spend (log-scaled and
     standardised) with k-means; clusters are numbered by mean spend, 0 the highest."""
     rfm = customer_rfm(orders).filter(F.col("recency_days").isNotNull())
@@ -64,13 +81,17 @@ def customer_spend_clusters(orders: DataFrame, k: int = SPEND_CLUSTERS) -> DataF
         F.log1p(F.col("frequency").cast("double")).alias("_f"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("_m"),
     )
-    model = MLPipeline(
-        stages=[
-            VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="_cluster"),
-        ]
-    ).fit(features)
+    model = fit_model(
+        MLPipeline(
+            stages=[
+                VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
+                StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
+                KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="_cluster"),
+            ]
+        ),
+        features,
+        model_dir,
+    )
     assigned = model.transform(features)
     profile = assigned.groupBy("_cluster").agg(F.avg("monetary").alias("_mean_spend"), F.count(F.lit(1)).alias("cluster_size"))
     ranked = profile.select(
@@ -120,13 +141,17 @@ def _classifier(categorical: list[str], numeric: list[str]) -> MLPipeline:
     )
 
 
-def payment_failure_model(payments: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def payment_failure_model(
+    payments: DataFrame, orders: DataFrame, products: DataFrame, model_dir: str | None = None
+) -> DataFrame:
     """Logistic regression predicting a failed payment attempt; scores every attempt.
     ``holdout_auc`` is the area under the ROC curve on held-out attempts."""
     data = payment_attempt_features(payments, orders, products)
     labelled = data.filter(F.col("label").isNotNull())
-    model = _classifier(["mode", "category", "order_status"], ["log_amount", "quantity", "attempt_no"]).fit(
-        labelled.filter(~_holdout("Payment_ID"))
+    model = fit_model(
+        _classifier(["mode", "category", "order_status"], ["log_amount", "quantity", "attempt_no"]),
+        labelled.filter(~_holdout("Payment_ID")),
+        model_dir,
     )
     auc = binary_auc(model.transform(labelled.filter(_holdout("Payment_ID"))))
     scored = model.transform(data)
@@ -181,16 +206,22 @@ def order_return_features(orders: DataFrame, products: DataFrame, customers: Dat
     )
 
 
-def return_risk_model(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def return_risk_model(
+    orders: DataFrame, products: DataFrame, customers: DataFrame, model_dir: str | None = None
+) -> DataFrame:
     """Logistic regression on settled orders predicting a return; scores the open
     (pending or shipped) orders.  ``holdout_auc`` is measured on held-out settled
     orders."""
     data = order_return_features(orders, products, customers)
     closed = data.filter(F.col("Order_Status").isin(*CLOSED_STATUSES))
-    model = _classifier(
-        ["category", "membership", "mode"],
-        ["log_amount", "log_price", "discount_pct", "log_prior_orders", "prior_return_rate", "quantity"],
-    ).fit(closed.filter(~_holdout("Order_ID")))
+    model = fit_model(
+        _classifier(
+            ["category", "membership", "mode"],
+            ["log_amount", "log_price", "discount_pct", "log_prior_orders", "prior_return_rate", "quantity"],
+        ),
+        closed.filter(~_holdout("Order_ID")),
+        model_dir,
+    )
     auc = binary_auc(model.transform(closed.filter(_holdout("Order_ID"))))
     scored = model.transform(data.filter(F.col("Order_Status").isin(*OPEN_STATUSES)))
     return scored.select(
