@@ -9,7 +9,7 @@ as applying each once in order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.plans.bronze import ORDER_RENAMES
@@ -83,12 +83,18 @@ def clean_update_lines(updates: DataFrame) -> DataFrame:
     return cleaned.filter(order_line_passes()).select(*LINE_COLUMNS, *ORDER_COLUMNS)
 
 
+def _newest(rows: DataFrame, version: list[str], columns: list[str]) -> DataFrame:
+    """Per Order_ID, the row with the greatest ``version`` (compared column by column, a
+    null below any value).  An aggregate with a map-side partial step, so an order with
+    many lines is reduced before the shuffle."""
+    row = F.struct(*[F.col(c) for c in columns if c != "Order_ID"])
+    newest = rows.groupBy("Order_ID").agg(F.max_by(row, F.struct(*[F.col(c) for c in version])).alias("_r"))
+    return newest.select("Order_ID", *[F.col(f"_r.{c}").alias(c) for c in columns if c != "Order_ID"]).select(*columns)
+
+
 def latest_per_order(lines: DataFrame) -> DataFrame:
     """The latest line per Order_ID by (batch_date, file_name, line_no)."""
-    w = Window.partitionBy("Order_ID").orderBy(
-        F.col("batch_date").desc(), F.col("file_name").desc(), F.col("line_no").desc()
-    )
-    return lines.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+    return _newest(lines, ["batch_date", "file_name", "line_no"], lines.columns)
 
 
 def versioned_orders(silver_orders: DataFrame) -> DataFrame:
@@ -105,8 +111,8 @@ def merge_order_updates(current: DataFrame, update_lines: DataFrame) -> DataFram
     """Merge cleaned, passing update lines into versioned orders: per Order_ID the row
     with the greatest version wins (rows without a version lose to any line).
 
-    One shuffle on Order_ID brings an order's current row and its new lines together;
-    the window keeps the newest.  Re-merging lines already merged changes nothing."""
+    One aggregation on Order_ID brings an order's current row and its new lines
+    together and keeps the newest.  Re-merging lines already merged changes nothing."""
     lines = update_lines.select(
         *ORDER_COLUMNS,
         F.col("batch_date").alias("_version_batch_date"),
@@ -114,8 +120,7 @@ def merge_order_updates(current: DataFrame, update_lines: DataFrame) -> DataFram
         F.col("line_no").alias("_version_line_no"),
     )
     both = current.select(*ORDER_COLUMNS, *VERSION_COLUMNS).unionByName(lines)
-    w = Window.partitionBy("Order_ID").orderBy(*[F.col(c).desc_nulls_last() for c in VERSION_COLUMNS])
-    return both.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+    return _newest(both, VERSION_COLUMNS, [*ORDER_COLUMNS, *VERSION_COLUMNS])
 
 
 def merged_orders_as_silver(merged: DataFrame, at: Column | None = None) -> DataFrame:

@@ -40,6 +40,10 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def _quote(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def _new_version() -> str:
     now = dt.datetime.now(dt.timezone.utc)
     return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
@@ -77,7 +81,7 @@ class TableStore:
         writer.save(location)
         stored = self.spark.read.parquet(location)
         self._publish(name, version, location, int(rows.get["rows"]), comment, properties or {})
-        self._register(name, location, comment, properties or {})
+        self._register(name, location, stored.schema, comment, properties or {})
         return stored
 
     def _publish(self, name, version, location, row_count, comment, properties) -> None:
@@ -90,25 +94,21 @@ class TableStore:
         )
         self._committed[name] = dict(zip(MANIFEST_SCHEMA.names, record))
 
-    def _register(self, name, location, comment, properties) -> None:
+    def _register(self, name: str, location: str, schema: T.StructType, comment: str, properties: dict) -> None:
         """Point ``<database>.<name>`` at the new version: a metadata-only location swap
         when the schema is unchanged, else the table is re-created."""
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         qualified = f"`{self.database}`.`{name}`"
-        new_schema = spark.read.parquet(location).schema
-        if spark.catalog.tableExists(f"{self.database}.{name}") and spark.table(qualified).schema == new_schema:
+        props = {**properties, "pipeline.version": location.rsplit("/", 1)[-1], "comment": comment}
+        rendered = ", ".join(f"'{k}' = '{_quote(str(v))}'" for k, v in props.items())
+        if spark.catalog.tableExists(f"{self.database}.{name}") and spark.table(qualified).schema == schema:
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-            spark.sql(f"REFRESH TABLE {qualified}")
-        else:
-            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
-        if comment:
-            escaped = comment.replace("'", "\\'")
-            spark.sql(f"COMMENT ON TABLE {qualified} IS '{escaped}'")
-        props = {**properties, "pipeline.version": location.rsplit("/", 1)[-1]}
-        rendered = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
-        spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({rendered})")
+            spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({rendered})")
+            return
+        if not spark.catalog.databaseExists(self.database):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}' TBLPROPERTIES ({rendered})")
 
     # -- reading ---------------------------------------------------------------------
     def _published(self, name: str) -> dict | None:
