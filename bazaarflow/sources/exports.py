@@ -1,9 +1,10 @@
 """Raw export readers.
 
-Exports are read with a declared schema: declared columns get their declared types and
-order, so no inference pass runs over the data, and columns the schema does not know
-pass through after them.  Parquet exports take their column list from the file footer
-(no data is read for that); CSV exports are read as text with their header and cast.
+Exports are read with a declared schema: declared columns get their declared types, so
+no inference pass runs over the data, and columns the schema does not know pass through.
+Parquet exports match declared columns by name, taking the column list from the file
+footer (no data is read for that); CSV exports match them by position, since their
+headers carry units and padding, and are read as text and cast.
 """
 
 from __future__ import annotations
@@ -31,10 +32,19 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols, *missing)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV export with a header line.  Values keep their outer spaces (the
-    cleaning layer decides what to trim).  With ``schema`` the declared columns are cast;
-    without it every column stays text."""
+    cleaning layer decides what to trim).
+
+    With ``schema``, the declared fields name the leading columns by position -- CSV
+    headers carry units, padding and blanks (``Quantity (nos.)``, `` Transaction_Fee ``,
+    ``_c9``) that the declared names stand for -- and are cast to their declared types
+    (unreadable text becomes null); further columns pass through under their header
+    names.  Only the header line is read to find the columns; no inference pass runs."""
     df = (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
@@ -42,7 +52,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
-    return conform(df, schema) if schema is not None else df
+    if schema is None:
+        return df
+    declared = schema.fields
+    cols = [
+        F.col(_quoted(name)).try_cast(declared[i].dataType).alias(declared[i].name) if i < len(declared) else F.col(_quoted(name))
+        for i, name in enumerate(df.columns)
+    ]
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in declared[len(df.columns):]]
+    return df.select(*cols, *missing)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
