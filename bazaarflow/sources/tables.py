@@ -183,3 +183,16 @@ def sql_in_namespace(spark: SparkSession, database: str, query: str) -> DataFram
         return spark.sql(query)
     finally:
         spark.catalog.setCurrentDatabase(previous)
+
+
+def save_table(
+    df: DataFrame,
+    name: str,
+    database: str,
+    comment: str = "",
+    properties: dict | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Store ``df`` as table ``<database>.<name>`` with a comment and properties,
+    replacing any earlier version atomically; returns the stored rows."""
+    return TableStore(df.sparkSession, database, root).write(df, name, comment, properties)
