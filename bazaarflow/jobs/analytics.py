@@ -295,3 +295,22 @@ def stock_out_date_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Forecast stock-out and reorder dates per product."""
     p = _p(spark, raw_dir)
     return models.stock_out_date_forecast(p.silver("orders"), p.silver("products"))
+
+
+# -- further analyses -------------------------------------------------------------------
+def category_monthly_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Category revenue per month with month-over-month growth."""
+    p = _p(spark, raw_dir)
+    return sales.category_monthly_growth(p.silver("orders"), p.silver("products"))
+
+
+def refund_rate_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refunded amount against revenue per product category."""
+    p = _p(spark, raw_dir)
+    return payments.refund_rate_by_category(p.silver("payments"), p.silver("orders"), p.silver("products"))
+
+
+def forecast_stock_cover(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days of stock cover at the forecast demand rate against the yearly rate."""
+    p = _p(spark, raw_dir)
+    return models.forecast_stock_cover(p.silver("orders"), p.silver("products"))

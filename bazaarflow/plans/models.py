@@ -294,3 +294,24 @@ def stock_out_date_forecast(orders: DataFrame, products: DataFrame, lead_days: i
             "runs_out_before_reorder"
         ),
     )
+
+
+def forecast_stock_cover(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Stock cover at the forecast daily demand rate next to the fixed-year rate of the
+    stock risk table: days of cover each way and the products whose status changes."""
+    rates = demand_rates(orders, products)
+    sold = orders.groupBy("Product_ID").agg(F.sum("Quantity").cast("bigint").alias("total_units_sold"))
+    joined = rates.join(sold, "Product_ID", "left")
+    stock = F.col("Stock_Quantity")
+    yearly = F.when(F.col("total_units_sold") > 0, F.round(stock / (F.col("total_units_sold") / F.lit(365)), 0))
+    forecast = F.when(F.col("daily_rate") > 0, F.round(stock / F.col("daily_rate"), 0))
+    return joined.select(
+        "Product_ID",
+        "Category",
+        "Stock_Quantity",
+        "Reorder_Level",
+        "daily_rate",
+        yearly.alias("days_of_cover_yearly_rate"),
+        forecast.alias("days_of_cover_forecast"),
+        (F.coalesce(forecast, F.lit(float("inf"))) < F.coalesce(yearly, F.lit(float("inf")))).alias("forecast_shorter"),
+    )

@@ -69,3 +69,29 @@ def payment_attempts_per_order(orders: DataFrame, payments: DataFrame) -> DataFr
         ((successes > 0) & (failures > 0)).alias("paid_after_failure"),
         "last_payment_date",
     )
+
+
+def refund_rate_by_category(payments: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Refunded amount against revenue per product category: payments reach their
+    category through their order.  Both sides are totalled per category before they
+    meet, so the join is between two small summaries."""
+    order_category = orders.select("Order_ID", "Product_ID", "Total_Amount").join(
+        products.select("Product_ID", "Category"), "Product_ID", "left"
+    )
+    revenue = order_category.groupBy("Category").agg(
+        F.count(F.lit(1)).alias("order_count"), exact_sum("Total_Amount", scale=None).alias("total_revenue")
+    )
+    refunds = (
+        payments.filter(F.col("Refund_Amount") > 0)
+        .join(order_category.select("Order_ID", "Category"), "Order_ID", "inner")
+        .groupBy("Category")
+        .agg(F.count(F.lit(1)).alias("refunds"), exact_sum("Refund_Amount", scale=None).alias("refunded_amount"))
+    )
+    joined = revenue.join(refunds, revenue["Category"].eqNullSafe(refunds["Category"]), "left").select(
+        revenue["Category"], "order_count", "total_revenue",
+        F.coalesce("refunds", F.lit(0)).cast("bigint").alias("refunds"),
+        F.coalesce("refunded_amount", F.lit(0.0)).alias("refunded_amount"),
+    )
+    return joined.withColumn(
+        "refund_rate_pct", F.when(F.col("total_revenue") != 0, F.col("refunded_amount") * 100 / F.col("total_revenue"))
+    )

@@ -172,3 +172,19 @@ def customer_order_concentration(orders: DataFrame, max_rank: int = 20) -> DataF
         share_of_total("order_count", orders, F.count(F.lit(1))).alias("order_share_pct"),
         "rank_by_orders",
     )
+
+
+def category_monthly_growth(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per category and month with the previous month's revenue and the growth
+    in percent.  The window runs per category over its monthly rows, so its size is the
+    number of months, not of orders."""
+    monthly = (
+        lookup_join(orders.filter(F.col("Order_Date").isNotNull()), products, "Product_ID", ["Category"])
+        .groupBy("Category", _month("Order_Date").alias("order_month"))
+        .agg(_revenue())
+    )
+    previous = F.lag("total_revenue").over(Window.partitionBy("Category").orderBy("order_month"))
+    return monthly.withColumn("previous_revenue", previous).withColumn(
+        "growth_pct",
+        F.when(F.col("previous_revenue") != 0, (F.col("total_revenue") - F.col("previous_revenue")) * 100 / F.col("previous_revenue")),
+    )

@@ -117,3 +117,16 @@ def test_stratified_sample_is_reproducible_and_sized(spark, mid_dir):
     drawn = {r[0]: r[1] for r in first.groupBy("Category").count().collect()}
     for cat, n in sizes.items():
         assert abs(drawn.get(cat, 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
+
+
+@pytest.mark.parametrize("query", [analytics.category_monthly_growth, analytics.refund_rate_by_category], ids=lambda f: f.__name__)
+def test_added_queries_match_reference(spark, raw_dir, query):
+    assert differences(query(spark, raw_dir), raw_dir, query.__name__) is None
+
+
+def test_forecast_stock_cover(spark, small_dir):
+    out = analytics.forecast_stock_cover(spark, small_dir)
+    p = Pipeline(spark, small_dir)
+    assert out.count() == p.silver("products").count()
+    yearly = {r["Product_ID"]: r["days_of_stock_remaining"] for r in p.gold("gold_stock_risk").collect()}
+    assert all(r["days_of_cover_yearly_rate"] == yearly[r["Product_ID"]] for r in out.collect())
