@@ -235,9 +235,13 @@ def return_risk_model(
 
 def demand_rates(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per product: units per day over the recent windows ending at the latest order
-    day, blended into one forecast daily rate.  One aggregation pass, no per-day rows."""
-    reference_day = orders.agg(F.max("Order_Date")).scalar()
-    age = F.datediff(reference_day, F.col("Order_Date"))
+    day, blended into one forecast daily rate.  One aggregation pass, no per-day rows.
+
+    The latest order day is one value, fetched by a small job before the plan is built,
+    so every use of it is a literal rather than a repeated subquery over the orders."""
+    reference_day = orders.agg(F.max("Order_Date")).first()[0]
+    ref = F.lit(reference_day).cast("date")
+    age = F.datediff(ref, F.col("Order_Date"))
     sold = orders.filter(F.col("Product_ID").isNotNull() & F.col("Order_Date").isNotNull())
     rates = sold.groupBy("Product_ID").agg(
         *[
@@ -250,9 +254,9 @@ def demand_rates(orders: DataFrame, products: DataFrame) -> DataFrame:
         rates, "Product_ID", "left"
     )
     return with_rates.select(
-        "*",
+        "Product_ID", "Product_Name", "Category", "Stock_Quantity", "Reorder_Level",
         F.coalesce(blended, F.lit(0.0)).alias("daily_rate"),
-        F.lit(reference_day).alias("reference_day"),
+        ref.alias("reference_day"),
     )
 
 

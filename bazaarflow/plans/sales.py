@@ -165,11 +165,13 @@ def customer_order_concentration(orders: DataFrame, max_rank: int = 20) -> DataF
     """The customers with the most orders, their share of all orders and their rank."""
     per_customer = orders.groupBy("Customer_ID").agg(F.count(F.lit(1)).alias("order_count"), _revenue())
     top = top_n_with_ties(per_customer, "order_count", max_rank, "rank_by_orders")
+    # The order total comes from the per-customer summary, so the subquery reuses its
+    # shuffle instead of reading the orders again.
     return top.select(
         "Customer_ID",
         "order_count",
         "total_revenue",
-        share_of_total("order_count", orders, F.count(F.lit(1))).alias("order_share_pct"),
+        share_of_total("order_count", per_customer, F.sum("order_count")).alias("order_share_pct"),
         "rank_by_orders",
     )
 
