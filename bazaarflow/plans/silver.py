@@ -153,7 +153,3 @@ def order_line_passes() -> Column:
             cond = r.passes() if cond is None else cond & r.passes()
     return cond
 
-
-def key_text(key: str) -> Column:
-    """A numeric key as decimal text (null stays null)."""
-    return F.col(key).cast("string")

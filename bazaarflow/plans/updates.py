@@ -92,11 +92,6 @@ def _newest(rows: DataFrame, version: list[str], columns: list[str]) -> DataFram
     return newest.select("Order_ID", *[F.col(f"_r.{c}").alias(c) for c in columns if c != "Order_ID"]).select(*columns)
 
 
-def latest_per_order(lines: DataFrame) -> DataFrame:
-    """The latest line per Order_ID by (batch_date, file_name, line_no)."""
-    return _newest(lines, ["batch_date", "file_name", "line_no"], lines.columns)
-
-
 def versioned_orders(silver_orders: DataFrame) -> DataFrame:
     """Silver orders with empty version columns, ready to merge update lines into."""
     return silver_orders.select(
