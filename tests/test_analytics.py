@@ -55,7 +55,7 @@ def raw_dir(request, small_dir, odd_dir):
 
 
 @pytest.mark.parametrize("query", EXACT, ids=lambda f: f.__name__)
-def test_matches_reference(spark, raw_dir, query):
+def test_matches_reference_sql(spark, raw_dir, query):
     assert differences(query(spark, raw_dir), raw_dir, query.__name__) is None
 
 
@@ -120,7 +120,7 @@ def test_stratified_sample_is_reproducible_and_sized(spark, mid_dir):
 
 
 @pytest.mark.parametrize("query", [analytics.category_monthly_growth, analytics.refund_rate_by_category], ids=lambda f: f.__name__)
-def test_added_queries_match_reference(spark, raw_dir, query):
+def test_added_queries_match_reference_sql(spark, raw_dir, query):
     assert differences(query(spark, raw_dir), raw_dir, query.__name__) is None
 
 

@@ -25,17 +25,17 @@ def raw_dir(request, small_dir, odd_dir):
 
 
 @pytest.mark.parametrize("table", SILVER)
-def test_silver_matches_reference(spark, raw_dir, table):
+def test_silver_matches_reference_sql(spark, raw_dir, table):
     assert differences(Pipeline(spark, raw_dir).silver(table), raw_dir, f"silver_{table}") is None
 
 
 @pytest.mark.parametrize("name", GOLD)
-def test_gold_matches_reference(spark, raw_dir, name):
+def test_gold_matches_reference_sql(spark, raw_dir, name):
     assert differences(Pipeline(spark, raw_dir).gold(name), raw_dir, name) is None
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda f: f.__name__)
-def test_report_matches_reference_in_order(spark, raw_dir, report):
+def test_report_matches_reference_sql_in_order(spark, raw_dir, report):
     assert differences(report(spark, raw_dir), raw_dir, report.__name__, ordered=True) is None
 
 

@@ -27,7 +27,7 @@ def test_full_refresh_counts_match_queries_and_rerun(spark, small_dir):
     assert props["quality"] == "silver"
 
 
-def test_refreshed_silver_matches_reference(spark, small_dir):
+def test_refreshed_silver_matches_reference_sql(spark, small_dir):
     pipeline.full_refresh(spark, small_dir, database="refresh_ref")
     for table in ["silver_orders", "silver_payments", "gold_revenue_by_category_city"]:
         assert differences(read_table(spark, table, "refresh_ref"), small_dir, table) is None
@@ -45,7 +45,7 @@ def test_daily_run_stores_reports(spark, small_dir):
     assert stored.count() == out["top_categories"] <= 10
 
 
-def test_upsert_matches_reference_and_is_idempotent(spark, small_dir):
+def test_upsert_matches_reference_sql_and_is_idempotent(spark, small_dir):
     first = updates.incremental_order_upsert(spark, small_dir, database="upsert_test")
     assert differences(first, small_dir, "incremental_order_upsert") is None
     rows = sorted(first.drop("_silver_processed_at").collect())
@@ -65,7 +65,7 @@ def test_upsert_restart_after_stop_reapplies_without_change(spark, small_dir):
     assert sorted(rerun.drop("_silver_processed_at").collect()) == rows
 
 
-def test_order_status_transitions_matches_reference(spark, small_dir, odd_dir):
+def test_order_status_transitions_matches_reference_sql(spark, small_dir, odd_dir):
     for d in (small_dir, odd_dir):
         assert differences(updates.order_status_transitions(spark, d), d, "order_status_transitions") is None
 

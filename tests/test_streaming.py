@@ -32,7 +32,7 @@ def arrival_folder(tmp_path_factory, small_dir):
     "job", [streams.streaming_order_ingest, streams.streaming_order_state, streams.streaming_daily_status_counts],
     ids=lambda f: f.__name__,
 )
-def test_stream_jobs_match_reference_and_rerun(spark, small_dir, job):
+def test_stream_jobs_match_reference_sql_and_rerun(spark, small_dir, job):
     first = job(spark, small_dir)
     assert differences(first, small_dir, job.__name__) is None
     assert differences(job(spark, small_dir), small_dir, job.__name__) is None
