@@ -7,7 +7,9 @@ from pyspark.sql import SparkSession
 # Settings every pipeline session should carry.  AQE re-plans joins and coalesces
 # shuffle partitions from runtime sizes and splits skewed join partitions (one bulk
 # buyer places a large share of all orders).  UTC keeps dates and arrival days stable.
+# The web UI stays off for batch runs; pass {"spark.ui.enabled": "true"} to watch a job.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
