@@ -9,6 +9,7 @@ lineage.  All tables of one run carry the same audit timestamp.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,33 +43,53 @@ def _write(store: TableStore, df: DataFrame, name: str) -> None:
     store.write(df, name, COMMENTS.get(name, ""), {"quality": name.split("_", 1)[0]})
 
 
-def refresh_tables(spark: SparkSession, raw_dir: str, store: TableStore, fmt: str = "parquet") -> list[tuple[str, int]]:
-    """Rebuild and store the twelve tables in layer order; returns (name, rows stored)."""
+def _in_parallel(tasks: dict, workers: int) -> dict:
+    """Run independent jobs of one layer at the same time: each is its own Spark job, so
+    the scheduler can use cores a single small job leaves idle.  Any failure is raised."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def refresh_tables(
+    spark: SparkSession, raw_dir: str, store: TableStore, fmt: str = "parquet", workers: int = 4
+) -> list[tuple[str, int]]:
+    """Rebuild and store the twelve tables in layer order; returns (name, rows stored).
+    Tables of one layer are written concurrently; a layer starts when the one before is
+    stored."""
     at = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
 
-    for table, (export, build) in BRONZE.items():
-        _write(store, build(read_raw(spark, raw_dir, export, fmt), at), f"bronze_{table}")
+    def bronze(table, export, build):
+        return lambda: _write(store, build(read_raw(spark, raw_dir, export, fmt), at), f"bronze_{table}")
+
+    _in_parallel({t: bronze(t, export, build) for t, (export, build) in BRONZE.items()}, workers)
+
+    def silver(table, rules):
+        def task():
+            cleaned = silver_plans.CLEANERS[table](store.read(f"bronze_{table}"))
+            observed, obs = observe_rules(cleaned, rules, f"rules_{table}")
+            _write(store, silver_plans.validated(observed, table, at), f"silver_{table}")
+            return observed_metrics(obs, rules, table)
 
-    metrics = []
-    for table, (_key, rules) in silver_plans.TABLES.items():
-        cleaned = silver_plans.CLEANERS[table](store.read(f"bronze_{table}"))
-        observed, obs = observe_rules(cleaned, rules, f"rules_{table}")
-        _write(store, silver_plans.validated(observed, table, at), f"silver_{table}")
-        metrics.extend(observed_metrics(obs, rules, table))
-    store.write(spark.createDataFrame(metrics, METRICS_SCHEMA), "silver_expectation_metrics",
+        return task
+
+    metrics = _in_parallel({t: silver(t, rules) for t, (_key, rules) in silver_plans.TABLES.items()}, workers)
+    rows = [row for t in silver_plans.TABLES for row in metrics[t]]
+    store.write(spark.createDataFrame(rows, METRICS_SCHEMA), "silver_expectation_metrics",
                 "Rule pass and fail counts of the silver tables, counted while writing them", {"quality": "silver"})
 
-    silver = {t: store.read(f"silver_{t}") for t in silver_plans.TABLES}
+    silver_tables = {t: store.read(f"silver_{t}") for t in silver_plans.TABLES}
     gold = {
-        "gold_revenue_by_category_city": gold_plans.gold_revenue_by_category_city(
-            silver["orders"], silver["products"], silver["customers"], at
+        "gold_revenue_by_category_city": lambda: gold_plans.gold_revenue_by_category_city(
+            silver_tables["orders"], silver_tables["products"], silver_tables["customers"], at
+        ),
+        "gold_customer_performance": lambda: gold_plans.gold_customer_performance(
+            silver_tables["orders"], silver_tables["customers"], at
         ),
-        "gold_customer_performance": gold_plans.gold_customer_performance(silver["orders"], silver["customers"], at),
-        "gold_payment_analytics": gold_plans.gold_payment_analytics(silver["payments"], at),
-        "gold_stock_risk": gold_plans.gold_stock_risk(silver["products"], silver["orders"], at),
+        "gold_payment_analytics": lambda: gold_plans.gold_payment_analytics(silver_tables["payments"], at),
+        "gold_stock_risk": lambda: gold_plans.gold_stock_risk(silver_tables["products"], silver_tables["orders"], at),
     }
-    for name, df in gold.items():
-        _write(store, df, name)
+    _in_parallel({name: (lambda n=name, b=build: _write(store, b(), n)) for name, build in gold.items()}, workers)
     return [(name, int(store.entry(name)["row_count"])) for name in ALL_TABLES]
 
 
@@ -95,7 +116,11 @@ def daily_refresh_and_reports(
     tables, each stored under its report name.  Any failing step fails the run."""
     store = _store(spark, raw_dir, database, root)
     counts = refresh_tables(spark, raw_dir, store, fmt)
-    for report, (gold_name, build) in REPORTS.items():
-        store.write(build(store.read(gold_name)), report, f"Report {report} over {gold_name}", {"quality": "report"})
-        counts.append((report, int(store.entry(report)["row_count"])))
+
+    def report_task(report, gold_name, build):
+        return lambda: store.write(build(store.read(gold_name)), report, f"Report {report} over {gold_name}",
+                                   {"quality": "report"})
+
+    _in_parallel({r: report_task(r, g, b) for r, (g, b) in REPORTS.items()}, 4)
+    counts += [(report, int(store.entry(report)["row_count"])) for report in REPORTS]
     return spark.createDataFrame(counts, "output_name string, row_count bigint")
