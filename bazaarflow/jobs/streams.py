@@ -20,12 +20,15 @@ from bazaarflow.streaming import order_updates
 # The update lines export, as a file pattern: a file-stream source takes folders or
 # patterns, and this pattern matches exactly the one export file.
 UPDATES_PATTERN = "raw_order_update[s].parquet"
+# Layout of the streams' sinks and state; a new layout starts from fresh checkpoints
+# instead of resuming state written in an older one.
+LAYOUT = "v1"
 
 
 def _setup(spark: SparkSession, raw_dir: str, name: str) -> tuple[TableStore, str, DataFrame]:
     database = default_database(raw_dir)
     store = TableStore(spark, database)
-    checkpoint = f"{checkpoint_root(spark)}/{database}/{name}"
+    checkpoint = f"{checkpoint_root(spark)}/{database}/{name}_{LAYOUT}"
     stream = order_updates.read_update_stream(spark, os.path.join(raw_dir, UPDATES_PATTERN))
     return store, checkpoint, stream
 
@@ -33,7 +36,7 @@ def _setup(spark: SparkSession, raw_dir: str, name: str) -> tuple[TableStore, st
 def streaming_order_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Ingest update lines into a cleaned, validated change table, exactly once each."""
     store, checkpoint, stream = _setup(spark, raw_dir, "order_changes")
-    sink = f"{store.root}/streams/order_changes"
+    sink = f"{store.root}/streams/order_changes_{LAYOUT}"
     order_updates.start_ingest(stream, sink, checkpoint).awaitTermination()
     return order_updates.read_change_table(spark, sink)
 
@@ -41,13 +44,15 @@ def streaming_order_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
 def streaming_order_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Current row per order from the update stream, the newest file line winning."""
     store, checkpoint, stream = _setup(spark, raw_dir, "order_state")
-    order_updates.start_order_state(stream, store, "order_state", checkpoint).awaitTermination()
-    return store.read("order_state").select(*order_updates.STATE_COLUMNS)
+    table = f"order_state_{LAYOUT}"
+    order_updates.start_order_state(stream, store, table, checkpoint).awaitTermination()
+    return store.read(table).select(*order_updates.STATE_COLUMNS)
 
 
 def streaming_daily_status_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Running line counts, distinct orders and amounts per file day and status."""
     store, checkpoint, stream = _setup(spark, raw_dir, "daily_status_counts")
-    for query in order_updates.start_daily_status_counts(stream, store, "daily_status_counts", checkpoint):
+    table = f"daily_status_counts_{LAYOUT}"
+    for query in order_updates.start_daily_status_counts(stream, store, table, checkpoint):
         query.awaitTermination()
-    return order_updates.daily_status_counts(store, "daily_status_counts")
+    return order_updates.daily_status_counts(store, table)

@@ -23,6 +23,8 @@ from bazaarflow.sources.tables import TableStore
 
 MERGED = "silver_orders_merged"
 APPLIED = "order_update_files_applied"
+# Layout of the merged table; a run resumes only state written in the same layout.
+LAYOUT = "v1"
 
 
 def _silver(p: Pipeline, store: TableStore, table: str) -> tuple[DataFrame, str]:
@@ -39,7 +41,8 @@ def merge_updates(spark: SparkSession, raw_dir: str, store: TableStore) -> DataF
     versioned merged table."""
     p = Pipeline(spark, raw_dir)
     base, base_version = _silver(p, store, "orders")
-    resume = store.exists(MERGED) and json.loads(store.entry(MERGED)["properties"]).get("base_version") == base_version
+    state = json.loads(store.entry(MERGED)["properties"]) if store.exists(MERGED) else {}
+    resume = state.get("base_version") == base_version and state.get("layout") == LAYOUT
     if resume:
         current = store.read(MERGED)
         applied = store.read(APPLIED).select("file_name") if store.exists(APPLIED) else None
@@ -52,7 +55,7 @@ def merge_updates(spark: SparkSession, raw_dir: str, store: TableStore) -> DataF
     new_files = lines.select("file_name", "batch_date").distinct()
     merged = update_plans.merge_order_updates(current, update_plans.clean_update_lines(lines))
     stored = store.write(merged, MERGED, "Orders merged with daily update files",
-                         {"quality": "silver", "base_version": base_version})
+                         {"quality": "silver", "base_version": base_version, "layout": LAYOUT})
     log = new_files.withColumn("applied_at", F.current_timestamp())
     if resume and store.exists(APPLIED):
         log = store.read(APPLIED).unionByName(log)
