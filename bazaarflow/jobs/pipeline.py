@@ -118,8 +118,12 @@ def daily_refresh_and_reports(
     counts = refresh_tables(spark, raw_dir, store, fmt)
 
     def report_task(report, gold_name, build):
-        return lambda: store.write(build(store.read(gold_name)), report, f"Report {report} over {gold_name}",
-                                   {"quality": "report"})
+        # Reports read their gold table by name in the pipeline namespace.
+        def task():
+            gold_table = read_table(spark, gold_name, store.database, root)
+            return store.write(build(gold_table), report, f"Report {report} over {gold_name}", {"quality": "report"})
+
+        return task
 
     _in_parallel({r: report_task(r, g, b) for r, (g, b) in REPORTS.items()}, 4)
     counts += [(report, int(store.entry(report)["row_count"])) for report in REPORTS]
