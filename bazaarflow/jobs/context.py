@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from functools import cached_property
 
@@ -50,14 +51,20 @@ def default_database(raw_dir: str) -> str:
 class Pipeline:
     """Bronze, silver and gold DataFrames of one raw folder, built on first use.
 
-    Nothing here runs a job; each property is a lazy plan, and plans built from the same
-    property share their sub-plan, so Spark can reuse an exchange within one query."""
+    Silver comes from the tables a refresh stored in the folder's namespace when they
+    exist under the current silver layout -- the deduplicated, columnar tables, so an
+    analysis does not repeat the cleaning shuffle -- and is otherwise built from the
+    exports (``use_stored=False`` always builds).  Building runs no job; plans built from
+    the same property share their sub-plan, so Spark can reuse an exchange in a query."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str, fmt: str = "parquet", at: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, raw_dir: str, fmt: str = "parquet", at: Column | None = None, use_stored: bool = True
+    ):
         self.spark = spark
         self.raw_dir = raw_dir
         self.fmt = fmt
         self.at = at
+        self.use_stored = use_stored
         self._cache: dict[tuple, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
@@ -80,10 +87,20 @@ class Pipeline:
             self._cache[key] = silver_plans.CLEANERS[table](self.bronze(table))
         return self._cache[key]
 
+    def _stored_silver(self, table: str) -> DataFrame | None:
+        name = f"silver_{table}"
+        if not (self.use_stored and self.store.exists(name)):
+            return None
+        if json.loads(self.store.entry(name)["properties"]).get("layout") != silver_plans.SILVER_LAYOUT:
+            return None
+        return self.store.read(name)
+
     def silver(self, table: str) -> DataFrame:
         key = ("silver", table)
         if key not in self._cache:
-            self._cache[key] = silver_plans.validated(self.cleaned(table), table, self.at)
+            stored = self._stored_silver(table)
+            built = stored if stored is not None else silver_plans.validated(self.cleaned(table), table, self.at)
+            self._cache[key] = built
         return self._cache[key]
 
     def gold(self, name: str) -> DataFrame:

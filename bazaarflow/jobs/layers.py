@@ -33,8 +33,15 @@ def layer_of(name: str) -> str:
     return name.split("_", 1)[0]
 
 
+def table_properties(name: str) -> dict:
+    props = {"quality": layer_of(name)}
+    if layer_of(name) == "silver":
+        props["layout"] = silver_plans.SILVER_LAYOUT
+    return props
+
+
 def store_table(p: Pipeline, df: DataFrame, name: str) -> DataFrame:
-    return p.store.write(df, name, COMMENTS.get(name, ""), {"quality": layer_of(name)})
+    return p.store.write(df, name, COMMENTS.get(name, ""), table_properties(name))
 
 
 def store_silver(p: Pipeline, table: str, cleaned: DataFrame) -> tuple[DataFrame, list[tuple]]:
@@ -47,12 +54,12 @@ def store_silver(p: Pipeline, table: str, cleaned: DataFrame) -> tuple[DataFrame
 
 
 def _bronze(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    p = Pipeline(spark, raw_dir)
+    p = Pipeline(spark, raw_dir, use_stored=False)
     return store_table(p, p.bronze(table), f"bronze_{table}")
 
 
 def _silver(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    p = Pipeline(spark, raw_dir)
+    p = Pipeline(spark, raw_dir, use_stored=False)
     stored, metrics = store_silver(p, table, p.cleaned(table))
     p.store.write(spark.createDataFrame(metrics, METRICS_SCHEMA), f"silver_{table}_expectations",
                   f"Rule pass and fail counts of silver_{table}", {"quality": "silver"})
@@ -60,7 +67,7 @@ def _silver(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
 
 
 def _gold(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    p = Pipeline(spark, raw_dir)
+    p = Pipeline(spark, raw_dir, use_stored=False)
     return store_table(p, p.gold(name), name)
 
 

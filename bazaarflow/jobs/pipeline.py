@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarflow.jobs.context import ALL_TABLES, BRONZE, default_database
-from bazaarflow.jobs.layers import COMMENTS
+from bazaarflow.jobs.layers import COMMENTS, table_properties
 from bazaarflow.operators.quality import METRICS_SCHEMA, observe_rules, observed_metrics
 from bazaarflow.plans import gold as gold_plans
 from bazaarflow.plans import reports as report_plans
@@ -40,7 +40,7 @@ def _store(spark: SparkSession, raw_dir: str, database: str | None, root: str |
 
 
 def _write(store: TableStore, df: DataFrame, name: str) -> None:
-    store.write(df, name, COMMENTS.get(name, ""), {"quality": name.split("_", 1)[0]})
+    store.write(df, name, COMMENTS.get(name, ""), table_properties(name))
 
 
 def _in_parallel(tasks: dict, workers: int) -> dict:

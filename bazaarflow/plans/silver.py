@@ -52,6 +52,10 @@ TABLES = {
 
 ORDER_AMOUNTS = ("Total_Amount", "Unit_Price", "Discount_Amount", "Tax_Amount", "Shipping_Charge")
 
+# Version of the silver rules and cleaning; stored silver tables carry it, and readers
+# rebuild from the exports rather than trust tables written under another version.
+SILVER_LAYOUT = "v1"
+
 
 def _dedup(bronze: DataFrame, key: str) -> DataFrame:
     order = [c for c in bronze.columns if c != key and c not in AUDIT_COLUMNS]
