@@ -58,13 +58,20 @@ class Pipeline:
     the same property share their sub-plan, so Spark can reuse an exchange in a query."""
 
     def __init__(
-        self, spark: SparkSession, raw_dir: str, fmt: str = "parquet", at: Column | None = None, use_stored: bool = True
+        self,
+        spark: SparkSession,
+        raw_dir: str,
+        fmt: str = "parquet",
+        at: Column | None = None,
+        use_stored: bool = True,
+        store: TableStore | None = None,
     ):
         self.spark = spark
         self.raw_dir = raw_dir
         self.fmt = fmt
         self.at = at
         self.use_stored = use_stored
+        self._store = store
         self._cache: dict[tuple, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
@@ -87,20 +94,26 @@ class Pipeline:
             self._cache[key] = silver_plans.CLEANERS[table](self.bronze(table))
         return self._cache[key]
 
-    def _stored_silver(self, table: str) -> DataFrame | None:
+    def stored_silver_version(self, table: str) -> str | None:
+        """Version of the stored ``silver_<table>`` when it may be used, else None."""
         name = f"silver_{table}"
         if not (self.use_stored and self.store.exists(name)):
             return None
         if json.loads(self.store.entry(name)["properties"]).get("layout") != silver_plans.SILVER_LAYOUT:
             return None
-        return self.store.read(name)
+        return self.store.version(name)
+
+    def silver_version(self, table: str) -> str:
+        """Where ``silver(table)`` comes from: a stored version, or ``exports``."""
+        return self.stored_silver_version(table) or "exports"
 
     def silver(self, table: str) -> DataFrame:
         key = ("silver", table)
         if key not in self._cache:
-            stored = self._stored_silver(table)
-            built = stored if stored is not None else silver_plans.validated(self.cleaned(table), table, self.at)
-            self._cache[key] = built
+            if self.stored_silver_version(table) is not None:
+                self._cache[key] = self.store.read(f"silver_{table}")
+            else:
+                self._cache[key] = silver_plans.validated(self.cleaned(table), table, self.at)
         return self._cache[key]
 
     def gold(self, name: str) -> DataFrame:
@@ -125,4 +138,4 @@ class Pipeline:
 
     @cached_property
     def store(self) -> TableStore:
-        return TableStore(self.spark, default_database(self.raw_dir))
+        return self._store or TableStore(self.spark, default_database(self.raw_dir))

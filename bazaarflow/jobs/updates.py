@@ -27,20 +27,11 @@ APPLIED = "order_update_files_applied"
 LAYOUT = "v1"
 
 
-def _silver(p: Pipeline, store: TableStore, table: str) -> tuple[DataFrame, str]:
-    """The stored silver table when the namespace has one, else built from the exports;
-    with the version it came from."""
-    name = f"silver_{table}"
-    if store.exists(name):
-        return store.read(name), store.version(name)
-    return p.silver(table), "exports"
-
-
 def merge_updates(spark: SparkSession, raw_dir: str, store: TableStore) -> DataFrame:
     """Merge update files not yet applied into the merged orders; returns the stored,
     versioned merged table."""
-    p = Pipeline(spark, raw_dir)
-    base, base_version = _silver(p, store, "orders")
+    p = Pipeline(spark, raw_dir, store=store)
+    base, base_version = p.silver("orders"), p.silver_version("orders")
     state = json.loads(store.entry(MERGED)["properties"]) if store.exists(MERGED) else {}
     resume = state.get("base_version") == base_version and state.get("layout") == LAYOUT
     if resume:
@@ -88,11 +79,9 @@ def gold_refresh_after_updates(
     """Merge the update files, then rebuild and store the four gold tables over the
     merged orders; one row per gold table with its stored row count."""
     store = TableStore(spark, database or default_database(raw_dir), root)
-    p = Pipeline(spark, raw_dir)
+    p = Pipeline(spark, raw_dir, store=store)
     orders = update_plans.merged_orders_as_silver(merge_updates(spark, raw_dir, store))
-    customers, _ = _silver(p, store, "customers")
-    products, _ = _silver(p, store, "products")
-    payments, _ = _silver(p, store, "payments")
+    customers, products, payments = p.silver("customers"), p.silver("products"), p.silver("payments")
     gold = {
         "gold_revenue_by_category_city": gold_plans.gold_revenue_by_category_city(orders, products, customers),
         "gold_customer_performance": gold_plans.gold_customer_performance(orders, customers),

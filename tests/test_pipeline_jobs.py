@@ -85,11 +85,11 @@ def test_analyses_read_stored_silver_with_same_results(spark, small_dir, tmp_pat
     before = sorted(analytics.daily_revenue(spark, small_dir).collect(), key=repr)
     pipeline.full_refresh(spark, small_dir)
     p = Pipeline(spark, small_dir)
-    assert p._stored_silver("orders") is not None
+    assert p.stored_silver_version("orders") is not None
     after = sorted(analytics.daily_revenue(spark, small_dir).collect(), key=repr)
     assert after == before
     # A stored table written under another silver layout is not trusted.
     store = TableStore(spark, default_database(small_dir))
     store.write(store.read("silver_orders").limit(1), "silver_orders", "", {"quality": "silver", "layout": "older"})
-    assert Pipeline(spark, small_dir)._stored_silver("orders") is None
+    assert Pipeline(spark, small_dir).stored_silver_version("orders") is None
     assert sorted(analytics.daily_revenue(spark, small_dir).collect(), key=repr) == before
