@@ -10,7 +10,6 @@ and removes the rows failing a drop rule; rows failing a warn rule stay.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from bazaarflow.functions.metrics import stock_risk_flag
 from bazaarflow.functions.parsing import parse_currency, parse_date, parse_optional_date, serial_to_date, to_amount

@@ -4,7 +4,6 @@ tables round-trip."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from bazaarflow.operators.dedup import dedup_by_key
 from bazaarflow.operators.quality import DROP, WARN, Rule, drop_invalid, quality_report
