@@ -42,6 +42,15 @@ def exact_mean(col: Column | str, scale: int = 2) -> Column:
     return F.round(F.avg(as_column(col).cast(MONEY_DECIMAL)), scale).cast("double")
 
 
+def exact_ratio(total: Column | str, count: Column | str, scale: int = 2) -> Column:
+    """A decimal ``total`` divided by a ``count`` (a mean), rounded half away from zero to
+    ``scale`` places, as double; null when ``count`` is 0.  The division keeps 16
+    decimal places, so the rounding sees the exact mean of cent amounts."""
+    t = as_column(total).cast("decimal(28,6)")
+    n = as_column(count).cast("decimal(20,0)")
+    return F.round(F.when(n != 0, t / n), scale).cast("double")
+
+
 def percent_of(part: Column | str, whole: Column | str, scale: int | None = 2) -> Column:
     """``part / whole * 100`` in double, rounded to ``scale``; null when ``whole`` is 0 or
     either side is null."""

@@ -11,15 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.functions.metrics import (
+    MONEY_DECIMAL,
     days_of_cover,
     exact_mean,
+    exact_ratio,
     exact_sum,
     percent_of,
     spend_segment,
     stock_status,
 )
 from bazaarflow.operators.columns import stamp_layer
-from bazaarflow.operators.relational import join_aggregate, lookup_join, star_join
+from bazaarflow.operators.relational import join_aggregate, lookup_join
 
 # Days the orders are assumed to span when turning units sold into a daily rate.
 SALES_PERIOD_DAYS = 365
@@ -28,19 +30,44 @@ SALES_PERIOD_DAYS = 365
 def gold_revenue_by_category_city(
     orders: DataFrame, products: DataFrame, customers: DataFrame, at: Column | None = None
 ) -> DataFrame:
-    """Revenue, order count, mean order, discount and tax per (Category, City)."""
-    enriched = star_join(
+    """Revenue, order count, mean order, discount and tax per (Category, City).
+
+    Orders get their category, are totalled per (customer, category) -- a map-side
+    partial aggregate, so the bulk buyer shrinks to one row per category -- and only
+    those totals meet the customers for the city, then are summed per (category, city).
+    Sums are exact decimals, so totalling in two steps changes no cent."""
+    money = MONEY_DECIMAL
+    with_category = lookup_join(
         orders.select("Order_ID", "Customer_ID", "Product_ID", "Total_Amount", "Discount_Amount", "Tax_Amount"),
-        [(products, "Product_ID", ["Category"]), (customers, "Customer_ID", ["City"])],
+        products,
+        "Product_ID",
+        ["Category"],
     )
-    summary = enriched.groupBy("Category", "City").agg(
-        exact_sum("Total_Amount").alias("total_revenue"),
-        F.count("Order_ID").alias("total_orders"),
-        exact_mean("Total_Amount").alias("avg_order_value"),
-        exact_sum("Discount_Amount").alias("total_discount_given"),
-        exact_sum("Tax_Amount").alias("total_tax_collected"),
+    per_customer = with_category.groupBy("Customer_ID", "Category").agg(
+        F.sum(F.col("Total_Amount").cast(money)).alias("_revenue"),
+        F.count("Total_Amount").alias("_amounts"),
+        F.count("Order_ID").alias("_orders"),
+        F.sum(F.col("Discount_Amount").cast(money)).alias("_discount"),
+        F.sum(F.col("Tax_Amount").cast(money)).alias("_tax"),
+    )
+    with_city = lookup_join(per_customer, customers, "Customer_ID", ["City"])
+    summary = with_city.groupBy("Category", "City").agg(
+        F.sum("_revenue").alias("_revenue"),
+        F.sum("_amounts").alias("_amounts"),
+        F.sum("_orders").alias("total_orders"),
+        F.sum("_discount").alias("_discount"),
+        F.sum("_tax").alias("_tax"),
     )
-    return stamp_layer(summary, "gold", at)
+    result = summary.select(
+        "Category",
+        "City",
+        F.round("_revenue", 2).cast("double").alias("total_revenue"),
+        F.col("total_orders").cast("bigint"),
+        exact_ratio("_revenue", "_amounts").alias("avg_order_value"),
+        F.round("_discount", 2).cast("double").alias("total_discount_given"),
+        F.round("_tax", 2).cast("double").alias("total_tax_collected"),
+    )
+    return stamp_layer(result, "gold", at)
 
 
 CUSTOMER_ATTRIBUTES = ["Name", "City", "State", "Membership_label", "Loyalty_Points"]

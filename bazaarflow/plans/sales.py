@@ -91,11 +91,17 @@ def category_status_pivot(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _by_customer_attribute(orders: DataFrame, customers: DataFrame, attribute: str) -> DataFrame:
-    enriched = lookup_join(orders, customers, "Customer_ID", [attribute])
+    """Buyers, orders and revenue per customer attribute.  Orders are totalled per
+    customer first (map-side partial aggregate), so the join meets one row per buyer
+    and the distinct buyer count is a plain count."""
+    per_customer = orders.groupBy("Customer_ID").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum(F.col("Total_Amount").cast("decimal(38,6)")).alias("_revenue")
+    )
+    enriched = lookup_join(per_customer, customers, "Customer_ID", [attribute])
     return enriched.groupBy(attribute).agg(
-        F.count_distinct("Customer_ID").alias("customers"),
-        F.count(F.lit(1)).alias("order_count"),
-        _revenue(),
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_orders").cast("bigint").alias("order_count"),
+        F.sum("_revenue").cast("double").alias("total_revenue"),
     )
 
 
