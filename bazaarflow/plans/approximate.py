@@ -16,8 +16,9 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_customers_by_city(orders: DataFrame, customers: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buying customers per customer city (HyperLogLog++)."""
-    enriched = lookup_join(orders, customers, "Customer_ID", ["City"])
+    """Estimated distinct buying customers per customer city (HyperLogLog++).  Buyers are
+    reduced to distinct ids before the city lookup, so the join sees one row each."""
+    enriched = lookup_join(orders.select("Customer_ID").distinct(), customers, "Customer_ID", ["City"])
     return enriched.groupBy("City").agg(F.approx_count_distinct("Customer_ID", rsd).alias("approx_customers"))
 
 

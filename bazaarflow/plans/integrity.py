@@ -32,21 +32,24 @@ def orphan_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def orders_unknown_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customer ids on clean orders that clean customers lack, with their order volume."""
-    unknown = orders.join(customers.select("Customer_ID"), "Customer_ID", "left_anti")
-    return unknown.groupBy("Customer_ID").agg(
+    """Customer ids on clean orders that clean customers lack, with their order volume.
+    Orders are totalled per customer before the anti-join, so it compares one row per
+    buyer."""
+    per_customer = orders.groupBy("Customer_ID").agg(
         F.count(F.lit(1)).alias("order_count"), exact_sum("Total_Amount", scale=None).alias("total_revenue")
     )
+    return per_customer.join(customers.select("Customer_ID"), "Customer_ID", "left_anti")
 
 
 def orders_unknown_product(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Product ids on clean orders that are null or missing from clean products."""
-    unknown = orders.join(products.select("Product_ID"), "Product_ID", "left_anti")
-    return unknown.groupBy("Product_ID").agg(
+    """Product ids on clean orders that are null or missing from clean products, totalled
+    per product before the anti-join (a null id never matches, so it stays)."""
+    per_product = orders.groupBy("Product_ID").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("Quantity").cast("bigint").alias("units"),
         exact_sum("Total_Amount", scale=None).alias("total_revenue"),
     )
+    return per_product.join(products.select("Product_ID"), "Product_ID", "left_anti")
 
 
 def unsold_products(products: DataFrame, orders: DataFrame) -> DataFrame:

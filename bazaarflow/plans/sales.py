@@ -119,9 +119,17 @@ def device_channel_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame
 def state_category_rollup(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue by (State, Category), with state subtotals (level 1) and a grand total
     (level 2); ``level`` tells a subtotal from a null group."""
-    enriched = lookup_join(lookup_join(orders, customers, "Customer_ID", ["State"]), products, "Product_ID", ["Category"])
+    with_category = lookup_join(orders.select("Customer_ID", "Product_ID", "Total_Amount"), products, "Product_ID", ["Category"])
+    # Totals per (customer, category) first: the customer join then meets at most one
+    # row per buyer and category, however many orders the buyer placed.
+    per_customer = with_category.groupBy("Customer_ID", "Category").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum(F.col("Total_Amount").cast("decimal(38,6)")).alias("_revenue")
+    )
+    enriched = lookup_join(per_customer, customers, "Customer_ID", ["State"])
     rolled = enriched.rollup("State", "Category").agg(
-        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("order_count"), _revenue()
+        F.grouping_id().alias("_gid"),
+        F.sum("_orders").cast("bigint").alias("order_count"),
+        F.sum("_revenue").cast("double").alias("total_revenue"),
     )
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2).cast("int")
     return rolled.select(level.alias("level"), "State", "Category", "order_count", "total_revenue")
