@@ -62,3 +62,75 @@ def test_saved_table_round_trip(spark, tmp_path):
     assert sql_in_namespace(spark, "roundtrip", "SELECT count(*) FROM t").first()[0] == 1
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES roundtrip.t").collect()}
     assert props["quality"] == "silver"
+
+
+ORDER_ROWS = st.lists(
+    st.tuples(st.integers(1, 6), st.sampled_from(["Delivered", "Returned", "Cancelled"]), st.sampled_from([10.0, 20.5, 99.0])),
+    min_size=1,
+    max_size=8,
+    unique_by=lambda r: r[0],
+)
+LINES = st.lists(
+    st.tuples(
+        st.integers(1, 8),  # order id
+        st.integers(1, 3),  # day of the file
+        st.sampled_from(["s00", "s01"]),  # shard of the file
+        st.integers(1, 5),  # line number
+        st.sampled_from(["Delivered", "Returned", "Cancelled", "Pending"]),
+        st.sampled_from([5.0, 7.25, 100.0]),
+    ),
+    min_size=1,
+    max_size=15,
+    unique_by=lambda r: (r[1], r[2], r[3]),
+)
+
+
+def _orders_frame(spark, rows):
+    from bazaarflow.plans.updates import ORDER_COLUMNS
+
+    data = [(oid, 1, 2, None, 1, 1.0, 0.0, 0.0, 0.0, total, status, "UPI") for oid, status, total in rows]
+    schema = (
+        "Order_ID bigint, Customer_ID bigint, Product_ID bigint, Order_Date date, Quantity int, Unit_Price double, "
+        "Discount_Amount double, Tax_Amount double, Shipping_Charge double, Total_Amount double, Order_Status string, "
+        "Payment_Mode string"
+    )
+    return spark.createDataFrame(data, schema).select(*ORDER_COLUMNS)
+
+
+def _lines_frame(spark, lines):
+    import datetime as dt
+
+    data = [
+        (f"orders_2026010{day}_{shard}.csv", line, dt.date(2026, 1, day), dt.datetime(2026, 1, day, 12),
+         oid, 1, 2, None, 1, 1.0, 0.0, 0.0, 0.0, total, status, "UPI")
+        for oid, day, shard, line, status, total in lines
+    ]
+    schema = (
+        "file_name string, line_no bigint, batch_date date, received_at timestamp, Order_ID bigint, Customer_ID bigint, "
+        "Product_ID bigint, Order_Date date, Quantity int, Unit_Price double, Discount_Amount double, "
+        "Tax_Amount double, Shipping_Charge double, Total_Amount double, Order_Status string, Payment_Mode string"
+    )
+    return spark.createDataFrame(data, schema)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(orders=ORDER_ROWS, lines=LINES, cut=st.integers(0, 15), reverse=st.booleans())
+def test_merge_is_order_independent_and_idempotent(spark, orders, lines, cut, reverse):
+    from bazaarflow.plans.updates import ORDER_COLUMNS, merge_order_updates, versioned_orders
+
+    base = versioned_orders(_orders_frame(spark, orders))
+    everything = merge_order_updates(base, _lines_frame(spark, lines))
+    first, second = lines[:cut], lines[cut:]
+    if reverse:
+        first, second = second, first
+    stepwise = base
+    for part in (first, second, first):  # the first part applied again, as after a restart
+        if part:
+            stepwise = merge_order_updates(stepwise, _lines_frame(spark, part))
+    want = sorted(tuple(r) for r in everything.select(*ORDER_COLUMNS).collect())
+    assert sorted(tuple(r) for r in stepwise.select(*ORDER_COLUMNS).collect()) == want
+    # Brute force: per order, the line with the greatest (day, file, line) wins over the base row.
+    expected = {oid: (status, total) for oid, status, total in orders}
+    for oid, day, shard, line, status, total in sorted(lines, key=lambda r: (r[1], r[2], r[3])):
+        expected[oid] = (status, total)
+    assert {r[0]: (r[10], r[9]) for r in want} == expected
