@@ -187,7 +187,9 @@ def conflicting_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def expectation_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Passing and failing rows per silver table and rule."""
+    """Passing and failing rows per silver table and rule, computed without storing
+    anything (one aggregation per table); ``pipeline.expectation_metrics`` counts them
+    while it writes the silver tables."""
     p = _p(spark, raw_dir)
     return integrity.expectation_metrics({t: p.cleaned(t) for t in ("customers", "products", "orders", "payments")})
 

@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarflow.jobs.context import ALL_TABLES, BRONZE, default_database
+from bazaarflow.jobs.context import ALL_TABLES, BRONZE, Pipeline, default_database
 from bazaarflow.jobs.layers import COMMENTS, table_properties
 from bazaarflow.operators.quality import METRICS_SCHEMA, observe_rules, observed_metrics
 from bazaarflow.plans import gold as gold_plans
@@ -51,6 +51,26 @@ def _in_parallel(tasks: dict, workers: int) -> dict:
         return {name: f.result() for name, f in futures.items()}
 
 
+def write_silver_layer(spark: SparkSession, store: TableStore, bronze_of, at=None, workers: int = 4) -> DataFrame:
+    """Clean, validate and store the four silver tables from ``bronze_of(table)``,
+    counting every rule in the same pass that writes each table; the counts are stored
+    as ``silver_expectation_metrics`` and returned."""
+
+    def silver(table, rules):
+        def task():
+            cleaned = silver_plans.CLEANERS[table](bronze_of(table))
+            observed, obs = observe_rules(cleaned, rules, f"rules_{table}")
+            _write(store, silver_plans.validated(observed, table, at), f"silver_{table}")
+            return observed_metrics(obs, rules, table)
+
+        return task
+
+    metrics = _in_parallel({t: silver(t, rules) for t, (_key, rules) in silver_plans.TABLES.items()}, workers)
+    rows = [row for t in silver_plans.TABLES for row in metrics[t]]
+    return store.write(spark.createDataFrame(rows, METRICS_SCHEMA), "silver_expectation_metrics",
+                       "Rule pass and fail counts of the silver tables, counted while writing them", {"quality": "silver"})
+
+
 def refresh_tables(
     spark: SparkSession, raw_dir: str, store: TableStore, fmt: str = "parquet", workers: int = 4
 ) -> list[tuple[str, int]]:
@@ -64,19 +84,7 @@ def refresh_tables(
 
     _in_parallel({t: bronze(t, export, build) for t, (export, build) in BRONZE.items()}, workers)
 
-    def silver(table, rules):
-        def task():
-            cleaned = silver_plans.CLEANERS[table](store.read(f"bronze_{table}"))
-            observed, obs = observe_rules(cleaned, rules, f"rules_{table}")
-            _write(store, silver_plans.validated(observed, table, at), f"silver_{table}")
-            return observed_metrics(obs, rules, table)
-
-        return task
-
-    metrics = _in_parallel({t: silver(t, rules) for t, (_key, rules) in silver_plans.TABLES.items()}, workers)
-    rows = [row for t in silver_plans.TABLES for row in metrics[t]]
-    store.write(spark.createDataFrame(rows, METRICS_SCHEMA), "silver_expectation_metrics",
-                "Rule pass and fail counts of the silver tables, counted while writing them", {"quality": "silver"})
+    write_silver_layer(spark, store, lambda table: store.read(f"bronze_{table}"), at, workers)
 
     silver_tables = {t: store.read(f"silver_{t}") for t in silver_plans.TABLES}
     gold = {
@@ -101,6 +109,15 @@ def full_refresh(
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def expectation_metrics(spark: SparkSession, raw_dir: str, database: str | None = None, root: str | None = None) -> DataFrame:
+    """Build and store the silver tables from the exports, counting each table's rules
+    (passing and failing rows, after deduplication and cleaning, before any drop) in the
+    same pass that writes it; one row per table and rule."""
+    store = _store(spark, raw_dir, database, root)
+    p = Pipeline(spark, raw_dir, use_stored=False)
+    return write_silver_layer(spark, store, p.bronze)
+
+
 def table_row_counts(spark: SparkSession, raw_dir: str, database: str | None = None, root: str | None = None) -> DataFrame:
     """Row count of each of the twelve stored tables, read by name from the pipeline's
     namespace; a table that was never stored is an error."""

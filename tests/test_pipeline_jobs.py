@@ -93,3 +93,11 @@ def test_analyses_read_stored_silver_with_same_results(spark, small_dir, tmp_pat
     store.write(store.read("silver_orders").limit(1), "silver_orders", "", {"quality": "silver", "layout": "older"})
     assert Pipeline(spark, small_dir).stored_silver_version("orders") is None
     assert sorted(analytics.daily_revenue(spark, small_dir).collect(), key=repr) == before
+
+
+def test_expectation_metrics_counted_while_writing_silver(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        counted = pipeline.expectation_metrics(spark, d, database="expectations_test")
+        assert differences(counted, d, "expectation_metrics") is None
+        stored = read_table(spark, "silver_orders", "expectations_test")
+        assert stored.count() == Pipeline(spark, d, use_stored=False).silver("orders").count()
