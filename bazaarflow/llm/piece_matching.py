@@ -71,9 +71,10 @@ class Vocabulary:
         scores = np.array([model.get_score(i) for i in plain])
         self.rank = np.unique(-scores, return_inverse=True)[1]
         self.sizes = np.array([len(t) for t in self.texts])
-        self.key_words = 2
+        self.key_words = 2  # the longest pieces are compared as a whole
         width = KEY_BYTES * self.key_words
         self.low, self.high = (self._bounds(width, fill) for fill in (b"\x00", b"\xff"))
+        self.prefixes = np.unique(np.append(self.low[0][self.sizes > KEY_BYTES], np.uint64(2**64 - 1)))
         # A piece inside one of better rank can open the way for that one, so it is merged singly.
         known = {names[i]: k for k, i in enumerate(plain)}
         self.single = np.zeros(len(plain), bool)
@@ -122,10 +123,18 @@ def _search(keys: np.ndarray, wanted: np.ndarray, after: bool) -> np.ndarray:
 
 
 def find_pieces(data: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Start and piece number of every occurrence of every piece in ``data``."""
+    """Start and piece number of every occurrence of every piece in ``data``, by position."""
     starts = np.flatnonzero(((data & 0xC0) != 0x80) & (data != 0))
     keys = _keys(data, starts, vocabulary.key_words)
-    order = np.lexsort(keys[::-1])
+    order = np.argsort(keys[0])
+    same = np.diff(keys[0][order]) == 0
+    tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    # The second key matters only after the first eight bytes of a longer piece.
+    prefix = keys[0][order[tied]]
+    tied = tied[vocabulary.prefixes[np.searchsorted(vocabulary.prefixes, prefix)] == prefix]
+    if len(tied):
+        group = np.cumsum(np.append(True, ~same))[tied]
+        order[tied] = order[tied][np.lexsort((keys[1][order[tied]], group))]
     suffixes, keys = starts[order], keys[:, order]
     begin, end = _search(keys, vocabulary.low, False), _search(keys, vocabulary.high, True)
     piece = np.repeat(np.arange(len(begin)), end - begin)
@@ -134,7 +143,9 @@ def find_pieces(data: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, n
     for k in np.flatnonzero(vocabulary.sizes[piece] > KEY_BYTES * vocabulary.key_words):
         text = vocabulary.texts[piece[k]]  # the keys hold only the start of the longest pieces
         fits[k] = data[at[k] : at[k] + len(text)].tobytes() == text
-    return at[fits], piece[fits]
+    bits = len(begin).bit_length()
+    edges = np.sort((at[fits] << bits) | piece[fits])
+    return edges >> bits, edges & ((1 << bits) - 1)
 
 
 def merge_symbols(data: np.ndarray, word: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -151,18 +162,17 @@ def merge_symbols(data: np.ndarray, word: np.ndarray, vocabulary: Vocabulary) ->
     current[starts] = current[-1] = True
 
     at, piece = at[~one], piece[~one]
-    end = at + vocabulary.sizes[piece]
-    order = np.lexsort((at, vocabulary.rank[piece], word[at]))
-    at, piece, end = at[order], piece[order], end[order]
-    owner, rank = word[at], vocabulary.rank[piece]
+    end, owner, rank = at + vocabulary.sizes[piece], word[at], vocabulary.rank[piece]
     while len(at):
         ready = np.flatnonzero(following[following[at]] == end)
         if not len(ready):
             break
         first = np.diff(owner[ready], prepend=-1) != 0
-        best = rank[ready][first][np.cumsum(first) - 1]
-        chosen = first | (rank[ready] == best) & ~vocabulary.single[piece[ready]] & ~vocabulary.single[piece[ready]][first][np.cumsum(first) - 1]
-        ready = ready[chosen]
+        best = np.minimum.reduceat(rank[ready], np.flatnonzero(first))
+        ready = ready[rank[ready] == best[np.cumsum(first) - 1]]
+        first = np.diff(owner[ready], prepend=-1) != 0
+        alone = vocabulary.single[piece[ready]]
+        ready = ready[first | ~(alone | alone[first][np.cumsum(first) - 1])]
         # Of neighbours that share a symbol, every other one is merged, from the left.
         begin, middle = at[ready], following[at[ready]]
         new_chain = np.ones(len(ready), bool)
