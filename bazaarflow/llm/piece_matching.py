@@ -28,7 +28,7 @@ from bazaarflow.llm.common import read_table
 from bazaarflow.llm.words import blocks, span_hashes, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 22
 KEY_BYTES = 8
 KEPT_WORDS = 1_000_000  # words whose tokens a task remembers for its next batches
 SPACE = "▁"  # stands for a space in pieces
