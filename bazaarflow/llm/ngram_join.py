@@ -16,7 +16,9 @@ To do so over a corpus, documents that may link are first brought together:
    meet at a leader.
 4. Around each leader the search runs over the whole sets.  It skips pairs that are connected
    already, so a group of n copies takes about n comparisons.  Large groups are cut into
-   parts; what is not connected to the leader in its part is searched in all other parts.
+   parts.  If some sets are not connected to the leader in their part, the group's sets meet
+   again at the rarest quarter of all their shingles, of which linked sets share one.  What is
+   still open after that is searched in all parts of its group.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ from bazaarflow.llm.words import _BASE, blocks, mix, shingle_sets
 
 SAMPLE = 64
 LEAST_SHARED = 12
-PART_ROWS = 100
+PART_ROWS = 200
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -110,12 +112,12 @@ def divide_skip(lists: list[np.ndarray], least: int) -> dict[int, int]:
 
 
 def search_links(
-    sets: list[np.ndarray], queries: list[int], members: np.ndarray, leader: int | None = None
+    sets: list[np.ndarray], queries: list[int], members: np.ndarray, centre: int | None = None
 ) -> tuple[list[tuple[int, int]], list[int]]:
     """Links from ``queries`` to ``members`` that connect all that are connected, and each
     set's group.
 
-    With a ``leader`` every set must be both.  It is searched first, and then only what is
+    With a ``centre`` every set must be both.  It is searched first, and then only what is
     outside its group: of two linked sets in different groups, one at least is outside.
     """
     group = list(range(len(sets)))
@@ -132,8 +134,8 @@ def search_links(
     order = np.lexsort((owner, tokens))
     tokens, owner = tokens[order], owner[order]
     links = []
-    for query in queries if leader is None else [leader, *queries]:
-        if leader is not None and query != leader and top(query) == top(leader):
+    for query in queries if centre is None else [centre, *queries]:
+        if centre is not None and query != centre and top(query) == top(centre):
             continue
         own = sets[query]
         begin, end = np.searchsorted(tokens, own, "left"), np.searchsorted(tokens, own, "right")
@@ -149,72 +151,100 @@ def search_links(
 
 
 def _search_part(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links ``a, b`` in one part; ``b`` is null for a set left unconnected to the leader.
+    """Links ``a, b`` in one part; ``b`` is null for a set left unconnected to the centre.
 
-    ``parts`` is 0 where sets of one part are searched in another, without a leader.
+    ``parts`` is 0 where sets of one part are searched in another, without a centre.
     """
     flags = rows.groupby("node")[["asks", "listed"]].transform("max")
     rows = rows.assign(asks=flags["asks"], listed=flags["listed"]).drop_duplicates("node")
-    nodes = rows["node"].to_numpy()
-    sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+    nodes, parts = rows["node"].to_numpy(), rows["parts"].iloc[0]
     asks, listed = np.flatnonzero(rows["asks"]), np.flatnonzero(rows["listed"])
-    if not len(asks) or not len(listed):
-        return pd.DataFrame({c: pd.Series(dtype="Int64") for c in ("a", "b", "leader", "part", "parts")})
-    leader = int(np.flatnonzero(nodes == rows["leader"].iloc[0])[0]) if rows["parts"].iloc[0] else None
-    links, group = search_links(sets, asks.tolist(), listed, leader)
-    found = [(nodes[a], nodes[b]) for a, b in links]
-    alone = [(nodes[x], None) for x in asks if group[x] != group[leader]] if rows["parts"].iloc[0] > 1 else []
-    out = pd.DataFrame([*found, *alone], columns=["a", "b"]).astype("Int64")
-    out["leader"], out["part"], out["parts"] = rows["leader"].iloc[0], rows["part"].iloc[0], rows["parts"].iloc[0]
-    return out
+    found = []
+    if len(asks) and len(listed):
+        centre = int(np.flatnonzero(nodes == rows["centre"].iloc[0])[0]) if parts else None
+        links, group = search_links([s.view(np.uint64) for s in rows["shingles"]], asks.tolist(), listed, centre)
+        found = [(nodes[a], nodes[b]) for a, b in links]
+        if parts > 1:
+            found += [(nodes[x], None) for x in asks if group[x] != group[centre]]
+    out = pd.DataFrame(found, columns=["a", "b"]).astype("Int64")
+    return out.assign(**{c: rows[c].iloc[0] for c in ("key", "centre", "part", "parts")})
+
+
+def _search(members: DataFrame, shingles: DataFrame) -> DataFrame:
+    schema = "a long, b long, key long, centre long, part int, parts int"
+    return settle(members.join(shingles, "node").groupBy("key", "part").applyInPandas(_search_part, schema))
+
+
+def _cut(met: DataFrame) -> DataFrame:
+    """Deal the nodes of each ``key`` to parts of bounded size, each with the centre."""
+    sizes = met.groupBy("key").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    places = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))
+    return met.join(sizes, "key").select("key", "centre", "node", "parts", F.explode(places).alias("part"))
+
+
+def _meet_at_rare_shingles(met: DataFrame, shingles: DataFrame) -> DataFrame:
+    """``key, centre, node``: linked nodes of a group share one of their rarest shingles.
+
+    With the shingles in order of their frequency in the group, sets that overlap in at least
+    three quarters of each share one among the first quarter (and one more) of both.
+    """
+    postings = met.join(shingles, "node").select("key", "node", F.size("shingles").alias("size"), F.explode("shingles").alias("token"))
+    lengths = postings.groupBy("key", "token").agg(F.count("*").alias("length"))
+    lists = postings.join(lengths, ["key", "token"]).groupBy("key", "node", "size")
+    lists = lists.agg(F.sort_array(F.collect_list(F.struct("length", "token"))).alias("lists"))
+    first = F.slice("lists", F.lit(1), (F.col("size") - F.ceil(F.col("size") * 3 / 4) + 1).cast("int"))
+    rare = lists.select("key", "node", F.explode(F.filter(first, lambda x: x["length"] > 1)).alias("x"))
+    rare = settle(rare.select(F.xxhash64("key", "x.token").alias("key"), "node").distinct())
+    return rare.join(rare.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1"), "key").drop("n")
+
+
+def _ask_all_parts(members: DataFrame, alone: DataFrame) -> DataFrame:
+    """Send the nodes left ``alone`` to all parts of their group, in rounds of bounded size."""
+    rounds = alone.groupBy("key").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("rounds"))
+
+    def at(turn, part) -> list:
+        place = (turn * F.col("parts") + part).cast("int")
+        return ["key", "centre", "node", F.lit(0).alias("parts"), place.alias("part")]
+
+    turn = F.pmod(F.xxhash64("node", F.lit(1)), F.col("rounds"))
+    asking = alone.join(rounds, "key").withColumn("to", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(*at(turn, F.col("to")))
+    answering = members.join(rounds, "key").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)))
+    answering = answering.select(*at(F.col("turn"), F.col("part")))
+    yes, no = F.lit(True), F.lit(False)
+    return asking.withColumns({"asks": yes, "listed": no}).unionByName(answering.withColumns({"asks": no, "listed": yes}))
 
 
 def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Edges ``a, b`` between nodes that connect all linked sets."""
-    met = settle(gather_at_leaders(sets))
-    sizes = met.groupBy("leader").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    met = settle(gather_at_leaders(sets).select(F.col("leader").alias("key"), F.col("leader").alias("centre"), "node"))
     wanted = met.select("node").distinct()
     rows = sets.join(wanted, "node").groupBy("node").agg(F.min(F.struct("text_hash", "doc_id")).alias("row"))
     rows = rows.select("node", F.col("row.text_hash").alias("text_hash"), F.col("row.doc_id").alias("own_id"))
 
     def whole(batches):
         for part in blocks(batches):
-            shingles = [s.tobytes() for s in shingle_sets(part.column("text"))]
-            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(shingles, pa.binary())], ["node", "shingles"])
+            own = [s.view(np.int64) for s in shingle_sets(part.column("text"))]
+            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(own, pa.list_(pa.int64()))], ["node", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    texts = texts.join(rows, ["text_hash"]).where(F.col("doc_id").eqNullSafe(F.col("own_id")))
-    shingles = settle(texts.select("node", "text").mapInArrow(whole, "node long, shingles binary"))
-
-    placed = met.join(sizes, "leader").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    everywhere = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
-    members = placed.select("leader", "node", "parts", F.explode(everywhere).alias("part"))
-    schema = "a long, b long, leader long, part int, parts int"
-
-    def search(rows: DataFrame) -> DataFrame:
-        return settle(rows.join(shingles, "node").groupBy("leader", "part").applyInPandas(_search_part, schema))
-
-    yes, no = F.lit(True), F.lit(False)
-    within = search(members.withColumns({"asks": yes, "listed": yes}))
-    alone = within.where("b is null").select("leader", F.col("a").alias("node"), "part", "parts")
-    links = within.where("b is not null").select("a", "b")
+    texts = texts.join(rows, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("own_id"))).dropDuplicates(["node"])
+    shingles = settle(texts.select("node", "text").mapInArrow(whole, "node long, shingles array<long>"))
+
+    both = {"asks": F.lit(True), "listed": F.lit(True)}
+    found = _search(_cut(met).withColumns(both), shingles)
+    links = found.where("b is not null").select("a", "b")
+    open_ = found.where("b is null").select("key").distinct()
+    if open_.isEmpty():
+        return links
+    members = settle(_cut(_meet_at_rare_shingles(met.join(open_, "key", "left_semi"), shingles)))
+    found = _search(members.withColumns(both), shingles)
+    links = links.unionByName(found.where("b is not null").select("a", "b"))
+    alone = found.where("b is null").select("key", "centre", F.col("a").alias("node"), "parts")
     if alone.isEmpty():
         return links
-    # Questions go to the other parts in rounds of bounded size.
-    counts = alone.groupBy("leader").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("rounds"))
-    asking = alone.join(counts, "leader").withColumn("round", F.pmod(F.xxhash64("node", F.lit(1)), F.col("rounds")))
-    asking = asking.select(
-        "leader", "node", (F.col("round") * F.col("parts")).alias("base"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("to")
-    )
-    asking = asking.select("leader", "node", F.lit(0).alias("parts"), (F.col("base") + F.col("to")).cast("int").alias("part"), yes.alias("asks"), no.alias("listed"))
-    answering = members.join(counts, "leader").select(
-        "leader", "node", "parts", "part", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)).alias("round")
-    )
-    answering = answering.select(
-        "leader", "node", F.lit(0).alias("parts"), (F.col("round") * F.col("parts") + F.col("part")).cast("int").alias("part"), no.alias("asks"), yes.alias("listed")
-    )
-    across = search(asking.unionByName(answering))
-    return links.unionByName(across.where("b is not null").select("a", "b"))
+    found = _search(_ask_all_parts(members, alone), shingles)
+    return links.unionByName(found.where("b is not null").select("a", "b"))
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
