@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from bazaarflow.plans import bronze as bronze_plans
 from bazaarflow.plans import gold as gold_plans
 from bazaarflow.plans import silver as silver_plans
-from bazaarflow.sources.exports import read_raw
+from bazaarflow.sources.exports import export_version, read_raw
 from bazaarflow.sources.tables import TableStore
 
 # Bronze table of each export and the function building it.
@@ -43,8 +42,9 @@ ALL_TABLES = LAYER_TABLES["bronze"] + LAYER_TABLES["silver"] + LAYER_TABLES["gol
 
 def default_database(raw_dir: str) -> str:
     """The namespace a raw folder's pipeline stores into unless one is given: one per
-    source folder, so pipelines over different sources never replace each other."""
-    digest = hashlib.sha1(os.path.abspath(raw_dir).encode()).hexdigest()[:10]
+    source folder, so pipelines over different sources never replace each other.  The path
+    counts as given, whatever the working directory."""
+    digest = hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:10]
     return f"retail_{digest}"
 
 
@@ -52,9 +52,9 @@ class Pipeline:
     """Bronze, silver and gold DataFrames of one raw folder, built on first use.
 
     Silver comes from the tables a refresh stored in the folder's namespace when they
-    exist under the current silver layout -- the deduplicated, columnar tables, so an
-    analysis does not repeat the cleaning shuffle -- and is otherwise built from the
-    exports (``use_stored=False`` always builds).  Building runs no job; plans built from
+    exist under the current silver layout and were built from the export files as they are
+    now -- the deduplicated, columnar tables, so an analysis does not repeat the cleaning
+    shuffle -- and is otherwise built from the exports (``use_stored=False`` always builds).  Building runs no job; plans built from
     the same property share their sub-plan, so Spark can reuse an exchange in a query."""
 
     def __init__(
@@ -72,7 +72,7 @@ class Pipeline:
         self.at = at
         self.use_stored = use_stored
         self._store = store
-        self._cache: dict[tuple, DataFrame] = {}
+        self._cache: dict[tuple, DataFrame | str] = {}
 
     def raw(self, name: str) -> DataFrame:
         key = ("raw", name)
@@ -99,13 +99,25 @@ class Pipeline:
         name = f"silver_{table}"
         if not (self.use_stored and self.store.exists(name)):
             return None
-        if json.loads(self.store.entry(name)["properties"]).get("layout") != silver_plans.SILVER_LAYOUT:
+        properties = json.loads(self.store.entry(name)["properties"])
+        if properties.get("layout") != silver_plans.SILVER_LAYOUT or not self._is_current(table, properties):
             return None
         return self.store.version(name)
 
-    def silver_version(self, table: str) -> str:
-        """Where ``silver(table)`` comes from: a stored version, or ``exports``."""
-        return self.stored_silver_version(table) or "exports"
+    def _is_current(self, table: str, properties: dict) -> bool:
+        fmt, _, _ = properties.get("exports", "").partition(":")
+        return bool(fmt) and properties["exports"] == self.export_version(table, fmt)
+
+    def export_version(self, table: str, fmt: str | None = None) -> str:
+        """Format and fingerprint of the export files that ``table`` comes from."""
+        fmt = fmt or self.fmt
+        key = ("version", table, fmt)
+        if key not in self._cache:
+            self._cache[key] = f"{fmt}:{export_version(self.spark, self.raw_dir, BRONZE[table][0], fmt)}"
+        return self._cache[key]
+
+    def export_versions(self) -> dict[str, str]:
+        return {table: self.export_version(table) for table in BRONZE}
 
     def silver(self, table: str) -> DataFrame:
         key = ("silver", table)

@@ -14,18 +14,18 @@ from bazaarflow.operators.quality import METRICS_SCHEMA, observe_rules, observed
 from bazaarflow.plans import silver as silver_plans
 
 COMMENTS = {
-    "bronze_customers": "Raw customers export with ingestion audit columns",
-    "bronze_products": "Raw products export with repaired headers",
-    "bronze_orders": "Raw orders export with repaired headers",
-    "bronze_payments": "Raw payments export with repaired headers, blank columns dropped",
-    "silver_customers": "Cleaned and standardized customers, one row per customer",
-    "silver_products": "Cleaned product catalog with stock risk flag",
-    "silver_orders": "Cleaned orders with converted dates and amounts",
-    "silver_payments": "Cleaned payments with rupee amounts and dates parsed",
-    "gold_revenue_by_category_city": "Revenue, orders and mean order value by product category and city",
-    "gold_customer_performance": "Spend, orders, returns and spend segment per customer",
-    "gold_payment_analytics": "Payment outcomes, refunds and failure rate by payment mode",
-    "gold_stock_risk": "Units sold, days of stock left and stock status per product",
+    "bronze_customers": "Customer lines as exported, stamped with load time",
+    "bronze_products": "Catalog lines as exported, three headers renamed",
+    "bronze_orders": "Order lines as exported, quantity header renamed",
+    "bronze_payments": "Payment attempts as exported, without the unnamed columns",
+    "silver_customers": "Each customer once, text tidied, rows without a valid id or age removed",
+    "silver_products": "Each product once, with launch day and a low-stock mark",
+    "silver_orders": "Each order once, day serials turned into dates",
+    "silver_payments": "Each payment attempt once, money and dates read from text",
+    "gold_revenue_by_category_city": "Sales totals for every pair of category and buyer's city",
+    "gold_customer_performance": "What each buyer ordered, spent and returned, and their spend class",
+    "gold_payment_analytics": "How payments of each mode turned out",
+    "gold_stock_risk": "How long each product's stock lasts at last year's rate",
 }
 
 
@@ -33,15 +33,20 @@ def layer_of(name: str) -> str:
     return name.split("_", 1)[0]
 
 
-def table_properties(name: str) -> dict:
-    props = {"quality": layer_of(name)}
-    if layer_of(name) == "silver":
+def table_properties(name: str, versions: dict[str, str]) -> dict:
+    """What is stored with a table; ``versions`` are those of the exports, by table.  Bronze
+    and silver tables name the version of the export files that they hold."""
+    layer, _, table = name.partition("_")
+    props = {"quality": layer}
+    if layer in ("bronze", "silver"):
+        props["exports"] = versions[table]
+    if layer == "silver":
         props["layout"] = silver_plans.SILVER_LAYOUT
     return props
 
 
 def store_table(p: Pipeline, df: DataFrame, name: str) -> DataFrame:
-    return p.store.write(df, name, COMMENTS.get(name, ""), table_properties(name))
+    return p.store.write(df, name, COMMENTS.get(name, ""), table_properties(name, p.export_versions()))
 
 
 def store_silver(p: Pipeline, table: str, cleaned: DataFrame) -> tuple[DataFrame, list[tuple]]:

@@ -39,8 +39,8 @@ def _store(spark: SparkSession, raw_dir: str, database: str | None, root: str |
     return TableStore(spark, database or default_database(raw_dir), root)
 
 
-def _write(store: TableStore, df: DataFrame, name: str) -> None:
-    store.write(df, name, COMMENTS.get(name, ""), table_properties(name))
+def _write(store: TableStore, df: DataFrame, name: str, versions: dict[str, str]) -> None:
+    store.write(df, name, COMMENTS.get(name, ""), table_properties(name, versions))
 
 
 def _in_parallel(tasks: dict, workers: int) -> dict:
@@ -51,7 +51,7 @@ def _in_parallel(tasks: dict, workers: int) -> dict:
         return {name: f.result() for name, f in futures.items()}
 
 
-def write_silver_layer(spark: SparkSession, store: TableStore, bronze_of, at=None, workers: int = 4) -> DataFrame:
+def write_silver_layer(spark: SparkSession, store: TableStore, bronze_of, versions: dict[str, str], at=None, workers: int = 4) -> DataFrame:
     """Clean, validate and store the four silver tables from ``bronze_of(table)``,
     counting every rule in the same pass that writes each table; the counts are stored
     as ``silver_expectation_metrics`` and returned."""
@@ -60,7 +60,7 @@ def write_silver_layer(spark: SparkSession, store: TableStore, bronze_of, at=Non
         def task():
             cleaned = silver_plans.CLEANERS[table](bronze_of(table))
             observed, obs = observe_rules(cleaned, rules, f"rules_{table}")
-            _write(store, silver_plans.validated(observed, table, at), f"silver_{table}")
+            _write(store, silver_plans.validated(observed, table, at), f"silver_{table}", versions)
             return observed_metrics(obs, rules, table)
 
         return task
@@ -78,13 +78,14 @@ def refresh_tables(
     Tables of one layer are written concurrently; a layer starts when the one before is
     stored."""
     at = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    versions = Pipeline(spark, raw_dir, fmt, store=store).export_versions()  # before any export is read
 
     def bronze(table, export, build):
-        return lambda: _write(store, build(read_raw(spark, raw_dir, export, fmt), at), f"bronze_{table}")
+        return lambda: _write(store, build(read_raw(spark, raw_dir, export, fmt), at), f"bronze_{table}", versions)
 
     _in_parallel({t: bronze(t, export, build) for t, (export, build) in BRONZE.items()}, workers)
 
-    write_silver_layer(spark, store, lambda table: store.read(f"bronze_{table}"), at, workers)
+    write_silver_layer(spark, store, lambda table: store.read(f"bronze_{table}"), versions, at, workers)
 
     silver_tables = {t: store.read(f"silver_{t}") for t in silver_plans.TABLES}
     gold = {
@@ -97,7 +98,7 @@ def refresh_tables(
         "gold_payment_analytics": lambda: gold_plans.gold_payment_analytics(silver_tables["payments"], at),
         "gold_stock_risk": lambda: gold_plans.gold_stock_risk(silver_tables["products"], silver_tables["orders"], at),
     }
-    _in_parallel({name: (lambda n=name, b=build: _write(store, b(), n)) for name, build in gold.items()}, workers)
+    _in_parallel({name: (lambda n=name, b=build: _write(store, b(), n, versions)) for name, build in gold.items()}, workers)
     return [(name, int(store.entry(name)["row_count"])) for name in ALL_TABLES]
 
 
@@ -115,7 +116,7 @@ def expectation_metrics(spark: SparkSession, raw_dir: str, database: str | None
     same pass that writes it; one row per table and rule."""
     store = _store(spark, raw_dir, database, root)
     p = Pipeline(spark, raw_dir, use_stored=False)
-    return write_silver_layer(spark, store, p.bronze)
+    return write_silver_layer(spark, store, p.bronze, p.export_versions())
 
 
 def table_row_counts(spark: SparkSession, raw_dir: str, database: str | None = None, root: str | None = None) -> DataFrame:

@@ -2,9 +2,10 @@
 
 The merged orders live in the pipeline namespace as ``silver_orders_merged``, keeping
 for every order the version (batch_date, file_name, line_no) of the line it came from,
-next to ``order_update_files_applied``, the log of files already merged.  A run reads
-only files missing from the log, merges them, stores the new merged table, then extends
-the log.  If a run stops between those two writes, the next run merges those files
+next to ``order_update_files_applied``, the log of files already merged and their line
+counts.  A run reads only files that are missing from the log or have grown since, as lines
+may join a file days later; it merges them, stores the new merged table, then renews the log.
+New order exports start the merge afresh.  If a run stops between those two writes, the next run merges those files
 again, which changes nothing, because the newest version of each order always wins.
 """
 
@@ -24,32 +25,33 @@ from bazaarflow.sources.tables import TableStore
 MERGED = "silver_orders_merged"
 APPLIED = "order_update_files_applied"
 # Layout of the merged table; a run resumes only state written in the same layout.
-LAYOUT = "v1"
+LAYOUT = "v2"
 
 
 def merge_updates(spark: SparkSession, raw_dir: str, store: TableStore) -> DataFrame:
     """Merge update files not yet applied into the merged orders; returns the stored,
     versioned merged table."""
     p = Pipeline(spark, raw_dir, store=store)
-    base, base_version = p.silver("orders"), p.silver_version("orders")
+    base, base_version = p.silver("orders"), p.export_version("orders")
     state = json.loads(store.entry(MERGED)["properties"]) if store.exists(MERGED) else {}
     resume = state.get("base_version") == base_version and state.get("layout") == LAYOUT
     if resume:
         current = store.read(MERGED)
-        applied = store.read(APPLIED).select("file_name") if store.exists(APPLIED) else None
+        applied = store.read(APPLIED) if store.exists(APPLIED) else None
     else:
         current = update_plans.versioned_orders(base)
         applied = None
     lines = p.updates()
+    files = lines.groupBy("file_name", "batch_date").agg(F.count(F.lit(1)).alias("n_lines"))
     if applied is not None:
-        lines = lines.join(applied, "file_name", "left_anti")
-    new_files = lines.select("file_name", "batch_date").distinct()
+        files = files.join(applied, ["file_name", "n_lines"], "left_anti")
+        lines = lines.join(files.select("file_name").distinct(), "file_name", "left_semi")
     merged = update_plans.merge_order_updates(current, update_plans.clean_update_lines(lines))
     stored = store.write(merged, MERGED, "Orders merged with daily update files",
                          {"quality": "silver", "base_version": base_version, "layout": LAYOUT})
-    log = new_files.withColumn("applied_at", F.current_timestamp())
-    if resume and store.exists(APPLIED):
-        log = store.read(APPLIED).unionByName(log)
+    log = files.withColumn("applied_at", F.current_timestamp())
+    if applied is not None:
+        log = applied.join(files, "file_name", "left_anti").unionByName(log)
     store.write(log, APPLIED, "Daily order update files merged into silver_orders_merged", {"quality": "silver"})
     return stored
 

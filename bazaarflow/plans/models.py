@@ -73,11 +73,13 @@ def binary_auc(scored: DataFrame, label: str = "label", score: F.Column | None =
 
 def customer_spend_clusters(orders: DataFrame, k: int = SPEND_CLUSTERS, model_dir: str | None = None) -> DataFrame:
     """Cluster buying customers by recency, frequency and spend (log-scaled and
-    standardised) with k-means; clusters are numbered by mean spend, 0 the highest."""
-    rfm = customer_rfm(orders).filter(F.col("recency_days").isNotNull())
+    standardised) with k-means; clusters are numbered by mean spend, 0 the highest.  Buyers
+    whose orders have no date are placed as if they had bought as long ago as anybody."""
+    rfm = customer_rfm(orders)
+    oldest = F.coalesce(rfm.agg(F.max("recency_days")).scalar(), F.lit(0))
     features = rfm.select(
         "*",
-        F.log1p(F.col("recency_days").cast("double")).alias("_r"),
+        F.log1p(F.coalesce("recency_days", oldest).cast("double")).alias("_r"),
         F.log1p(F.col("frequency").cast("double")).alias("_f"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("_m"),
     )
@@ -106,13 +108,14 @@ def customer_spend_clusters(orders: DataFrame, k: int = SPEND_CLUSTERS, model_di
 
 def payment_attempt_features(payments: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """One row per payment attempt: its mode, amount, its place among the order's
-    attempts, and the order's attributes; label 1 for a failed attempt (null when the
+    attempts, and what the order was placed with (its status may follow from the payment,
+    so it is left out); label 1 for a failed attempt (null when the
     status is neither Success nor Failed)."""
     attempt = F.row_number().over(
         Window.partitionBy("Order_ID").orderBy(F.col("Payment_Date").asc_nulls_last(), F.col("Payment_ID"))
     )
     order_side = lookup_join(
-        orders.select("Order_ID", "Product_ID", "Quantity", "Total_Amount", "Order_Status"), products, "Product_ID", ["Category"]
+        orders.select("Order_ID", "Product_ID", "Quantity", "Total_Amount"), products, "Product_ID", ["Category"]
     )
     joined = payments.withColumn("attempt_no", attempt).join(order_side.drop("Product_ID"), "Order_ID", "left")
     return joined.select(
@@ -120,7 +123,6 @@ def payment_attempt_features(payments: DataFrame, orders: DataFrame, products: D
         "Order_ID",
         F.coalesce("Payment_Mode", F.lit("unknown")).alias("mode"),
         F.coalesce("Category", F.lit("unknown")).alias("category"),
-        F.coalesce("Order_Status", F.lit("unknown")).alias("order_status"),
         F.log1p(F.greatest(F.coalesce("Total_Amount", F.lit(0.0)), F.lit(0.0))).alias("log_amount"),
         F.coalesce(F.col("Quantity").cast("double"), F.lit(0.0)).alias("quantity"),
         F.col("attempt_no").cast("double").alias("attempt_no"),
@@ -149,7 +151,7 @@ def payment_failure_model(
     data = payment_attempt_features(payments, orders, products)
     labelled = data.filter(F.col("label").isNotNull())
     model = fit_model(
-        _classifier(["mode", "category", "order_status"], ["log_amount", "quantity", "attempt_no"]),
+        _classifier(["mode", "category"], ["log_amount", "quantity", "attempt_no"]),
         labelled.filter(~_holdout("Payment_ID")),
         model_dir,
     )
@@ -173,19 +175,25 @@ OPEN_STATUSES = ("Pending", "Shipped")
 
 def order_return_features(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per order: product, category, price and discount, the amount, and the
-    customer's history on their other orders (orders and returns, this one excluded);
+    customer's history of orders and returns on earlier days;
     label 1 for a returned order."""
     returned = F.coalesce((F.col("Order_Status") == "Returned").cast("int"), F.lit(0))
-    # Per-customer totals come from an aggregate (partial, map-side), not a window, so
-    # the bulk buyer's orders never gather in one task; the join back lets AQE split it.
-    totals = orders.groupBy("Customer_ID").agg(
-        F.count(F.lit(1)).alias("_orders"), F.sum(returned).alias("_returns")
-    )
-    history = orders.join(totals, "Customer_ID", "left").select(
-        "*",
-        (F.col("_orders") - 1).alias("prior_orders"),
-        (F.col("_returns") - returned).alias("prior_returns"),
+    # Totals per customer and day are few, even for the bulk buyer; joining by day as well
+    # spreads that buyer's orders over many tasks.
+    earlier = Window.partitionBy("Customer_ID").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    dated = orders.withColumn("_day", F.to_date("Order_Date"))
+    totals = (
+        dated.where(F.col("_day").isNotNull())
+        .groupBy("Customer_ID", "_day")
+        .agg(F.count(F.lit(1)).alias("_orders"), F.sum(returned).alias("_returns"))
+        .select(
+            "Customer_ID",
+            "_day",
+            F.sum("_orders").over(earlier).alias("prior_orders"),
+            F.sum("_returns").over(earlier).alias("prior_returns"),
+        )
     )
+    history = dated.join(totals, ["Customer_ID", "_day"], "left").fillna(0, ["prior_orders", "prior_returns"])
     enriched = lookup_join(
         lookup_join(history, products, "Product_ID", ["Category", "Selling_Price", "Discount_Pct"]),
         customers, "Customer_ID", ["Membership_label"],
@@ -282,8 +290,9 @@ def stock_out_date_forecast(orders: DataFrame, products: DataFrame, lead_days: i
     rates = demand_rates(orders, products)
     rate = F.col("daily_rate")
     stock = F.col("Stock_Quantity").cast("double")
-    to_zero = F.when(rate > 0, F.greatest(stock, F.lit(0.0)) / rate)
-    to_reorder = F.when(rate > 0, F.greatest(stock - F.col("Reorder_Level"), F.lit(0.0)) / rate)
+    left, spare = stock, stock - F.col("Reorder_Level")  # null when unknown, and so are the dates
+    to_zero = F.when((rate > 0) & left.isNotNull(), F.greatest(left, F.lit(0.0)) / rate)
+    to_reorder = F.when((rate > 0) & spare.isNotNull(), F.greatest(spare, F.lit(0.0)) / rate)
     return rates.select(
         "Product_ID",
         "Product_Name",

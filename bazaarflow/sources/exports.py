@@ -44,10 +44,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     headers carry units, padding and blanks (``Quantity (nos.)``, `` Transaction_Fee ``,
     ``_c9``) that the declared names stand for -- and are cast to their declared types
     (unreadable text becomes null); further columns pass through under their header
-    names.  Only the header line is read to find the columns; no inference pass runs."""
+    names.  Only the header line is read to find the columns.  Without ``schema`` the types
+    are inferred, which reads the data once more."""
     df = (
         spark.read.option("header", "true")
-        .option("inferSchema", "false")
+        .option("inferSchema", str(schema is None).lower())
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -71,6 +72,17 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
     return conform(spark.read.parquet(path), schema)
 
 
+def export_version(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet") -> str:
+    """A fingerprint of an export's files (path below the export, size, modification time).
+
+    Only file listings are read, and they are summed up by Spark."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{raw_dir.rstrip('/')}/{name}.{fmt}")
+    inside = F.substring_index("path", f"/{name}.{fmt}", -1)
+    marks = files.select(F.xxhash64(inside, "length", "modificationTime").cast("decimal(38,0)").alias("mark"))
+    count, total = marks.agg(F.count("mark"), F.sum("mark")).first()
+    return f"{count}-{total or 0}"
+
+
 def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read the export ``name`` (e.g. ``raw_orders``) stored as ``<raw_dir>/<name>.<fmt>``."""
     return read_export(spark, os.path.join(raw_dir, f"{name}.{fmt}"), RAW_EXPORTS[name], fmt)

@@ -33,8 +33,9 @@ from bazaarflow.plans.updates import LINE_COLUMNS, ORDER_COLUMNS
 from bazaarflow.schemas import RAW_ORDER_UPDATES
 from bazaarflow.sources.tables import TableStore
 
-# Lines arrive at most this long after the day their file covers.
-LATENESS = "14 days"
+# Lines arrive up to 14 days after the day their file covers.  A line as old as the watermark
+# itself is discarded, so the watermark trails by one day more.
+LATENESS = "15 days"
 STATE_COLUMNS = ["Order_ID", *LINE_COLUMNS, *[c for c in ORDER_COLUMNS if c != "Order_ID"]]
 
 

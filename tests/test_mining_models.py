@@ -63,7 +63,7 @@ def test_frequent_product_pairs_brute_force(spark, odd_dir):
 
 def test_spend_clusters_cover_each_buyer_once(spark, small_dir):
     out = analytics.customer_spend_clusters(spark, small_dir)
-    buyers = Pipeline(spark, small_dir).silver("orders").filter("Order_Date IS NOT NULL").select("Customer_ID").distinct()
+    buyers = Pipeline(spark, small_dir).silver("orders").select("Customer_ID").distinct()
     assert out.count() == out.select("Customer_ID").distinct().count() == buyers.count()
     assert {r[0] for r in out.select("cluster").distinct().collect()} <= set(range(4))
 
@@ -90,6 +90,9 @@ def test_forecasts_are_consistent(spark, small_dir):
     assert stock.count() == products
     bad = stock.filter((F.col("daily_rate") > 0) & (F.col("Stock_Quantity") > 0) & F.col("days_to_stock_out").isNull())
     assert bad.count() == 0
+    unknown = stock.filter("Stock_Quantity IS NULL")
+    assert unknown.filter("stock_out_date IS NOT NULL OR reorder_date IS NOT NULL").isEmpty()
+    assert stock.filter("Reorder_Level IS NULL AND reorder_date IS NOT NULL").isEmpty()
 
 
 def test_binary_auc_matches_pairwise_count(spark):
