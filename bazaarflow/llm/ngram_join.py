@@ -16,9 +16,9 @@ To do so over a corpus, documents that may link are first brought together:
    meet at a leader.
 4. Around each leader the search runs over the whole sets.  It skips pairs that are connected
    already, so a group of n copies takes about n comparisons.  Large groups are cut into
-   parts.  If some sets are not connected to the leader in their part, the group's sets meet
-   again at the rarest quarter of all their shingles, of which linked sets share one.  What is
-   still open after that is searched in all parts of its group.
+   parts, and sets not connected to the leader in their part are searched in all other parts.
+   In groups of very many parts that would send sets too often; there the sets meet again at
+   the rarest quarter of all their shingles, of which linked sets share one.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ from bazaarflow.llm.words import _BASE, blocks, mix, shingle_sets
 
 SAMPLE = 64
 LEAST_SHARED = 12
-PART_ROWS = 200
+PART_ROWS = 1000
+MANY_PARTS = 20  # above this, a set has fewer rare shingles than its group has parts
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -232,19 +233,22 @@ def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     shingles = settle(texts.select("node", "text").mapInArrow(whole, "node long, shingles array<long>"))
 
     both = {"asks": F.lit(True), "listed": F.lit(True)}
-    found = _search(_cut(met).withColumns(both), shingles)
-    links = found.where("b is not null").select("a", "b")
-    open_ = found.where("b is null").select("key").distinct()
-    if open_.isEmpty():
-        return links
-    members = settle(_cut(_meet_at_rare_shingles(met.join(open_, "key", "left_semi"), shingles)))
+    members = _cut(met)
     found = _search(members.withColumns(both), shingles)
-    links = links.unionByName(found.where("b is not null").select("a", "b"))
+    links = found.where("b is not null").select("a", "b")
     alone = found.where("b is null").select("key", "centre", F.col("a").alias("node"), "parts")
-    if alone.isEmpty():
-        return links
-    found = _search(_ask_all_parts(members, alone), shingles)
-    return links.unionByName(found.where("b is not null").select("a", "b"))
+    few = alone.where(F.col("parts") <= MANY_PARTS)
+    if not few.isEmpty():
+        links = links.unionByName(_search(_ask_all_parts(members, few), shingles).select("a", "b"))
+    many = alone.where(F.col("parts") > MANY_PARTS).select("key").distinct()
+    if not many.isEmpty():
+        members = settle(_cut(_meet_at_rare_shingles(met.join(many, "key", "left_semi"), shingles)))
+        found = _search(members.withColumns(both), shingles)
+        links = links.unionByName(found.where("b is not null").select("a", "b"))
+        alone = found.where("b is null").select("key", "centre", F.col("a").alias("node"), "parts")
+        if not alone.isEmpty():
+            links = links.unionByName(_search(_ask_all_parts(members, alone), shingles).select("a", "b"))
+    return links
 
 
 def group_documents(docs: DataFrame) -> DataFrame:

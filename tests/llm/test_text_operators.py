@@ -54,9 +54,10 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-@pytest.mark.parametrize("part_rows", [2, 200])
-def test_linked_documents_are_grouped(docs, monkeypatch, part_rows):
+@pytest.mark.parametrize("part_rows, many_parts", [(1000, 20), (2, 20), (2, 1)])
+def test_linked_documents_are_grouped(docs, monkeypatch, part_rows, many_parts):
     monkeypatch.setattr(ngram_join, "PART_ROWS", part_rows)
+    monkeypatch.setattr(ngram_join, "MANY_PARTS", many_parts)
     rows = docs.collect()
     sets = [shingles(r.text) for r in rows]
     group = list(range(len(rows)))
