@@ -88,7 +88,13 @@ def gather_at_leaders(sets: DataFrame) -> DataFrame:
     short = lists.select("node", typical.alias("typical"), F.explode(F.slice("lists", F.lit(1), F.size("lists") - F.col("least") + 1)).alias("x"))
     short = settle(short.select("node", "typical", F.col("x.token").alias("token")))
     leaders = short.groupBy("token").agg(F.max(F.struct("typical", "node")).alias("top"), F.count("*").alias("n")).where("n > 1")
-    met = short.join(leaders, "token").select(F.col("top.node").alias("leader"), "node").distinct()
+    met = short.join(leaders, "token").select("top.typical", F.col("top.node").alias("leader"), "node").distinct()
+    met = settle(met.unionByName(met.select("typical", "leader", F.col("leader").alias("node"))).distinct())
+    # Leaders that met a more typical one hand their sets over to it.  Sets that met at one
+    # leader still meet, and a group of near copies gathers once or twice instead of often.
+    over = met.groupBy("node").agg(F.max(F.struct("typical", "leader")).alias("top"))
+    over = over.select(F.col("node").alias("leader"), F.col("top.leader").alias("final"))
+    met = met.join(over, "leader").select(F.col("final").alias("leader"), "node").distinct()
     return met.unionByName(met.select("leader", F.col("leader").alias("node"))).distinct()
 
 
