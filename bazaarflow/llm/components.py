@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from bazaarflow.llm.common import settle
 
+TASK_ROWS = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, label`` for every end of the edges ``a, b``; the label is the smallest node.
@@ -17,8 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     sums and joins only, so it is never in one task alone.
     """
     links = settle(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
-    state = None
+    state, rows = None, links.count()
     while True:
+        links = links.coalesce(rows // TASK_ROWS + 1)  # few links need few files
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -29,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break
-        state = now
+        state, rows = now, now[0]
     return links.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
     )

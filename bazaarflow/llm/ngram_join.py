@@ -38,7 +38,7 @@ from bazaarflow.llm.words import _BASE, blocks, mix, shingle_sets
 
 SAMPLE = 64
 LEAST_SHARED = 12
-PART_ROWS = 1000
+PART_ROWS = 2000
 MANY_PARTS = 20  # above this, a set has fewer rare shingles than its group has parts
 
 
@@ -207,7 +207,7 @@ def _meet_at_rare_shingles(met: DataFrame, shingles: DataFrame) -> DataFrame:
 
 
 def _ask_all_parts(members: DataFrame, alone: DataFrame) -> DataFrame:
-    """Send the nodes left ``alone`` to all parts of their group, in rounds of bounded size."""
+    """Send the nodes left ``alone`` to all other parts of their group, in rounds of bounded size."""
     rounds = alone.groupBy("key").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("rounds"))
 
     def at(turn, part) -> list:
@@ -215,7 +215,8 @@ def _ask_all_parts(members: DataFrame, alone: DataFrame) -> DataFrame:
         return ["key", "centre", "node", F.lit(0).alias("parts"), place.alias("part")]
 
     turn = F.pmod(F.xxhash64("node", F.lit(1)), F.col("rounds"))
-    asking = alone.join(rounds, "key").withColumn("to", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(*at(turn, F.col("to")))
+    asking = alone.join(rounds, "key").withColumn("to", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    asking = asking.where(F.col("to") != F.pmod(F.xxhash64("node"), F.col("parts"))).select(*at(turn, F.col("to")))
     answering = members.join(rounds, "key").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)))
     answering = answering.select(*at(F.col("turn"), F.col("part")))
     yes, no = F.lit(True), F.lit(False)
