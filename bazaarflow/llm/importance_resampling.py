@@ -52,9 +52,9 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["bucket", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(BUCKETS)
-    counts[rows["bucket"]] = rows["n"]
+    counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
     return counts
 
 
@@ -95,8 +95,8 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_LIMIT) -> tu
     if not target.any() or not rejected.any():
         return np.zeros(BUCKETS), -np.inf
     ratios = log_ratios(target, ngram_counts(docs), rejected)
-    held_out = weigh(rows.where("half = 1"), ratios, ["good"]).toPandas()
-    return ratios, calibrate(held_out["log_weight"].to_numpy(), held_out["good"].to_numpy(bool))
+    held_out = weigh(rows.where("half = 1"), ratios, ["good"]).toArrow()
+    return ratios, calibrate(held_out["log_weight"].to_numpy(), held_out["good"].to_numpy().astype(bool))
 
 
 def weigh(docs: DataFrame, ratios: np.ndarray, keep_columns: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _SEPARATOR = np.zeros(256, bool)
