@@ -8,7 +8,8 @@ documents without replacement, each in proportion to its weight.  ``k`` is the n
 documents that look like the target, by a threshold calibrated on labelled rows.
 
 Groups of copies make many n-grams look rare in the target by chance.  So a bucket counts only
-if labelled rejects hold clearly more of it than the target does, and if the ratio is large.
+if labelled rejects hold clearly more of it than the target does, and if the ratio is large;
+very large ratios are cut, so that no single n-gram decides.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ BUCKETS = 1 << 20
 LABELLED_LIMIT = 50_000  # labelled documents read for the target model and the calibration
 PRIOR = 1.0  # count added to both models in every bucket
 EVIDENCE = 5.0  # standard deviations by which labelled rejects must exceed the target
-LEAST_RATIO = 1.5  # smaller log ratios count as 0
+LEAST_RATIO = 0.7  # smaller log ratios count as 0
+MOST_RATIO = 2.5  # larger ones count as this
 SHARPNESS = 20.0  # power to which weights are raised; more makes the draw less random
 GOOD_ROW_COST = 20  # losing one good document weighs as much as keeping 20 bad ones
 SEED = 11
@@ -64,7 +66,7 @@ def log_ratios(target: np.ndarray, raw: np.ndarray, rejected: np.ndarray) -> np.
     ratios = np.log((target + PRIOR) / (expected + PRIOR))
     usual = target * (rejected.sum() / max(target.sum(), 1))
     evident = rejected - usual > EVIDENCE * np.sqrt(usual + 1)
-    return np.where(evident & (ratios < -LEAST_RATIO), ratios, 0.0)
+    return np.where(evident & (ratios < -LEAST_RATIO), np.maximum(ratios, -MOST_RATIO), 0.0)
 
 
 def log_weights(column: pa.Array, ratios: np.ndarray) -> np.ndarray:
