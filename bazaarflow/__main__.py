@@ -5,7 +5,8 @@
 
 ``refresh`` rebuilds the twelve tables, ``daily`` is the scheduled run (refresh plus the
 seven stored reports), ``merge-updates`` merges the daily order update files, and
-``run NAME`` runs any job of ``bazaarflow.jobs`` by name and prints or stores its result.
+``run NAME`` runs any job of ``bazaarflow.jobs`` by name and prints or stores its result.  With
+``--database``, the seven reports read the gold tables stored there.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from bazaarflow.jobs import analytics, layers, pipeline, reports, streams, updates
+from bazaarflow.jobs import analytics, layers, pipeline, reports, stored_reports, streams, updates
 from bazaarflow.session import build_session
 
-JOB_MODULES = (layers, reports, analytics, pipeline, updates, streams)
+JOB_MODULES = (layers, reports, analytics, pipeline, updates, streams, stored_reports)
 
 
 def find_job(name: str):
@@ -49,7 +50,10 @@ def main(argv: list[str] | None = None) -> int:
     else:
         if not args.name:
             parser.error("'run' needs a job name")
-        result = find_job(args.name)(spark, args.raw_dir)
+        if args.database and args.name in pipeline.REPORTS:
+            result = stored_reports.stored_report(spark, args.name, args.database)
+        else:
+            result = find_job(args.name)(spark, args.raw_dir)
         if args.output:
             from bazaarflow.jobs.context import default_database
             from bazaarflow.sources.tables import save_table

@@ -132,6 +132,17 @@ def payment_attempts_per_order(spark: SparkSession, raw_dir: str) -> DataFrame:
     return payments.payment_attempts_per_order(p.silver("orders"), p.silver("payments"))
 
 
+def payment_retry_success(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders whose first payment failed and how many succeeded later, per payment mode."""
+    return payments.payment_retry_success(_p(spark, raw_dir).silver("payments"))
+
+
+def order_settlement_exceptions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders whose payments or refunds do not fit their status."""
+    p = _p(spark, raw_dir)
+    return payments.order_settlement_exceptions(p.silver("orders"), p.silver("payments"))
+
+
 # -- integrity --------------------------------------------------------------------------
 def orphan_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Payments whose order is not among the clean orders."""

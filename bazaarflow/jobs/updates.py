@@ -5,8 +5,9 @@ for every order the version (batch_date, file_name, line_no) of the line it came
 next to ``order_update_files_applied``, the log of files already merged and their line
 counts.  A run reads only files that are missing from the log or have grown since, as lines
 may join a file days later; it merges them, stores the new merged table, then renews the log.
-New order exports start the merge afresh.  If a run stops between those two writes, the next run merges those files
-again, which changes nothing, because the newest version of each order always wins.
+New order exports start the merge afresh.  If a run stops between those two writes, the next
+run merges those files again, which changes nothing, because the newest version of each order
+always wins.
 """
 
 from __future__ import annotations
@@ -75,6 +76,17 @@ def order_status_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return update_plans.order_status_transitions(before, after)
 
 
+def order_version_history(
+    spark: SparkSession, raw_dir: str, database: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Store and return every version of every order.  The history is built from all lines
+    received so far, so a rerun adds nothing and late lines take their place in it."""
+    store = TableStore(spark, database or default_database(raw_dir), root)
+    p = Pipeline(spark, raw_dir, store=store)
+    versions = update_plans.order_versions(p.silver("orders"), update_plans.clean_update_lines(p.updates()))
+    return store.write(versions, "order_version_history", "Each order's versions and the days they were valid", {"quality": "silver"})
+
+
 def gold_refresh_after_updates(
     spark: SparkSession, raw_dir: str, database: str | None = None, root: str | None = None
 ) -> DataFrame:

@@ -71,6 +71,60 @@ def payment_attempts_per_order(orders: DataFrame, payments: DataFrame) -> DataFr
     )
 
 
+def payment_retry_success(payments: DataFrame) -> DataFrame:
+    """Per payment mode of a failed first attempt: how many orders tried again and how many
+    succeeded.
+
+    Attempts follow one another by date (undated last), then by payment id.  As the first one
+    failed, any success of the order came later, so one aggregate per order suffices."""
+    attempt = F.struct(F.col("Payment_Date").isNull(), "Payment_Date", "Payment_ID")
+    orders = payments.filter(F.col("Order_ID").isNotNull()).groupBy("Order_ID").agg(
+        F.min_by(F.struct("Payment_Mode", "Payment_Status"), attempt).alias("first"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("Payment_Status") == "Success").alias("successes"),
+    )
+    modes = orders.filter(F.col("first.Payment_Status") == "Failed").groupBy(F.col("first.Payment_Mode").alias("Payment_Mode")).agg(
+        F.count(F.lit(1)).alias("failed_first"),
+        F.count_if(F.col("attempts") > 1).alias("retried"),
+        F.count_if(F.col("successes") > 0).alias("recovered"),
+    )
+    return modes.withColumn("success_share", F.col("recovered") / F.col("failed_first"))
+
+
+def order_settlement_exceptions(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments do not fit their status, one row per order and issue.
+
+    ``unpaid``: delivered without a successful payment; ``paid_twice``: several successful
+    ones; ``refund_missing``: returned or cancelled after payment, not refunded;
+    ``refund_not_due``: refunded in any other status.  Payments are totalled per order before
+    the join."""
+    refund = F.when(F.col("Refund_Amount") > 0, F.col("Refund_Amount"))
+    settled = payments.groupBy("Order_ID").agg(
+        F.count_if(F.col("Payment_Status") == "Success").alias("paid"),
+        F.count(refund).alias("refunds"),
+        exact_sum(refund, scale=None).alias("refunded"),
+    )
+    joined = orders.select("Order_ID", "Order_Status", "Total_Amount").join(settled, "Order_ID", "left")
+    paid, refunds = F.coalesce("paid", F.lit(0)), F.coalesce("refunds", F.lit(0))
+    refund_due = F.coalesce(F.col("Order_Status").isin("Returned", "Cancelled"), F.lit(False))
+    issues = F.array_compact(
+        F.array(
+            F.when((F.col("Order_Status") == "Delivered") & (paid == 0), "unpaid"),
+            F.when(paid > 1, "paid_twice"),
+            F.when(refund_due & (paid > 0) & (refunds == 0), "refund_missing"),
+            F.when(~refund_due & (refunds > 0), "refund_not_due"),
+        )
+    )
+    return joined.select(
+        "Order_ID",
+        F.explode(issues).alias("issue"),
+        "Order_Status",
+        "Total_Amount",
+        paid.cast("bigint").alias("successful_payments"),
+        F.coalesce("refunded", F.lit(0.0)).alias("refunded_amount"),
+    )
+
+
 def refund_rate_by_category(payments: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Refunded amount against revenue per product category: payments reach their
     category through their order.  Both sides are totalled per category before they

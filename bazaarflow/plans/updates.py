@@ -9,7 +9,7 @@ as applying each once in order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarflow.plans.bronze import ORDER_RENAMES
@@ -118,6 +118,31 @@ def merge_order_updates(current: DataFrame, update_lines: DataFrame) -> DataFram
     return _newest(both, VERSION_COLUMNS, [*ORDER_COLUMNS, *VERSION_COLUMNS])
 
 
+def order_versions(silver_orders: DataFrame, update_lines: DataFrame) -> DataFrame:
+    """Every version of every order with the days it was valid, from the silver row through
+    the cleaned, passing update lines; a line that changes nothing makes no version.
+
+    The windows run over the lines of one order."""
+    lines = update_lines.select(*ORDER_COLUMNS, F.col("batch_date").alias("valid_from"), "file_name", "line_no")
+    base = silver_orders.select(*ORDER_COLUMNS)
+    values = F.struct(*[c for c in ORDER_COLUMNS if c != "Order_ID"])
+    order = Window.partitionBy("Order_ID").orderBy("valid_from", "file_name", "line_no")
+    changed = (
+        base.unionByName(lines, allowMissingColumns=True)
+        .withColumn("_repeats", values.eqNullSafe(F.lag(values).over(order)))
+        .filter(~F.col("_repeats"))
+    )
+    following = F.lead(F.struct("valid_from")).over(order)
+    return changed.select(
+        "Order_ID",
+        F.row_number().over(order).alias("version_no"),
+        "valid_from",
+        following["valid_from"].alias("valid_to"),
+        following.isNull().alias("is_current"),
+        *[c for c in ORDER_COLUMNS if c != "Order_ID"],
+    )
+
+
 def merged_orders_as_silver(merged: DataFrame, at: Column | None = None) -> DataFrame:
     """Versioned orders in the silver orders layout."""
     return stamp_layer(merged.select(*ORDER_COLUMNS), "silver", at)
