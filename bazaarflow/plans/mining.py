@@ -12,6 +12,8 @@ from bazaarflow.operators.relational import lookup_join
 MIN_SUPPORT_PCT = 1.0
 # Frequent product pairs: smallest number of common buying customers.
 MIN_COMMON_CUSTOMERS = 50
+# Customers that fit one mask of a product's buyers.
+MASK_BITS = 63
 
 
 def category_baskets(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -42,12 +44,11 @@ def frequent_product_pairs(orders: DataFrame, min_common: int = MIN_COMMON_CUSTO
     with their lift, counted exactly without listing every pair inside a large basket.
 
     A pair can only qualify if both products have ``min_common`` buyers, so baskets are
-    first cut to those products.  Customers are then split by basket size: the
-    ``min_common - 1`` largest baskets are *heavy*, the rest *light*.  Light baskets list
-    their pairs (each is no larger than the smallest heavy one).  Fewer than
-    ``min_common`` heavy customers exist, so every qualifying pair has at least one light
-    buyer and appears among the light pairs; for those candidates the heavy customers
-    owning both products are counted by joins, not by listing heavy baskets' pairs."""
+    first cut to those products.  The largest baskets, fewer than ``min_common``, are
+    *heavy*.  Each heavy customer is one bit, and each product carries the bits of its heavy
+    buyers, so two products' common heavy buyers are the bits that both have.  The other
+    baskets list their pairs; a qualifying pair is among them, as heavy customers alone are
+    too few."""
     bought = orders.filter(F.col("Product_ID").isNotNull()).select("Customer_ID", "Product_ID").distinct()
     buyers = bought.groupBy("Product_ID").agg(F.count(F.lit(1)).alias("buyers"))
     n = bought.select("Customer_ID").distinct().agg(F.count(F.lit(1))).scalar()
@@ -55,34 +56,30 @@ def frequent_product_pairs(orders: DataFrame, min_common: int = MIN_COMMON_CUSTO
     kept = bought.join(frequent.select("Product_ID"), "Product_ID", "left_semi")
 
     sizes = kept.groupBy("Customer_ID").agg(F.count(F.lit(1)).alias("size"))
-    heavy_ids = sizes.orderBy(F.col("size").desc(), F.col("Customer_ID")).limit(min_common - 1).select("Customer_ID")
-    light = kept.join(heavy_ids, "Customer_ID", "left_anti")
-    heavy = kept.join(heavy_ids, "Customer_ID", "left_semi")
+    largest = sizes.orderBy(F.col("size").desc(), F.col("Customer_ID")).limit(min(min_common - 1, MASK_BITS))
+    heavy = largest.agg(F.sort_array(F.collect_list("Customer_ID")).alias("ids")).select(F.posexplode("ids").alias("bit", "Customer_ID"))
+    light = kept.join(heavy, "Customer_ID", "left_anti")
+    masks = kept.join(heavy, "Customer_ID").groupBy("Product_ID").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
+    products = frequent.join(masks, "Product_ID", "left").withColumn("mask", F.coalesce("mask", F.lit(0)))
 
     a, b = light.alias("a"), light.alias("b")
     light_pairs = (
         a.join(b, (F.col("a.Customer_ID") == F.col("b.Customer_ID")) & (F.col("a.Product_ID") < F.col("b.Product_ID")))
         .groupBy(F.col("a.Product_ID").alias("product_a"), F.col("b.Product_ID").alias("product_b"))
         .agg(F.count(F.lit(1)).alias("light_common"))
+        .filter(F.col("light_common") >= min_common - min(min_common - 1, MASK_BITS))
     )
-    ha = heavy.select(F.col("Customer_ID").alias("h"), F.col("Product_ID").alias("product_a"))
-    hb = heavy.select(F.col("Customer_ID").alias("h"), F.col("Product_ID").alias("product_b"))
-    heavy_counts = (
-        light_pairs.select("product_a", "product_b")
-        .join(ha, "product_a")
-        .join(hb, ["h", "product_b"])
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("heavy_common"))
-    )
-    pairs = light_pairs.join(heavy_counts, ["product_a", "product_b"], "left").select(
-        "product_a", "product_b",
-        (F.col("light_common") + F.coalesce(F.col("heavy_common"), F.lit(0))).alias("common_customers"),
-    ).filter(F.col("common_customers") >= min_common)
-    ca = buyers.select(F.col("Product_ID").alias("product_a"), F.col("buyers").alias("buyers_a"))
-    cb = buyers.select(F.col("Product_ID").alias("product_b"), F.col("buyers").alias("buyers_b"))
-    return pairs.join(ca, "product_a").join(cb, "product_b").select(
-        "product_a",
-        "product_b",
-        F.col("common_customers").cast("bigint"),
-        (F.col("common_customers") * F.lit(n) / (F.col("buyers_a") * F.col("buyers_b"))).alias("lift"),
+    first, second = (products.select(*[F.col(c).alias(f"{c}_{side}") for c in products.columns]) for side in "ab")
+    common = F.col("light_common") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
+    return (
+        light_pairs.join(first.withColumnRenamed("Product_ID_a", "product_a"), "product_a")
+        .join(second.withColumnRenamed("Product_ID_b", "product_b"), "product_b")
+        .withColumn("common_customers", common.cast("bigint"))
+        .filter(F.col("common_customers") >= min_common)
+        .select(
+            "product_a",
+            "product_b",
+            "common_customers",
+            (F.col("common_customers") * F.lit(n) / (F.col("buyers_a") * F.col("buyers_b"))).alias("lift"),
+        )
     )

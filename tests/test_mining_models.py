@@ -4,6 +4,7 @@ and held-out evaluation."""
 import itertools
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from bazaarflow.jobs import analytics
@@ -39,8 +40,9 @@ def test_frequent_category_sets_brute_force(spark, small_dir):
         assert support == want[s] and size == len(s) and math.isclose(pct, support * 100 / n)
 
 
-def test_frequent_product_pairs_brute_force(spark, odd_dir):
-    orders = Pipeline(spark, odd_dir).silver("orders").filter("Product_ID IS NOT NULL")
+@pytest.mark.parametrize("folder, threshold", [("odd", 8), ("sf0.01", 50), ("sf0.01", 70)])
+def test_frequent_product_pairs_brute_force(spark, data_root, folder, threshold):
+    orders = Pipeline(spark, f"{data_root}/{folder}").silver("orders").filter("Product_ID IS NOT NULL")
     bought = {}
     for r in orders.select("Customer_ID", "Product_ID").distinct().collect():
         bought.setdefault(r[0], set()).add(r[1])
@@ -48,7 +50,6 @@ def test_frequent_product_pairs_brute_force(spark, odd_dir):
     for items in bought.values():
         for i in items:
             buyers[i] = buyers.get(i, 0) + 1
-    threshold = 8
     common = {}
     for items in bought.values():
         for a, b in itertools.combinations(sorted(items), 2):
