@@ -258,16 +258,25 @@ def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return links
 
 
+def label_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, label`` of every row of ``docs``.
+
+    Linked documents share a label and no others do, whatever their ids are.  It is null for
+    documents without words (empty or null texts too), which are linked with nothing.
+    """
+    sets = settle(sampled_sets(docs))
+    labels = connected_components(link_sets(docs, sets))
+    return sets.join(labels, "node", "left").select("doc_id", "text_hash", "n_shingles", F.coalesce("label", "node").alias("label"))
+
+
 def group_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, n_shingles, component_id`` of every row of ``docs``.
 
     ``component_id`` is the smallest id that is reachable by links.  Documents without words
-    (empty or null texts too) are linked with nothing.  Null ids are passed over, unless a
-    group has no other.
+    keep their own.  Null ids are passed over, unless a group has no other.  Groups whose
+    smallest ids are equal or null have the same ``component_id``; their labels differ.
     """
-    sets = settle(sampled_sets(docs))
-    labels = connected_components(link_sets(docs, sets))
-    rows = sets.drop("tokens").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    rows = label_documents(docs)
     smallest = rows.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
     return rows.join(smallest, "label", "left").select(
         "doc_id", "text_hash", "n_shingles", F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")
@@ -283,8 +292,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Of rows that share this id, the one with the smallest text hash stays, once.
     """
-    groups = group_documents(docs).where("n_shingles > 0")
-    chosen = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("row"))
+    groups = label_documents(docs).where("label is not null")
+    chosen = groups.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("row"))
     chosen = chosen.select(F.col("row.doc_id").alias("__id"), F.col("row.text_hash").alias("__hash"))
     same = (F.xxhash64("text") == F.col("__hash")) & F.col("doc_id").eqNullSafe(F.col("__id"))
     kept = docs.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text"])

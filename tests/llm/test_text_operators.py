@@ -54,17 +54,23 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-@pytest.mark.parametrize("part_rows, many_parts", [(1000, 20), (2, 20), (2, 1)])
-def test_linked_documents_are_grouped(docs, monkeypatch, part_rows, many_parts):
-    monkeypatch.setattr(ngram_join, "PART_ROWS", part_rows)
-    monkeypatch.setattr(ngram_join, "MANY_PARTS", many_parts)
-    rows = docs.collect()
+def linked_groups(rows):
+    """The shingles of each row, and a number that linked rows share."""
     sets = [shingles(r.text) for r in rows]
     group = list(range(len(rows)))
     for a in range(len(rows)):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 group = [group[b] if g == group[a] else g for g in group]
+    return sets, group
+
+
+@pytest.mark.parametrize("part_rows, many_parts", [(1000, 20), (2, 20), (2, 1)])
+def test_linked_documents_are_grouped(docs, monkeypatch, part_rows, many_parts):
+    monkeypatch.setattr(ngram_join, "PART_ROWS", part_rows)
+    monkeypatch.setattr(ngram_join, "MANY_PARTS", many_parts)
+    rows = docs.collect()
+    sets, group = linked_groups(rows)
     smallest = {g: min((r.doc_id for r, h in zip(rows, group) if h == g and r.doc_id is not None), default=None) for g in group}
     want = Counter((r.doc_id, len(s), smallest[g]) for r, s, g in zip(rows, sets, group))
     got = ngram_join.group_documents(docs).collect()
@@ -74,11 +80,18 @@ def test_linked_documents_are_grouped(docs, monkeypatch, part_rows, many_parts):
 def test_one_document_of_each_group_stays(docs, nothing):
     kept = ngram_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    groups = ngram_join.group_documents(docs).where("n_shingles > 0").select("component_id").distinct().count()
-    assert kept.count() == groups + 3  # those without words
+    _, group = linked_groups(docs.collect())
+    assert kept.count() == len(set(group))  # each without words is a group of its own
     assert ngram_join.keep_one_of_each(nothing).isEmpty()
 
 
+def test_unrelated_documents_with_null_or_equal_ids_stay(spark):
+    texts = [prose(k, 60) for k in range(20, 28)]
+    rows = [(None if k < 4 else 7, text, "en", "s", 0) for k, text in enumerate(texts)]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows + rows[:1] + rows[-1:], DOCS))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def test_divide_skip_counts_occurrences():
     draw = random.Random(3)
     lists = [np.array(sorted(draw.sample(range(60), draw.randrange(1, 50)))) for _ in range(14)]
