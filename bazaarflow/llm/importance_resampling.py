@@ -2,14 +2,15 @@
 
 Two generative models count hashed words and word pairs: one over documents labelled good and
 clean (the target), one over the whole corpus (the raw text).  A document's log weight is the
-log ratio of its probabilities under the two, over the square root of its length, which is how
-the ratio's noise grows.  Adding Gumbel noise to the log weights and taking the top k draws k
+log ratio of its probabilities under the two for each n-gram, so text that the target lacks
+weighs little, whatever kind it is.  Adding Gumbel noise to the log weights and taking the top k draws k
 documents without replacement, each in proportion to its weight.  ``k`` is the number of
 documents that look like the target, by a threshold calibrated on labelled rows.
 
-Groups of copies make many n-grams look rare in the target by chance.  So a bucket counts only
-if labelled rejects hold clearly more of it than the target does, and if the ratio is large;
-very large ratios are cut, so that no single n-gram decides.
+A few insults in a long text hardly move that mean.  So n-grams that labelled rejects hold
+clearly more often than the target does count once more, over the square root of the length,
+which is how noise grows.  Groups of copies make many n-grams look rare in the target by chance,
+so only large ratios are added there, and very large ones are cut, so that no n-gram decides.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ BUCKETS = 1 << 20
 LABELLED_LIMIT = 50_000  # labelled documents read for the target model and the calibration
 PRIOR = 1.0  # count added to both models in every bucket
 EVIDENCE = 5.0  # standard deviations by which labelled rejects must exceed the target
-LEAST_RATIO = 0.7  # smaller log ratios count as 0
-MOST_RATIO = 2.5  # larger ones count as this
+LEAST_RATIO = 0.7  # smaller log ratios are no evidence
+MOST_RATIO = 2.5  # larger ones count as this in the evidence
 SHARPNESS = 20.0  # power to which weights are raised; more makes the draw less random
 GOOD_ROW_COST = 20  # losing one good document weighs as much as keeping 20 bad ones
 SEED = 11
@@ -61,29 +62,36 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
 
 
 def log_ratios(target: np.ndarray, raw: np.ndarray, rejected: np.ndarray) -> np.ndarray:
-    """Log ratio of the target's and the raw text's model for each bucket, 0 without evidence."""
+    """Two rows: the log ratio of the target's and the raw text's model for each bucket, and the
+    part of it that labelled rejects confirm, 0 elsewhere."""
     expected = raw * (target.sum() / max(raw.sum(), 1))
     ratios = np.log((target + PRIOR) / (expected + PRIOR))
     usual = target * (rejected.sum() / max(target.sum(), 1))
     evident = rejected - usual > EVIDENCE * np.sqrt(usual + 1)
-    return np.where(evident & (ratios < -LEAST_RATIO), np.maximum(ratios, -MOST_RATIO), 0.0)
+    return np.stack([ratios, np.where(evident & (ratios < -LEAST_RATIO), np.maximum(ratios, -MOST_RATIO), 0.0)])
 
 
 def log_weights(column: pa.Array, ratios: np.ndarray) -> np.ndarray:
     buckets, text, texts = hashed_ngrams(column)
-    total = np.bincount(text, weights=ratios[buckets], minlength=texts)
-    return total / np.sqrt(np.maximum(np.bincount(text, minlength=texts) / 2, 50))
+    whole, evidence = (np.bincount(text, weights=own[buckets], minlength=texts) for own in ratios)
+    size = np.bincount(text, minlength=texts)
+    return whole / np.maximum(size, 25) + evidence / np.sqrt(np.maximum(size / 2, 50))
 
 
 def calibrate(weights: np.ndarray, good: np.ndarray) -> float:
-    """The log weight below which most bad rows lie for the fewest good ones."""
+    """The log weight below which most bad rows lie for the fewest good ones.
+
+    It is halfway between the two kinds, but no further from the good ones than these spread:
+    bad rows of another kind may lie in a wide gap.
+    """
     order = np.argsort(weights, kind="stable")
     weights, good = weights[order], good[order]
     gain = np.cumsum(np.where(good, -GOOD_ROW_COST, 1))
     if not len(gain) or gain.max() <= 0:
         return -np.inf
     best = int(np.argmax(gain))
-    return float(weights[best : best + 2].mean())
+    middle, kept = weights[best : best + 2].mean(), weights[best + 1 :][good[best + 1 :]]
+    return float(max(middle, kept.min() - kept.std()) if len(kept) else middle)
 
 
 def train(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_LIMIT) -> tuple[np.ndarray, float]:
@@ -95,7 +103,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_LIMIT) -> tu
     rows = settle(rows.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(2))))
     target, rejected = ngram_counts(rows.where("good and half = 0")), ngram_counts(rows.where("not good and half = 0"))
     if not target.any() or not rejected.any():
-        return np.zeros(BUCKETS), -np.inf
+        return np.zeros((2, BUCKETS)), -np.inf
     ratios = log_ratios(target, ngram_counts(docs), rejected)
     held_out = weigh(rows.where("half = 1"), ratios, ["good"]).toArrow()
     return ratios, calibrate(held_out["log_weight"].to_numpy(), held_out["good"].to_numpy().astype(bool))

@@ -146,6 +146,14 @@ def test_resampling_prefers_the_target(spark, nothing):
     assert importance_resampling.keep_resampled(nothing, labels).isEmpty()
 
 
+def test_resampling_drops_junk_that_no_label_shows(spark):
+    """Made-up junk in words of its own, none of it labelled."""
+    docs, labels = labelled(spark, lambda k: prose(k, 80) + " vile nasty rotten" * 9)
+    junk = spark.createDataFrame([(k, prose(k, 120).replace("w", "junk"), "en", "s", 0) for k in range(1000, 1040)], DOCS)
+    kept = {r.doc_id for r in importance_resampling.keep_resampled(docs.unionByName(junk), labels).collect()}
+    assert len({k for k in kept if k < 400 and k % 5}) >= 310 and len({k for k in kept if k >= 1000}) <= 2
+
+
 def test_kth_largest(spark):
     values = [random.Random(5).gauss(0, 1) ** 3 for _ in range(500)] + [1.5] * 20
     rows = spark.createDataFrame([(v,) for v in values], "v double")
