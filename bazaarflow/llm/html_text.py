@@ -1,18 +1,20 @@
-"""Main text of web pages: markup first, then a suffix array over each host's pages.
+"""Main text of web pages: markup first, then what all pages of a host repeat.
 
 Markup tells most blocks apart: paragraphs inside an article are text; menus, headers, footers,
 forms, adverts and the like are not.  Blocks that it leaves open (loose text inside an article,
-and all unmarked blocks of a page without one) are judged by repetition.  The words of a host's
-pages are put one after another and their suffixes sorted; suffixes that start with the same
-words lie side by side, so runs of words that several pages share are found at once.  An open
-block that such runs cover is boilerplate; a block of its own words is kept.
+and all unmarked blocks of a page without one) are judged by repetition.  Each run of a few words
+is hashed, and Spark counts on how many pages of the whole host it stands.  An open block that
+common runs cover is boilerplate; a block of its own words is kept.
+
+On a host of many thousand pages everyday phrases recur by chance, so there a run is common only
+from a small share of the pages on.  Pages are parsed anew in each pass: that is cheaper than to
+store or move their text.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,14 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarflow.llm.common import read_table
-from bazaarflow.llm.words import find_words, span_hashes, text_bytes
+from bazaarflow.llm.common import read_table, settle
+from bazaarflow.llm.words import blocks, find_words, mix, span_hashes, text_bytes, window_hashes
 
-RUN_WORDS = 4  # a shared run has this many words at least; a power of two
-SHARED_PAGES = 3
+RUN_WORDS = 4
+SHARED_PAGES = 3  # a common run stands on this many pages of its host at least
+SHARED_SHARE = 0.001  # and on this share of them
 COVERED_SHARE = 0.7
-GROUP_PAGES = 128  # pages of a host whose words are sorted together
-MOST_HEAVY_HOSTS = 10_000
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -137,92 +138,105 @@ def page_blocks(source: str) -> list[Block]:
     return page.blocks
 
 
-def shared_words(words: np.ndarray, page: np.ndarray, run: int = RUN_WORDS, pages: int = SHARED_PAGES) -> np.ndarray:
-    """Which words lie in a run of ``run`` words that starts on at least ``pages`` pages.
+@dataclass
+class _Runs:
+    hashes: np.ndarray  # of each run of words in a page, different for each host
+    start: np.ndarray  # its first word
+    page: np.ndarray  # the page that it is in
+    is_open: np.ndarray  # whether an open block has one of its words
+    block: np.ndarray  # the block of each word
+
 
-    The suffixes are ranked by their first word, then by 2, 4, ... words, up to ``run``.
-    """
-    size = len(words)
-    _, rank = np.unique(words, return_inverse=True)
-    width = 1
-    while width < run:
-        after = np.zeros(size, np.int64)
-        after[: size - width] = rank[width:] + 1
-        after[: size - width][page[: size - width] != page[width:]] = 0
-        _, rank = np.unique(rank * np.int64(size + 1) + after, return_inverse=True)
-        width *= 2
-    whole = np.zeros(size, bool)
-    whole[: max(size - run + 1, 0)] = page[: max(size - run + 1, 0)] == page[run - 1 :]
-    suffixes = np.lexsort((page, rank))  # the suffix array, up to its first ``run`` words
-    new_rank = np.diff(rank[suffixes], prepend=-1) != 0
-    new_page = new_rank | (np.diff(page[suffixes], prepend=-1) != 0)
-    group = np.cumsum(new_rank) - 1
-    spread = np.bincount(group, weights=new_page)[group] if size else np.zeros(0)
-    start = suffixes[(spread >= pages) & whole[suffixes]]
-    cover = np.zeros(size + 1, np.int64)
-    np.add.at(cover, start, 1)
-    np.add.at(cover, np.minimum(start + run, size), -1)
-    return np.cumsum(cover[:-1]) > 0
-
-
-def main_texts(sources: list[str]) -> list[str]:
-    """The main text of pages of one host; blocks are joined by an empty line."""
-    pages = [page_blocks(source) for source in sources]
-    blocks = [(number, block) for number, page in enumerate(pages) for block in page]
-    data, bounds = text_bytes(pa.array([block.text for _, block in blocks], pa.string()))
+def _find_runs(pages: list[list[Block]], hosts: np.ndarray) -> _Runs:
+    owner = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
+    data, bounds = text_bytes(pa.array([*(block.text for page in pages for block in page), ""], pa.string()))
     words = find_words(data, bounds)
-    owner = np.array([number for number, _ in blocks], np.int64)
-    shared = shared_words(span_hashes(data, words.begin, words.end), owner[words.text] if len(blocks) else words.text)
-    covered = np.bincount(words.text, weights=shared, minlength=len(blocks)) / np.maximum(words.counts, 1)
-    kept: list[list[str]] = [[] for _ in sources]
-    for (number, block), share in zip(blocks, covered):
-        if block.verdict == "keep" or block.verdict == "open" and share < COVERED_SHARE:
-            kept[number].append(block.text)
+    hashes, start = window_hashes(span_hashes(data, words.begin, words.end), owner[words.text], RUN_WORDS)
+    page = owner[words.text[start]]
+    is_open = np.array([block.verdict == "open" for page in pages for block in page], bool)[words.text]
+    touched = np.any([is_open[start + k] for k in range(RUN_WORDS)], axis=0)
+    return _Runs(mix(hashes ^ mix(hosts.view(np.uint64))[page]).view(np.int64), start, page, touched, words.text)
+
+
+def _parse(part: pa.RecordBatch) -> list[list[Block]]:
+    return [page_blocks(source or "") for source in part.column("html").to_pylist()]
+
+
+def _join_blocks(pages: list[list[Block]], hosts: np.ndarray, common: np.ndarray) -> list[str]:
+    """The main text of each page; blocks are joined by an empty line."""
+    covered = np.zeros(sum(map(len, pages)))
+    if len(common):
+        runs = _find_runs(pages, hosts)
+        start = runs.start[np.isin(runs.hashes, common)]
+        shared = np.zeros(len(runs.block), bool)
+        for k in range(RUN_WORDS):
+            shared[start + k] = True
+        counts = np.bincount(runs.block, minlength=len(covered))
+        covered = np.bincount(runs.block, weights=shared, minlength=len(covered)) / np.maximum(counts, 1)
+    share = iter(covered)
+    kept = [[b.text for b, own in zip(page, share) if b.verdict == "keep" or b.verdict == "open" and own < COVERED_SHARE] for page in pages]
     return ["\n\n".join(texts) for texts in kept]
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """Runs of rows with the same host and part, up to ``GROUP_PAGES`` each."""
-    group: list[dict] = []
-    for batch in batches:
-        for start in range(0, batch.num_rows, GROUP_PAGES):
-            for row in batch.slice(start, GROUP_PAGES).to_pylist():
-                if group and (len(group) == GROUP_PAGES or (row["host"], row["part"]) != (group[0]["host"], group[0]["part"])):
-                    yield group
-                    group = []
-                group.append(row)
-    if group:
-        yield group
+def hosts_to_judge(rows: DataFrame) -> DataFrame:
+    """``host, least``: hosts with open blocks, and on how many pages a common run stands."""
 
+    def look(batches):
+        for part in blocks(batches, "html"):
+            is_open = [any(block.verdict == "open" for block in page) for page in _parse(part)]
+            yield pa.RecordBatch.from_arrays([part.column("host"), pa.array(is_open, pa.bool_())], ["host", "open"])
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text, n_chars`` for rows of ``page_id, url, html``; null html is empty.
+    hosts = rows.select("host", "html").mapInArrow(look, "host long, open boolean").groupBy("host")
+    hosts = hosts.agg(F.count("*").alias("pages"), F.max("open").alias("open")).where("open")
+    return hosts.select("host", F.greatest(F.lit(SHARED_PAGES), F.ceil(F.col("pages") * SHARED_SHARE)).cast("long").alias("least"))
 
-    Pages come together by host.  Hosts with a large share of all pages, ``MOST_HEAVY_HOSTS`` at
-    most, are dealt out in parts, and each task reads its pages in groups of bounded size.
-    """
+
+def common_runs(rows: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``page, common``: the runs in a page's open blocks that are common on its host."""
+
+    def count(batches):
+        for part in blocks(batches, "html"):
+            runs = _find_runs(_parse(part), part.column("host").to_numpy())
+            order = np.lexsort((runs.page, runs.hashes))
+            run, page = runs.hashes[order], runs.page[order]
+            new = np.ones(len(run), bool)
+            new[1:] = (run[1:] != run[:-1]) | (page[1:] != page[:-1])
+            run, first, pages = np.unique(run[new], return_index=True, return_counts=True)
+            least = part.column("least").to_numpy()[page[new][first]]
+            yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(pages), pa.array(least)], ["run", "pages", "least"])
+
+    def ask(batches):
+        for part in blocks(batches, "html"):
+            runs = _find_runs(_parse(part), part.column("host").to_numpy())
+            page = part.column("page").to_numpy()[runs.page[runs.is_open]]
+            yield pa.RecordBatch.from_arrays([pa.array(page), pa.array(runs.hashes[runs.is_open])], ["page", "run"])
+
+    judged = rows.join(hosts, "host").select("host", "least", "page", "html")
+    counts = judged.mapInArrow(count, "run long, pages long, least long").groupBy("run")
+    common = counts.agg(F.sum("pages").alias("pages"), F.max("least").alias("least")).where("pages >= least").select("run")
+    return judged.mapInArrow(ask, "page long, run long").join(common, "run").groupBy("page").agg(F.collect_set("run").alias("common"))
+
+
+def extract_text(pages: DataFrame) -> DataFrame:
+    """``page_id, url, text, n_chars`` for rows of ``page_id, url, html``; null html is empty."""
     host = F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    rows = pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"))
-    fair = max(GROUP_PAGES, rows.count() // MOST_HEAVY_HOSTS)
-    heavy = rows.groupBy("host").count().where(F.col("count") > fair).select("host", F.ceil(F.col("count") / fair).cast("int").alias("parts"))
-    place = F.xxhash64("page_id", "url")
-    parted = rows.join(F.broadcast(heavy), "host", "left").withColumn("part", F.pmod(place, F.coalesce("parts", F.lit(1))).cast("int"))
-    dealt = parted.drop("parts").repartition("host", "part").sortWithinPartitions("host", "part", place, "page_id", "url")
+    rows = pages.select("page_id", "url", "html", F.xxhash64(F.coalesce(host, F.lit(""))).alias("host"))
+    hosts = settle(hosts_to_judge(rows))
+    if hosts.isEmpty():
+        rows = rows.withColumn("common", F.lit(None).cast("array<long>"))
+    else:
+        rows = rows.withColumn("page", F.xxhash64("page_id", "url", "html"))
+        rows = rows.join(common_runs(rows, hosts), "page", "left").select("page_id", "url", "html", "host", "common")
 
     def extract(batches):
-        for group in _groups(batches):
-            texts = main_texts([row["html"] or "" for row in group])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([row["page_id"] for row in group], pa.int64()),
-                    pa.array([row["url"] for row in group], pa.string()),
-                    pa.array(texts, pa.string()),
-                    pa.array([len(text) for text in texts], pa.int64()),
-                ],
-                ["page_id", "url", "text", "n_chars"],
-            )
-
-    return dealt.mapInArrow(extract, "page_id long, url string, text string, n_chars long")
+        for part in blocks(batches, "html"):
+            common = np.unique(part.column("common").flatten().to_numpy())
+            texts = _join_blocks(_parse(part), part.column("host").to_numpy(), common)
+            sizes = pa.array([len(text) for text in texts], pa.int64())
+            own = [part.column("page_id"), part.column("url"), pa.array(texts, pa.string()), sizes]
+            yield pa.RecordBatch.from_arrays(own, ["page_id", "url", "text", "n_chars"])
+
+    return rows.withColumn("page_id", F.col("page_id").cast("long")).mapInArrow(extract, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -254,3 +254,14 @@ def test_main_text_of_pages(spark):
     assert got[11].text == "" and len(got) == len(rows)
     for k in range(6):
         assert got[k].text == " ".join(f"own words of page number {k} {prose(k, 9)}".split())
+
+
+def test_rare_boilerplate_of_a_large_host_is_dropped(spark):
+    """Made-up pages without articles; 1% of them have a notice."""
+    notice = "<div>this offer ends when our stock of blue lamps is sold</div>"
+    rows = [(k, "http://h.example/p", f"<div>{prose(k, 30, 100_000)}</div>{notice if k % 100 == 0 else ''}") for k in range(1500)]
+    rows += [(k, "http://small.example/p", f"<div>{prose(k, 30, 100_000)}</div>{notice}") for k in range(2000, 2002)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    own = {k: " ".join(prose(k, 30, 100_000).split()) for k in got}
+    assert len(got) == len(rows) and all(got[k] == own[k] for k in range(1500))
+    assert all(got[k] != own[k] for k in (2000, 2001))  # two pages are too few to tell
