@@ -42,7 +42,8 @@ def link_turns(turns: DataFrame) -> DataFrame:
     """``conv_id, node, parent, role, text, score`` from rows that are already in turn order.
 
     Each row answers the one before it.  Rows with the same turn number follow each other by
-    role and text, so none is lost.  Null roles and texts are empty.
+    role and text, so none is lost.  Null roles and texts are empty.  Rows with a null ``conv_id``
+    are one conversation.
     """
     filled = turns.select("conv_id", "turn", *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
@@ -51,6 +52,13 @@ def link_turns(turns: DataFrame) -> DataFrame:
     return numbered.select("conv_id", "node", parent.alias("parent"), "role", "text", F.lit(0.0).alias("score"))
 
 
+def _join_in_conversation(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``conv_id`` and ``key``.  Rows with a null ``conv_id`` are one conversation."""
+    right = right.withColumnsRenamed({"conv_id": "__conv_id", key: "__key"})
+    same = F.col("conv_id").eqNullSafe(F.col("__conv_id")) & (F.col(key) == F.col("__key"))
+    return left.join(right, same, how).drop("__conv_id", "__key")
+
+
 def reply_paths(messages: DataFrame) -> DataFrame:
     """``conv_id, leaf, path, score``: all paths from a first message to a last reply.
 
@@ -61,7 +69,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     """
     links = messages.select("conv_id", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = links.select("conv_id", F.col("node").alias("parent"), F.lit(True).alias("known"))
-    links = links.join(known, ["conv_id", "parent"], "left")
+    links = _join_in_conversation(links, known, "parent", "left")
     paths = links.select(
         "conv_id", F.col("node").alias("leaf"), F.when(F.col("known"), F.col("parent")).alias("above"), F.array("node").alias("path"), "score"
     )
@@ -76,7 +84,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
             "conv_id", F.col("leaf").alias("above"), F.col("above").alias("next"), F.col("path").alias("before"), F.col("score").alias("more")
         )
         paths = settle(
-            paths.join(upper, ["conv_id", "above"], "left").select(
+            _join_in_conversation(paths, upper, "above", "left").select(
                 "conv_id",
                 "leaf",
                 F.col("next").alias("above"),
@@ -86,7 +94,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
         )
         covered *= 2
     inner = messages.select("conv_id", F.col("parent").alias("leaf")).where("leaf is not null")
-    return paths.where("above is null").drop("above").join(inner, ["conv_id", "leaf"], "left_anti")
+    return _join_in_conversation(paths.where("above is null").drop("above"), inner, "leaf", "left_anti")
 
 
 def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -99,7 +107,7 @@ def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     best = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc(F.size("path")), "leaf")
     chosen = reply_paths(messages).withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= per_tree)
     steps = chosen.select("conv_id", "branch", "score", F.posexplode("path").alias("place", "node"))
-    texts = steps.join(messages.select("conv_id", "node", "role", "text"), ["conv_id", "node"])
+    texts = _join_in_conversation(steps, messages.select("conv_id", "node", "role", "text"), "node")
     head = F.concat(F.lit(START), escape_role(F.coalesce("role", F.lit(""))), F.lit("\n"))
     turn = F.struct("place", head.alias("head"), escape(F.coalesce("text", F.lit(""))).alias("body"), (F.col("role") == TRAINED_ROLE).alias("trained"))
     turns = texts.groupBy("conv_id", "branch", "score").agg(F.sort_array(F.collect_list(turn)).alias("turns"))

@@ -230,6 +230,13 @@ def test_control_strings_survive_the_template(spark):
     assert chat_format.conversation_digests(spark.createDataFrame([], TURNS)).isEmpty()
 
 
+def test_turns_without_a_conversation_id_are_kept(spark):
+    """Made-up turns, three of them without an id."""
+    rows = [(None, k, "assistant", f"t{k}") for k in range(3)] + [(1, 0, "user", "a"), (1, 1, "assistant", "b")]
+    found = chat_format.conversation_digests(spark.createDataFrame(rows, TURNS)).collect()
+    assert {r.conv_id: (r.n_turns, r.loss_chars) for r in found} == {None: (3, 6), 1: (2, 1)}
+
+
 def test_best_branch_of_a_reply_tree_is_formatted(spark):
     rows = [(1, 1, None, 0.0), (1, 2, 1, 1.0), (1, 3, 1, 5.0), (1, 4, 2, 2.0), (1, 5, 4, 9.0), (1, 6, 3, None), (2, 1, 2, 0.0), (2, 2, 1, 0.0)]
     messages = spark.createDataFrame([(c, n, p, "user", f"t{n}", s) for c, n, p, s in rows], "conv_id long, node long, parent long, role string, text string, score double")
