@@ -113,39 +113,22 @@ def leading_components(covariance: np.ndarray, count: int) -> tuple[np.ndarray,
     return np.array(values), np.array(vectors).T
 
 
-def _totals(fit: DataFrame) -> tuple[int, list[int]]:
-    """How many vectors there are, and the exact sum of each dimension."""
-
-    def add(batches):
-        total = 0
-        for rows in batches:
-            if rows.num_rows:
-                x = matrix(rows.column("x"))
-                total = total + np.concatenate([[len(x)], x.sum(axis=0)])
-        if np.ndim(total):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "total"])
-
-    sums = fit.mapInArrow(add, "place long, total long").groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").collect()
-    return (sums[0]["total"], [row["total"] for row in sums[1:]]) if sums else (0, [])
+def _sum_matrices(vectors: DataFrame, add, kind: str) -> np.ndarray | None:
+    """The sum of ``add(x)`` over blocks ``x`` of vectors.  Each task sends one matrix, row by row."""
+    schema = f"place long, entries array<{kind}>"
 
+    def partial(batches):
+        parts = (add(matrix(rows.column("x"))) for rows in batches if rows.num_rows)
+        total = sum(parts, start=np.int64(0))
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(list(total))], ["place", "entries"])
 
-def _covariance(fit: DataFrame, mean: np.ndarray, n: int, basis: np.ndarray | None = None) -> np.ndarray:
-    """The covariance of the vectors, or of their products with ``basis``."""
-
-    def add(batches):
-        total = None
-        for rows in batches:
-            if rows.num_rows:
-                x = matrix(rows.column("x")) - mean
-                x = x if basis is None else x @ basis
-                total = x.T @ x if total is None else total + x.T @ x
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "total"])
+    def merge(rows: pa.Table) -> pa.Table:
+        total = np.stack(rows.column("entries").to_numpy()).sum(axis=0)
+        return pa.table({"place": rows.column("place").slice(0, 1), "entries": pa.array([total])})
 
-    sums = fit.mapInArrow(add, "place long, total double").groupBy("place").agg(F.sum("total").alias("total"))
-    values = np.array([row["total"] for row in sums.orderBy("place").collect()])
-    size = len(mean) if basis is None else basis.shape[1]
-    return values.reshape(size, size) / n
+    sums = vectors.mapInArrow(partial, schema).groupBy("place").applyInArrow(merge, schema).collect()
+    return np.array([row["entries"] for row in sorted(sums)]) if sums else None
 
 
 def whiten(rows: DataFrame, components: int = COMPONENTS, scale: int = SCALE) -> DataFrame:
@@ -160,16 +143,20 @@ def whiten(rows: DataFrame, components: int = COMPONENTS, scale: int = SCALE) ->
     """
     rows = usable_vectors(rows).select(F.col("vec_id").cast("long"), scaled_floor("embedding", scale).alias("x"))
     fit = settle(rows.select("x").distinct())
-    n, sums = _totals(fit)
-    if not n:
+    exact = _sum_matrices(fit, lambda x: x.sum(axis=0, keepdims=True), "long")
+    if exact is None:
         return rows.sparkSession.createDataFrame([], SCHEMA)
-    mean, exact = np.array([total / n for total in sums]), np.array(sums)
-    covariance = _covariance(fit, mean, n)
+    n, exact = fit.count(), exact[0]
+    mean = exact / n
+    covariance = _sum_matrices(fit, lambda x: (x - mean).T @ (x - mean), "double") / n
     variance = float(np.trace(covariance))
-    values, vectors = leading_components(covariance, min(components, len(sums)))
-    varied = values > len(sums) * _EPS * variance
+    values, vectors = leading_components(covariance, min(components, len(exact)))
+    varied = values > len(exact) * _EPS * variance
     basis = vectors[:, varied] / np.sqrt(values[varied])
-    error = float(np.abs(_covariance(fit, mean, n, basis) - np.eye(basis.shape[1])).max()) if varied.any() else 0.0
+    error = 0.0
+    if varied.any():
+        whitened_covariance = _sum_matrices(fit, lambda x: ((x - mean) @ basis).T @ ((x - mean) @ basis), "double") / n
+        error = float(np.abs(whitened_covariance - np.eye(basis.shape[1])).max())
     explained = np.where(varied, values / (variance or 1.0), 0.0)
 
     def project(batches):
