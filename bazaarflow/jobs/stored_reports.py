@@ -6,11 +6,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bazaarflow.jobs.context import default_database
 from bazaarflow.jobs.pipeline import REPORTS, full_refresh
 from bazaarflow.jobs.updates import gold_refresh_after_updates
+from bazaarflow.plans.report_history import report_rows
 from bazaarflow.sources.tables import read_table
 
 
@@ -24,16 +24,7 @@ def report_figures(spark: SparkSession, database: str, root: str | None = None)
     """All seven reports as ``report_name, item, measure, value``: one row per report row and
     numeric column; ``item`` is the row's first column as text."""
 
-    def figures(name: str) -> DataFrame:
-        report = stored_report(spark, name, database, root)
-        item, *others = report.schema.fields
-        measures = [f.name for f in others if isinstance(f.dataType, T.NumericType)]
-        rows = report.select(
-            F.lit(name).alias("report_name"), F.col(item.name).cast("string").alias("item"), *[F.col(m).cast("double").alias(m) for m in measures]
-        )
-        return rows.unpivot(["report_name", "item"], measures, "measure", "value")
-
-    return reduce(DataFrame.unionByName, map(figures, REPORTS))
+    return reduce(DataFrame.unionByName, [report_rows(stored_report(spark, name, database, root), name) for name in REPORTS])
 
 
 def compare_namespaces(spark: SparkSession, before: str, after: str, root: str | None = None) -> DataFrame:

@@ -80,11 +80,16 @@ def reaggregate(
     return df.groupBy(*keys).agg(*aggs)
 
 
-def top_k(df: DataFrame, by: str, k: int = 10, tie_keys: Sequence[str] = ()) -> DataFrame:
+def top_k(df: DataFrame, by: str, k: int = 10, tie_keys: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the largest ``by``; ties broken by ``tie_keys`` ascending,
-    nulls last.  Spark plans this as a distributed top-k (``TakeOrderedAndProject``):
-    each partition keeps its own best ``k`` and only those meet at the end."""
+    nulls last.  With ``within``, the best ``k`` of each of its groups.
+
+    Each partition keeps its own best ``k`` (``TakeOrderedAndProject``, or a window group
+    limit before the shuffle) and only those meet at the end."""
     order = [F.col(by).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tie_keys]]
+    if within:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return df.withColumn("_place", place).filter(F.col("_place") <= k).drop("_place")
     return df.orderBy(*order).limit(k)
 
 

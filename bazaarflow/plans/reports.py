@@ -2,10 +2,15 @@
 
 Top-k reports break ties at the cut by the report's key, ascending, nulls last, so the
 same ten rows come back on every run.
+
+``within`` names columns of the gold table, such as a day, for each value of which the
+report is made apart; they come first in its rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,76 +20,76 @@ from bazaarflow.operators.relational import reaggregate, top_k
 TOP_K = 10
 
 
-def _revenue_summary(g1: DataFrame, key: str) -> DataFrame:
+def _revenue_summary(g1: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
     """Per ``key``: summed revenue and orders, and the unweighted mean of the rows' mean
     order values (a mean of group means, not revenue over orders)."""
     return reaggregate(
         g1,
-        [key],
+        [*within, key],
         sums={"total_revenue": "total_revenue"},
         counts={"total_orders": "total_orders"},
         means={"avg_order_value": "avg_order_value"},
     )
 
 
-def top_categories(g1: DataFrame, k: int = TOP_K) -> DataFrame:
+def top_categories(g1: DataFrame, k: int = TOP_K, within: Sequence[str] = ()) -> DataFrame:
     """The ``k`` categories with the highest revenue; the mean order value is the
     unweighted mean of the category's per-city means."""
-    return top_k(_revenue_summary(g1, "Category"), "total_revenue", k, ["Category"])
+    return top_k(_revenue_summary(g1, "Category", within), "total_revenue", k, ["Category"], within)
 
 
-def top_cities(g1: DataFrame, k: int = TOP_K) -> DataFrame:
+def top_cities(g1: DataFrame, k: int = TOP_K, within: Sequence[str] = ()) -> DataFrame:
     """The ``k`` customer cities with the highest revenue."""
-    return top_k(_revenue_summary(g1, "City"), "total_revenue", k, ["City"])
+    return top_k(_revenue_summary(g1, "City", within), "total_revenue", k, ["City"], within)
 
 
-def top_customers(g2: DataFrame, k: int = TOP_K, segment: str = "HIGH VALUE") -> DataFrame:
+def top_customers(g2: DataFrame, k: int = TOP_K, segment: str = "HIGH VALUE", within: Sequence[str] = ()) -> DataFrame:
     """The ``k`` customers of ``segment`` with the largest total spend."""
     rows = g2.filter(F.col("customer_segment") == segment).select(
-        "Customer_ID", "Name", "City", "Membership_label", "total_spend", "total_orders", "total_returns", "customer_segment"
+        *within, "Customer_ID", "Name", "City", "Membership_label", "total_spend", "total_orders", "total_returns", "customer_segment"
     )
-    return top_k(rows, "total_spend", k, ["Customer_ID"])
+    return top_k(rows, "total_spend", k, ["Customer_ID"], within)
 
 
-def payment_failure_rates(g3: DataFrame) -> DataFrame:
+def payment_failure_rates(g3: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Payment outcome counts per mode, highest failure rate first."""
     return g3.select(
-        "Payment_Mode", "total_transactions", "successful_payments", "failed_payments", "failure_rate_pct", "total_refunds"
-    ).orderBy(F.col("failure_rate_pct").desc_nulls_last(), F.col("Payment_Mode").asc_nulls_last())
+        *within, "Payment_Mode", "total_transactions", "successful_payments", "failed_payments", "failure_rate_pct", "total_refunds"
+    ).orderBy(*within, F.col("failure_rate_pct").desc_nulls_last(), F.col("Payment_Mode").asc_nulls_last())
 
 
-def critical_stock(g4: DataFrame) -> DataFrame:
+def critical_stock(g4: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Products at or below their reorder level, fewest days of stock first (never-sold
     products, with no days figure, first of all)."""
     return (
         g4.filter(F.col("stock_status") == "CRITICAL")
         .select(
-            "Product_ID", "Product_Name", "Category", "Brand", "Stock_Quantity", "Reorder_Level",
+            *within, "Product_ID", "Product_Name", "Category", "Brand", "Stock_Quantity", "Reorder_Level",
             "days_of_stock_remaining", "stock_status",
         )
-        .orderBy(F.col("days_of_stock_remaining").asc_nulls_first(), F.col("Product_ID").asc_nulls_last())
+        .orderBy(*within, F.col("days_of_stock_remaining").asc_nulls_first(), F.col("Product_ID").asc_nulls_last())
     )
 
 
-def discount_by_category(g1: DataFrame) -> DataFrame:
+def discount_by_category(g1: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Revenue, discount and discount rate per category, highest rate first."""
-    summary = g1.groupBy("Category").agg(
+    summary = g1.groupBy(*within, "Category").agg(
         F.sum(F.col("total_revenue").cast("decimal(38,2)")).cast("double").alias("total_revenue"),
         F.sum(F.col("total_discount_given").cast("decimal(38,2)")).cast("double").alias("total_discount"),
     )
     return summary.withColumn("discount_rate_pct", percent_of("total_discount", "total_revenue")).orderBy(
-        F.col("discount_rate_pct").desc_nulls_last(), F.col("Category").asc_nulls_last()
+        *within, F.col("discount_rate_pct").desc_nulls_last(), F.col("Category").asc_nulls_last()
     )
 
 
-def revenue_by_state(g2: DataFrame) -> DataFrame:
+def revenue_by_state(g2: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Customers with orders, their total and mean spend per state, highest revenue first.
 
     The customer summary holds one row per customer, so counting its rows per state is
     the exact distinct customer count without a second shuffle."""
-    summary = g2.groupBy("State").agg(
+    summary = g2.groupBy(*within, "State").agg(
         F.count("Customer_ID").alias("total_customers"),
         F.round(F.sum(F.col("total_spend").cast("decimal(38,2)")), 2).cast("double").alias("total_revenue"),
         F.round(F.avg(F.col("total_spend").cast("decimal(38,2)")), 2).cast("double").alias("avg_customer_spend"),
     )
-    return summary.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("State").asc_nulls_last())
+    return summary.orderBy(*within, F.col("total_revenue").desc_nulls_last(), F.col("State").asc_nulls_last())

@@ -1,0 +1,51 @@
+"""Stored tables that keep one part per day, each replaced on its own.
+
+A write puts the parts of one or more days into a new version folder and then publishes
+them with a single record file that names these days.  A reader takes for every day the
+newest version published for it.  So running a day again replaces that day alone, other
+days are never touched, and a run that stops part-way leaves every day as it was.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+from bazaarflow.sources.tables import TableStore, new_version
+
+
+class DatedTable:
+    """The table ``name`` of ``store``, with one part per value of the date ``column``."""
+
+    def __init__(self, store: TableStore, name: str, column: str):
+        self.spark = store.spark
+        self.column = column
+        self.folder = f"{store.root}/{name}"
+        self.records = f"{store.manifest_path}/{name}"
+        self.record_schema = T.StructType([T.StructField(column, T.DateType()), T.StructField("version", T.StringType())])
+
+    def replace(self, rows: DataFrame, days: Sequence[dt.date]) -> None:
+        """Store ``rows`` as the parts of ``days``; a day without rows becomes empty."""
+        version = new_version()
+        rows.filter(F.col(self.column).isin(list(days))).write.partitionBy(self.column).parquet(f"{self.folder}/version={version}")
+        published = self.spark.createDataFrame([(day, version) for day in days], self.record_schema)
+        published.coalesce(1).write.json(f"{self.records}/{version}")
+
+    def days(self) -> DataFrame:
+        """The stored days and the version that holds each."""
+        try:
+            records = self.spark.read.schema(self.record_schema).json(f"{self.records}/*")
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.record_schema)
+        return records.groupBy(self.column).agg(F.max("version").alias("version"))
+
+    def read(self) -> DataFrame:
+        """All stored days; the day comes first.  An error when none was ever stored."""
+        rows = self.spark.read.option("basePath", self.folder).parquet(f"{self.folder}/version=*")
+        current = rows.join(F.broadcast(self.days()), [self.column, "version"], "left_semi")  # one small row per day
+        return current.select(self.column, *[c for c in rows.columns if c not in (self.column, "version")])

@@ -44,7 +44,7 @@ def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def _new_version() -> str:
+def new_version() -> str:
     now = dt.datetime.now(dt.timezone.utc)
     return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
@@ -72,7 +72,7 @@ class TableStore:
     ) -> DataFrame:
         """Write ``df`` as a new version of table ``name``, publish it, and return the
         stored table (read back, so later steps start from the stored data)."""
-        version = _new_version()
+        version = new_version()
         location = f"{self.root}/{name}/{version}"
         rows = Observation(f"rows_{name}_{version}")
         writer = df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format("parquet")
