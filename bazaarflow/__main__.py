@@ -14,10 +14,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from bazaarflow.jobs import analytics, layers, pipeline, reports, stored_reports, streams, updates
+from bazaarflow.jobs import analytics, csv_exports, layers, pipeline, report_history, reports, stored_reports, streams, updates
 from bazaarflow.session import build_session
+from bazaarflow.sources.exports import FORMAT_SETTING
 
-JOB_MODULES = (layers, reports, analytics, pipeline, updates, streams, stored_reports)
+JOB_MODULES = (layers, reports, analytics, pipeline, updates, streams, stored_reports, report_history, csv_exports)
 
 
 def find_job(name: str):
@@ -41,10 +42,11 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session(args.master, app_name=f"bazaarflow-{args.command}")
+    spark.conf.set(FORMAT_SETTING, args.format)
     if args.command == "refresh":
-        result = pipeline.full_refresh(spark, args.raw_dir, args.database, fmt=args.format)
+        result = pipeline.full_refresh(spark, args.raw_dir, args.database)
     elif args.command == "daily":
-        result = pipeline.daily_refresh_and_reports(spark, args.raw_dir, args.database, fmt=args.format)
+        result = pipeline.daily_refresh_and_reports(spark, args.raw_dir, args.database)
     elif args.command == "merge-updates":
         result = updates.gold_refresh_after_updates(spark, args.raw_dir, args.database)
     else:

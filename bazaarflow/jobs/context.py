@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from bazaarflow.plans import bronze as bronze_plans
 from bazaarflow.plans import gold as gold_plans
 from bazaarflow.plans import silver as silver_plans
-from bazaarflow.sources.exports import export_version, read_raw
+from bazaarflow.sources.exports import export_format, export_versions, read_raw
 from bazaarflow.sources.tables import TableStore
 
 # Bronze table of each export and the function building it.
@@ -61,18 +61,18 @@ class Pipeline:
         self,
         spark: SparkSession,
         raw_dir: str,
-        fmt: str = "parquet",
+        fmt: str | None = None,
         at: Column | None = None,
         use_stored: bool = True,
         store: TableStore | None = None,
     ):
         self.spark = spark
         self.raw_dir = raw_dir
-        self.fmt = fmt
+        self.fmt = export_format(spark, fmt)
         self.at = at
         self.use_stored = use_stored
         self._store = store
-        self._cache: dict[tuple, DataFrame | str] = {}
+        self._cache: dict[tuple, DataFrame | dict] = {}
 
     def raw(self, name: str) -> DataFrame:
         key = ("raw", name)
@@ -111,10 +111,10 @@ class Pipeline:
     def export_version(self, table: str, fmt: str | None = None) -> str:
         """Format and fingerprint of the export files that ``table`` comes from."""
         fmt = fmt or self.fmt
-        key = ("version", table, fmt)
+        key = ("versions", fmt)
         if key not in self._cache:
-            self._cache[key] = f"{fmt}:{export_version(self.spark, self.raw_dir, BRONZE[table][0], fmt)}"
-        return self._cache[key]
+            self._cache[key] = export_versions(self.spark, self.raw_dir, [export for export, _ in BRONZE.values()], fmt)
+        return f"{fmt}:{self._cache[key].get(BRONZE[table][0], 'missing')}"
 
     def export_versions(self) -> dict[str, str]:
         return {table: self.export_version(table) for table in BRONZE}

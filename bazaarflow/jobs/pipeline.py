@@ -72,7 +72,7 @@ def write_silver_layer(spark: SparkSession, store: TableStore, bronze_of, versio
 
 
 def refresh_tables(
-    spark: SparkSession, raw_dir: str, store: TableStore, fmt: str = "parquet", workers: int = 4
+    spark: SparkSession, raw_dir: str, store: TableStore, fmt: str | None = None, workers: int = 4
 ) -> list[tuple[str, int]]:
     """Rebuild and store the twelve tables in layer order; returns (name, rows stored).
     Tables of one layer are written concurrently; a layer starts when the one before is
@@ -103,7 +103,7 @@ def refresh_tables(
 
 
 def full_refresh(
-    spark: SparkSession, raw_dir: str, database: str | None = None, root: str | None = None, fmt: str = "parquet"
+    spark: SparkSession, raw_dir: str, database: str | None = None, root: str | None = None, fmt: str | None = None
 ) -> DataFrame:
     """Rebuild all twelve tables from the raw exports and report each stored row count."""
     counts = refresh_tables(spark, raw_dir, _store(spark, raw_dir, database, root), fmt)
@@ -128,7 +128,7 @@ def table_row_counts(spark: SparkSession, raw_dir: str, database: str | None = N
 
 
 def daily_refresh_and_reports(
-    spark: SparkSession, raw_dir: str, database: str | None = None, root: str | None = None, fmt: str = "parquet"
+    spark: SparkSession, raw_dir: str, database: str | None = None, root: str | None = None, fmt: str | None = None
 ) -> DataFrame:
     """The scheduled run: a full refresh, then the seven reports over this run's gold
     tables, each stored under its report name.  Any failing step fails the run."""

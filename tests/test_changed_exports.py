@@ -17,7 +17,7 @@ EXPORTS = ["raw_customers", "raw_products", "raw_orders", "raw_payments", "raw_o
 @pytest.fixture
 def raw_dir(tmp_path, small_dir):
     for name in EXPORTS:
-        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
     return str(tmp_path)
 
 

@@ -6,8 +6,10 @@ import csv
 import pytest
 from pyspark.sql import functions as F
 
-from bazaarflow.jobs import pipeline
-from bazaarflow.sources.exports import read_raw
+from bazaarflow.__main__ import main
+from bazaarflow.jobs import csv_exports, pipeline, updates
+from bazaarflow.plans.profile import column_profile
+from bazaarflow.sources.exports import FORMAT_SETTING, read_csv, read_raw, write_csv
 from bazaarflow.sources.tables import read_table
 
 CUSTOMERS = (
@@ -80,3 +82,53 @@ def test_refresh_from_csv(spark, csv_dir):
     assert pay[4000000000002]["Refund_Amount"] == 100000.0 and pay[4000000000002]["Payment_Date"] is None
     products = read_table(spark, "silver_products", "csv_refresh").first()
     assert (products["Category"], products["Stock_Quantity"], products["Discount_Pct"]) == ("Home", 12, 10)
+
+
+# Values that a careless dialect cuts, joins or trims; made up for the test.
+AWKWARD = ["a,b", 'say "hi"', '"', '""', "back\\slash", "ends with \\", "two\nlines", "carriage\r\nreturn", "  padded ", " ", "#first", "देवनागरी", "'", "a\tb"]
+
+
+def test_awkward_values_survive_a_round_trip(spark, tmp_path):
+    rows = [(k, text, text) for k, text in enumerate(AWKWARD)] + [(99, None, "x"), (100, "", "y")]
+    write_csv(spark.createDataFrame(rows, "id long, `a b` string, other string").repartition(3), str(tmp_path / "t.csv"))
+    back = read_csv(spark, str(tmp_path / "t.csv"))
+    assert back.columns == ["id", "a b", "other"]
+    assert sorted(map(tuple, back.collect())) == [*rows[:-2], (99, None, "x"), (100, None, "y")]
+
+
+def test_types_of_a_delivery_come_from_its_values(spark, csv_dir):
+    profile = {(r.table_name, r.column_name): tuple(r)[2:] for r in csv_exports.load_csv_exports(spark, csv_dir, "delivered").collect()}
+    assert profile["bronze_customers", "Customer_ID"] == ("bigint", 4, 3, 2)
+    assert profile["bronze_customers", "Loyalty_Points"] == ("string", 4, 4, 3)  # one of them is a word
+    assert profile["bronze_orders", "Quantity"] == ("int", 3, 3, 3)
+    assert profile["bronze_products", "Selling_Price"] == ("double", 2, 2, 2)
+    assert ("bronze_payments", "_c9") not in profile and profile["bronze_payments", "Transaction_Fee"][0] == "string"
+
+
+def test_profile_counts_nulls_empty_text_and_zeros(spark):
+    rows = [(None, "", -0.0), (None, "a", 0.0), (None, "a ", None)]
+    df = spark.createDataFrame(rows, "`no.ne` int, word string, number double")
+    want = [("no.ne", "int", 3, 0, 0), ("word", "string", 3, 2, 2), ("number", "double", 3, 2, 1)]
+    assert sorted(map(tuple, column_profile(df).collect())) == sorted(want)
+    assert [tuple(r)[2:] for r in column_profile(df.limit(0)).collect()] == [(0, 0, 0)] * 3
+
+
+def test_every_job_follows_the_session_format(spark, csv_dir, small_dir, tmp_path):
+    for name in ("raw_orders", "raw_order_updates", "raw_customers", "raw_products", "raw_payments"):
+        write_csv(spark.read.parquet(f"{small_dir}/{name}.parquet"), str(tmp_path / f"{name}.csv"))
+    spark.conf.set(FORMAT_SETTING, "csv")
+    try:
+        merged = updates.incremental_order_upsert(spark, str(tmp_path), "merged_csv").drop("_silver_processed_at").collect()
+    finally:
+        spark.conf.unset(FORMAT_SETTING)
+    want = updates.incremental_order_upsert(spark, small_dir, "merged_parquet").drop("_silver_processed_at").collect()
+    assert sorted(map(repr, merged)) == sorted(map(repr, want))
+
+
+def test_the_command_line_sets_the_format(spark, csv_dir, monkeypatch, capsys):
+    monkeypatch.setattr(type(spark), "stop", lambda self: None)
+    try:
+        assert main(["run", "order_status_summary", "--raw-dir", csv_dir, "--format", "csv"]) == 0
+    finally:
+        spark.conf.unset(FORMAT_SETTING)
+    assert "Delivered" in capsys.readouterr().out
