@@ -14,11 +14,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from bazaarflow.jobs import analytics, csv_exports, layers, pipeline, report_history, reports, stored_reports, streams, updates
+from bazaarflow.jobs import analytics, csv_exports, layers, lifetime_value, pipeline, recommendations, report_history, reports, stored_reports, streams, updates
 from bazaarflow.session import build_session
 from bazaarflow.sources.exports import FORMAT_SETTING
 
-JOB_MODULES = (layers, reports, analytics, pipeline, updates, streams, stored_reports, report_history, csv_exports)
+JOB_MODULES = (layers, reports, analytics, pipeline, updates, streams, stored_reports, report_history, csv_exports, recommendations, lifetime_value)
 
 
 def find_job(name: str):

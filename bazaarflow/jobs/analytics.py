@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarflow.jobs.context import Pipeline
-from bazaarflow.plans import approximate, customers, integrity, inventory, mining, models, payments, sales, updates
+from bazaarflow.plans import approximate, customers, identity, integrity, inventory, mining, models, payments, sales, updates
 
 
 def _p(spark: SparkSession, raw_dir: str) -> Pipeline:
@@ -327,3 +327,52 @@ def forecast_stock_cover(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Days of stock cover at the forecast demand rate against the yearly rate."""
     p = _p(spark, raw_dir)
     return models.forecast_stock_cover(p.silver("orders"), p.silver("products"))
+
+
+# -- behaviour over time ----------------------------------------------------------------
+def payments_with_order_version(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each payment and refund beside its order as it stood on that day."""
+    p = _p(spark, raw_dir)
+    versions = updates.order_versions(p.silver("orders"), updates.clean_update_lines(p.updates()))
+    return payments.payments_with_order_version(p.silver("payments"), versions)
+
+
+def time_to_next_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of customers still waiting to order again, by days waited and membership label."""
+    p = _p(spark, raw_dir)
+    return customers.time_to_next_order(p.silver("orders"), p.silver("customers"))
+
+
+def unusual_sales_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days on which a category had far more or fewer orders than usual for that weekday."""
+    p = _p(spark, raw_dir)
+    return sales.unusual_sales_days(p.silver("orders"), p.silver("products"))
+
+
+def category_purchase_sequences(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product categories that at least one percent of customers buy one after another."""
+    p = _p(spark, raw_dir)
+    return mining.category_purchase_sequences(p.silver("orders"), p.silver("products"))
+
+
+def customer_identity_matches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of customers who may be one person registered twice."""
+    return identity.customer_identity_matches(_p(spark, raw_dir).silver("customers"))
+
+
+def buyers_by_period(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct buyers of the week, month and year up to every order day.
+
+    The answer comes from stored daily summaries, ``daily_buyers``.  A run renews those of
+    days whose orders changed and keeps all others."""
+    p = _p(spark, raw_dir)
+    orders, name = p.silver("orders"), "daily_buyers"
+    digests = approximate.order_day_digests(orders)
+    if p.store.exists(name):
+        kept = p.store.read(name).join(digests, ["order_date", "digest"], "left_semi")
+        changed = digests.join(kept, "order_date", "left_anti")
+        orders = orders.join(changed.select(changed["order_date"].alias("Order_Date")), "Order_Date", "left_semi")
+        rows = approximate.daily_buyer_sketches(orders).join(changed, "order_date").unionByName(kept)
+    else:
+        rows = approximate.daily_buyer_sketches(orders).join(digests, "order_date")
+    return approximate.buyers_by_period(p.store.write(rows, name, "Each order day's buyers as a mergeable sketch", {"quality": "gold"}))

@@ -62,3 +62,31 @@ def repeat_purchase_rate(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("buyers"),
         F.count_if(F.col("_orders") >= 2).alias("repeat_buyers"),
     ).withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
+
+
+def time_to_next_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """How long customers of each membership label take to order again: per length of wait,
+    how many waits lasted at least so long (``at_risk``), how many ended with an order then
+    (``reordered``), and the share still waiting after it.
+
+    A wait runs from one order day to the next, or is still open on the latest order day.
+    Open waits count for as long as they have lasted, so customers who may yet come back
+    don't pass for lost, nor are they left out."""
+    days = orders.filter("Order_Date is not null").select("Customer_ID", "Order_Date").distinct()
+    latest = days.agg(F.max("Order_Date")).scalar()
+    following = F.lead("Order_Date").over(Window.partitionBy("Customer_ID").orderBy("Order_Date"))
+    waits = days.withColumn("_next", following).select(
+        "Customer_ID", F.datediff(F.coalesce("_next", latest), "Order_Date").alias("days_waited"), F.col("_next").isNotNull().alias("_ended")
+    )
+    # Waits are counted per customer first, which keeps a busy customer out of the join.
+    per_customer = waits.groupBy("Customer_ID", "days_waited").agg(F.count(F.lit(1)).alias("_waits"), F.count_if("_ended").alias("_ended"))
+    labelled = lookup_join(per_customer, customers, "Customer_ID", ["Membership_label"]).groupBy("Membership_label", "days_waited")
+    lengths = labelled.agg(F.sum("_waits").alias("_waits"), F.sum("_ended").alias("reordered"))
+    label = Window.partitionBy("Membership_label")
+    at_risk = F.sum("_waits").over(label.orderBy(F.desc("days_waited")))
+    ended = lengths.withColumn("at_risk", at_risk).filter("reordered > 0")
+    share = 1 - F.col("reordered") / F.col("at_risk")
+    so_far = label.orderBy("days_waited")
+    # A product as a sum of logarithms; once nobody waits it stays at 0.
+    product = F.when(F.min(share).over(so_far) <= 0, 0.0).otherwise(F.exp(F.sum(F.ln(share)).over(so_far)))
+    return ended.select("Membership_label", "days_waited", "at_risk", "reordered", product.alias("share_waiting"))

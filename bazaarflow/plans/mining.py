@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,9 @@ MIN_SUPPORT_PCT = 1.0
 MIN_COMMON_CUSTOMERS = 50
 # Customers that fit one mask of a product's buyers.
 MASK_BITS = 63
+# Purchase sequences: smallest number of customers, whatever their share.
+MIN_SEQUENCE_CUSTOMERS = 10
+ANY_LENGTH = (1 << 31) - 1
 
 
 def category_baskets(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -83,3 +86,29 @@ def frequent_product_pairs(orders: DataFrame, min_common: int = MIN_COMMON_CUSTO
             (F.col("common_customers") * F.lit(n) / (F.col("buyers_a") * F.col("buyers_b"))).alias("lift"),
         )
     )
+
+
+def category_purchase_sequences(
+    orders: DataFrame, products: DataFrame, min_support_pct: float = MIN_SUPPORT_PCT, min_customers: int = MIN_SEQUENCE_CUSTOMERS
+) -> DataFrame:
+    """Categories that customers buy one after another, each on a later day than the one
+    before, with the number of customers who do and the share of those who got as far as
+    the last category but one.
+
+    Mined with Spark's parallel PrefixSpan.  A customer's orders of one day are one set, so
+    they never follow each other, and a busy customer counts once per sequence."""
+    days = orders.filter("Order_Date is not null").select("Customer_ID", "Product_ID", "Order_Date").distinct()
+    bought = lookup_join(days, products, "Product_ID", ["Category"]).filter("Category is not null")
+    daily = bought.groupBy("Customer_ID", "Order_Date").agg(F.collect_set("Category").alias("bought"))
+    histories = daily.groupBy("Customer_ID").agg(F.sort_array(F.collect_list(F.struct("Order_Date", "bought")))["bought"].alias("sequence"))
+    n = histories.count()
+    least = max(float(min_customers), n * min_support_pct / 100)
+    if n < least:
+        return histories.sparkSession.createDataFrame([], "categories array<string>, support bigint, next_share double")
+    miner = PrefixSpan(minSupport=least / n * 0.999, maxPatternLength=ANY_LENGTH)
+    found = miner.findFrequentSequentialPatterns(histories).filter(F.col("freq") >= least)
+    # Sets bought on one day are left out; each step is a single category.
+    steps = found.filter(F.forall("sequence", lambda bought: F.size(bought) == 1)).select(F.flatten("sequence").alias("categories"), F.col("freq").alias("support"))
+    shorter = steps.select(F.col("categories").alias("_start"), F.col("support").alias("_before"))
+    steps = steps.withColumn("_start", F.slice("categories", F.lit(1), F.size("categories") - 1))
+    return steps.join(shorter, "_start", "left").select("categories", "support", (F.col("support") / F.coalesce("_before", F.lit(n))).alias("next_share"))

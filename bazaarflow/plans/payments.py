@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.functions.metrics import exact_sum
@@ -149,3 +149,26 @@ def refund_rate_by_category(payments: DataFrame, orders: DataFrame, products: Da
     return joined.withColumn(
         "refund_rate_pct", F.when(F.col("total_revenue") != 0, F.col("refunded_amount") * 100 / F.col("total_revenue"))
     )
+
+
+def payments_with_order_version(payments: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each payment beside its order as it stood on the payment day and on the refund day;
+    null before the order's first version, and where the payment has no such day.
+
+    ``versions`` are those of ``plans.updates.order_versions``.  An order's versions are
+    gathered into one row before the join, so each payment meets one row and stays one."""
+    version = F.struct("version_no", "valid_from", "Order_Status", "Total_Amount")
+    per_order = versions.groupBy("Order_ID").agg(F.collect_list(version).alias("_versions"))
+
+    def on(day: str, prefix: str) -> list[Column]:
+        known = F.filter("_versions", lambda v: F.col(day).isNotNull() & (v["valid_from"].isNull() | (v["valid_from"] <= F.col(day))))
+        last = F.array_max(known)  # version_no comes first
+        return [
+            last["version_no"].alias(f"{prefix}_version"),
+            last["Order_Status"].alias(f"{prefix}_status"),
+            last["Total_Amount"].alias(f"{prefix}_total"),
+        ]
+
+    return payments.join(per_order, "Order_ID", "left").select(
+        "Payment_ID", "Order_ID", "Payment_Date", *on("Payment_Date", "paid"), "Refund_Date", "Refund_Amount", *on("Refund_Date", "refund")
+    )

@@ -7,7 +7,7 @@ orders count, as in the gold layer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarflow.functions.metrics import exact_sum
@@ -15,6 +15,11 @@ from bazaarflow.operators.relational import lookup_join, rank_within, share_of_t
 
 # Order statuses with their own pivot column; any other value counts as other_status.
 PIVOT_STATUSES = ("Delivered", "Shipped", "Pending", "Returned", "Cancelled")
+# An unusual day is further from the median of the same weekday in this many weeks on either
+# side than this many median distances; days with fewer others to compare are left out.
+UNUSUAL_WEEKS = 8
+UNUSUAL_LEAST_DAYS = 8
+UNUSUAL_SPREADS = 6
 
 
 def _revenue() -> F.Column:
@@ -204,3 +209,33 @@ def category_monthly_growth(orders: DataFrame, products: DataFrame) -> DataFrame
         "growth_pct",
         F.when(F.col("previous_revenue") != 0, (F.col("total_revenue") - F.col("previous_revenue")) * 100 / F.col("previous_revenue")),
     )
+
+
+def _median(values: Column) -> Column:
+    """The middle of an array of numbers, or the mean of the middle two."""
+    ordered, n = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def unusual_sales_days(
+    orders: DataFrame, products: DataFrame, weeks: int = UNUSUAL_WEEKS, least_days: int = UNUSUAL_LEAST_DAYS, factor: float = UNUSUAL_SPREADS
+) -> DataFrame:
+    """Days on which a category had far more or fewer orders than on the same weekday in the
+    ``weeks`` before and after.
+
+    Both what is usual and how much that varies are medians, so neither a trend nor another
+    odd day nearby hides a day or makes one up.  Days without orders count as 0."""
+    dated = orders.filter("Order_Date is not null")
+    per_product = dated.groupBy("Product_ID", "Order_Date").agg(F.count(F.lit(1)).alias("order_count"))
+    counts = lookup_join(per_product, products, "Product_ID", ["Category"]).select("Category", F.col("Order_Date").alias("order_date"), "order_count")
+    first, last = dated.agg(F.min("Order_Date")).scalar(), dated.agg(F.max("Order_Date")).scalar()
+    every_day = F.explode(F.sequence(first, last)).alias("order_date")
+    empty = counts.select("Category").distinct().select("Category", every_day, F.lit(0).cast("bigint").alias("order_count"))
+    daily = counts.unionByName(empty).groupBy("Category", "order_date").agg(F.sum("order_count").alias("order_count"))
+    weekday = Window.partitionBy("Category", F.weekday("order_date")).orderBy("order_date")
+    others = F.concat(*[F.collect_list("order_count").over(weekday.rowsBetween(*rows)) for rows in ((-weeks, -1), (1, weeks))])
+    judged = daily.withColumn("_others", others).filter(F.size("_others") >= least_days).withColumn("expected_orders", _median(F.col("_others")))
+    distances = F.transform("_others", lambda n: F.abs(n - F.col("expected_orders")))
+    judged = judged.withColumn("spread", F.greatest(_median(distances), F.lit(1.0)))
+    unusual = F.abs(F.col("order_count") - F.col("expected_orders")) > factor * F.col("spread")
+    return judged.filter(unusual).select("Category", "order_date", "order_count", "expected_orders", "spread")

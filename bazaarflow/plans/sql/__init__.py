@@ -26,6 +26,7 @@ DERIVED = [
     "silver_payments",
     "update_lines_passing",
     "merged_orders",
+    "order_version_history",
     "gold_revenue_by_category_city",
     "gold_customer_performance",
     "gold_payment_analytics",
