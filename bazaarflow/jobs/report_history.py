@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bazaarflow.jobs.context import Pipeline, default_database
 from bazaarflow.plans import report_history as history
 from bazaarflow.plans.updates import clean_update_lines, utc_day
-from bazaarflow.sources.dated import DatedTable
+from bazaarflow.sources.parts import PartedTable
 from bazaarflow.sources.tables import TableStore
 
 HISTORY = "report_history"
@@ -37,7 +37,7 @@ def stored_report_history(
     days = sorted(set(run_dates))
     if not days:
         return spark.createDataFrame([], SCHEMA)
-    table = DatedTable(p.store, HISTORY, history.DAY)
+    table = PartedTable(p.store, HISTORY, history.DAY)
     orders = history.orders_by_arrival(p.silver("orders"), clean_update_lines(p.updates()))
     gold = history.gold_by_day(orders, p.silver("customers"), p.silver("products"), p.silver("payments"), days)
     table.replace(history.reports_by_day(gold), days)
@@ -46,7 +46,7 @@ def stored_report_history(
 
 def report_changes(spark: SparkSession, raw_dir: str, before: dt.date, after: dt.date, database: str | None = None, root: str | None = None) -> DataFrame:
     """The stored figures of two days side by side, with the change between them."""
-    rows = DatedTable(TableStore(spark, database or default_database(raw_dir), root), HISTORY, history.DAY).read()
+    rows = PartedTable(TableStore(spark, database or default_database(raw_dir), root), HISTORY, history.DAY).read()
     sides = {"before_value": before, "after_value": after}
     values = [F.max(F.when(F.col(history.DAY) == day, F.col("value"))).alias(side) for side, day in sides.items()]
     both = rows.filter(F.col(history.DAY).isin(before, after)).groupBy("report_name", "item", "measure").agg(*values)

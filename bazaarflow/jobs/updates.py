@@ -1,19 +1,18 @@
 """Jobs merging the daily order update files into the orders table.
 
-The merged orders live in the pipeline namespace as ``silver_orders_merged``, keeping
-for every order the version (batch_date, file_name, line_no) of the line it came from,
-next to ``order_update_files_applied``, the log of files already merged and their line
-counts.  A run reads only files that are missing from the log or have grown since, as lines
-may join a file days later; it merges them, stores the new merged table, then renews the log.
-New order exports start the merge afresh.  If a run stops between those two writes, the next
-run merges those files again, which changes nothing, because the newest version of each order
-always wins.
+Each merge adds the newest valid line per order of the new files to the log
+``order_changes``, so it writes no more than these files hold.  The merged orders are the
+silver orders and the log together, the newest version (batch_date, file_name, line_no) of
+each order winning; the log is folded into one part from time to time.
+
+``order_update_files_applied`` lists the files already merged and their line counts.  A run
+reads only files that are missing from it or have grown since, as lines may join a file days
+later, and renews the list last.  If a run stops in between, the next one merges those files
+again, which changes nothing, because the newest version of each order always wins.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,40 +20,30 @@ from bazaarflow.jobs.context import Pipeline, default_database
 from bazaarflow.jobs.layers import COMMENTS
 from bazaarflow.plans import gold as gold_plans
 from bazaarflow.plans import updates as update_plans
+from bazaarflow.sources.parts import ChangeLog
 from bazaarflow.sources.tables import TableStore
 
-MERGED = "silver_orders_merged"
+CHANGES = "order_changes"
 APPLIED = "order_update_files_applied"
-# Layout of the merged table; a run resumes only state written in the same layout.
-LAYOUT = "v2"
 
 
 def merge_updates(spark: SparkSession, raw_dir: str, store: TableStore) -> DataFrame:
-    """Merge update files not yet applied into the merged orders; returns the stored,
-    versioned merged table."""
+    """Merge update files not yet applied; returns the merged, versioned orders."""
     p = Pipeline(spark, raw_dir, store=store)
-    base, base_version = p.silver("orders"), p.export_version("orders")
-    state = json.loads(store.entry(MERGED)["properties"]) if store.exists(MERGED) else {}
-    resume = state.get("base_version") == base_version and state.get("layout") == LAYOUT
-    if resume:
-        current = store.read(MERGED)
-        applied = store.read(APPLIED) if store.exists(APPLIED) else None
-    else:
-        current = update_plans.versioned_orders(base)
-        applied = None
+    changes = ChangeLog(store, CHANGES, update_plans.newest_versions)
     lines = p.updates()
     files = lines.groupBy("file_name", "batch_date").agg(F.count(F.lit(1)).alias("n_lines"))
+    applied = store.read(APPLIED) if store.exists(APPLIED) else None
     if applied is not None:
         files = files.join(applied, ["file_name", "n_lines"], "left_anti")
         lines = lines.join(files.select("file_name").distinct(), "file_name", "left_semi")
-    merged = update_plans.merge_order_updates(current, update_plans.clean_update_lines(lines))
-    stored = store.write(merged, MERGED, "Orders merged with daily update files",
-                         {"quality": "silver", "base_version": base_version, "layout": LAYOUT})
-    log = files.withColumn("applied_at", F.current_timestamp())
-    if applied is not None:
-        log = applied.join(files, "file_name", "left_anti").unionByName(log)
-    store.write(log, APPLIED, "Daily order update files merged into silver_orders_merged", {"quality": "silver"})
-    return stored
+    if applied is None or not files.isEmpty():
+        changes.add(update_plans.versioned_lines(update_plans.clean_update_lines(lines)), changes.next_batch())
+        log = files.withColumn("applied_at", F.current_timestamp())
+        if applied is not None:
+            log = applied.join(files, "file_name", "left_anti").unionByName(log)
+        store.write(log, APPLIED, "Daily order update files merged into the orders", {"quality": "silver"})
+    return update_plans.newest_versions(update_plans.versioned_orders(p.silver("orders")).unionByName(changes.read()))
 
 
 def incremental_order_upsert(

@@ -102,20 +102,27 @@ def versioned_orders(silver_orders: DataFrame) -> DataFrame:
     )
 
 
-def merge_order_updates(current: DataFrame, update_lines: DataFrame) -> DataFrame:
-    """Merge cleaned, passing update lines into versioned orders: per Order_ID the row
-    with the greatest version wins (rows without a version lose to any line).
-
-    One aggregation on Order_ID brings an order's current row and its new lines
-    together and keeps the newest.  Re-merging lines already merged changes nothing."""
-    lines = update_lines.select(
+def versioned_lines(update_lines: DataFrame) -> DataFrame:
+    """Cleaned update lines as order rows, each with its line as version."""
+    return update_lines.select(
         *ORDER_COLUMNS,
         F.col("batch_date").alias("_version_batch_date"),
         F.col("file_name").alias("_version_file_name"),
         F.col("line_no").alias("_version_line_no"),
     )
-    both = current.select(*ORDER_COLUMNS, *VERSION_COLUMNS).unionByName(lines)
-    return _newest(both, VERSION_COLUMNS, [*ORDER_COLUMNS, *VERSION_COLUMNS])
+
+
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """Per Order_ID the row with the greatest version; rows without one lose to any line."""
+    return _newest(rows, VERSION_COLUMNS, [*ORDER_COLUMNS, *VERSION_COLUMNS])
+
+
+def merge_order_updates(current: DataFrame, update_lines: DataFrame) -> DataFrame:
+    """Merge cleaned, passing update lines into versioned orders.
+
+    One aggregation on Order_ID brings an order's current row and its new lines
+    together and keeps the newest.  Re-merging lines already merged changes nothing."""
+    return newest_versions(current.select(*ORDER_COLUMNS, *VERSION_COLUMNS).unionByName(versioned_lines(update_lines)))
 
 
 def order_versions(silver_orders: DataFrame, update_lines: DataFrame) -> DataFrame:

@@ -1,29 +1,30 @@
 """Streaming ingestion and state of the daily order update lines.
 
-The update files land in a folder as they arrive; a file-stream source with a declared
-schema picks up new files, and every query keeps its progress in a checkpoint in the
-shared checkpoint folder, so a stopped query resumes where it left off.
+A file stream never reads a path twice, so an export that is rewritten as it grows can't be
+followed directly.  :func:`land_new_lines` therefore copies the lines that are new in it to a
+landing folder, as files of their own, and the streams read that folder.  Every query keeps
+its progress in a checkpoint in the shared checkpoint folder, so a stopped query resumes
+where it left off.
 
 * :func:`start_ingest` appends every line passing the order drop rules, cleaned, to a
   Parquet change table.  The file sink commits each micro-batch through its own log, so
   with the checkpoint each line lands exactly once across restarts.
-* :func:`start_order_state` keeps one current row per order: each micro-batch is merged
-  into the stored state table by keeping, per order, the line with the newest
+* :func:`start_order_state` keeps one current row per order: each micro-batch adds its
+  newest line per order to a change log, and a reader takes the line with the greatest
   (batch_date, file_name, line_no).  A maximum is idempotent, so a micro-batch replayed
   after a failure changes nothing, and a late line never replaces a newer one.
 * :func:`start_daily_status_counts` keeps running line counts and amounts per (file day,
-  status), and distinct orders per (file day, status), with a 14-day watermark on the
-  file day bounding the state.  Both results are small (days x statuses) and are upserted
-  into stored tables by key, so replays are harmless too.
+  status), a small state that no line is too late for, and the distinct orders per (file
+  day, status) in a table with one part per file day, of which only the days that a
+  micro-batch touches are written.  Replays are harmless in both.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from bazaarflow.operators.columns import rename_columns
 from bazaarflow.plans.bronze import ORDER_RENAMES
@@ -31,11 +32,9 @@ from bazaarflow.functions.text import trim_text
 from bazaarflow.plans.silver import clean_order_lines, order_line_passes
 from bazaarflow.plans.updates import LINE_COLUMNS, ORDER_COLUMNS
 from bazaarflow.schemas import RAW_ORDER_UPDATES
+from bazaarflow.sources.parts import ChangeLog, PartedTable
 from bazaarflow.sources.tables import TableStore
 
-# Lines arrive up to 14 days after the day their file covers.  A line as old as the watermark
-# itself is discarded, so the watermark trails by one day more.
-LATENESS = "15 days"
 STATE_COLUMNS = ["Order_ID", *LINE_COLUMNS, *[c for c in ORDER_COLUMNS if c != "Order_ID"]]
 
 
@@ -47,6 +46,24 @@ def read_update_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
+def land_new_lines(lines: DataFrame, landing: str) -> None:
+    """Append those of ``lines`` to the landing folder that it doesn't hold yet.
+
+    (``file_name``, ``line_no``) identifies a line.  Only update files that have grown since
+    are compared line by line.  A stop part-way is harmless: what has landed is known by its
+    lines, and the next run brings the rest."""
+    try:
+        landed = lines.sparkSession.read.schema(RAW_ORDER_UPDATES).parquet(landing)
+    except AnalysisException:
+        lines.write.parquet(landing)
+        return
+    count = F.count(F.lit(1)).alias("n")
+    grown = lines.groupBy("file_name").agg(count).join(landed.groupBy("file_name").agg(count), ["file_name", "n"], "left_anti").select("file_name")
+    new = lines.join(grown, "file_name", "left_semi").join(landed.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    if not new.isEmpty():
+        new.select(*RAW_ORDER_UPDATES.names).write.mode("append").parquet(landing)
+
+
 def clean_passing_lines(lines: DataFrame) -> DataFrame:
     """Lines cleaned as silver cleans an order line; failing lines removed."""
     cleaned = clean_order_lines(rename_columns(lines, ORDER_RENAMES))
@@ -82,15 +99,17 @@ def newest_per_order(lines: DataFrame) -> DataFrame:
     return newest.select("Order_ID", "r.*")
 
 
+def order_state(store: TableStore, table: str) -> ChangeLog:
+    """The log behind the current rows; ``read()`` gives one row per order."""
+    return ChangeLog(store, table, newest_per_order)
+
+
 def start_order_state(stream: DataFrame, store: TableStore, table: str, checkpoint: str) -> StreamingQuery:
     """Keep ``table`` in ``store`` as the current row per order."""
+    state = order_state(store, table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = clean_passing_lines(batch).select(*STATE_COLUMNS)
-        if store.exists(table):
-            incoming = store.read(table).select(*STATE_COLUMNS).unionByName(incoming)
-        store.write(newest_per_order(incoming), table, "Current row per order from the update stream",
-                    {"quality": "silver", "stream.batch": str(batch_id)})
+        state.add(clean_passing_lines(batch).select(*STATE_COLUMNS), batch_id)
 
     return (
         stream.writeStream.foreachBatch(merge)
@@ -110,20 +129,6 @@ def _upsert_by_key(store: TableStore, table: str, rows: DataFrame, keys: list[st
                 {"quality": "silver", "stream.batch": str(batch_id)})
 
 
-def _last_batch(store: TableStore, table: str) -> int:
-    return int(json.loads(store.entry(table)["properties"]).get("stream.batch", -1))
-
-
-def _status_lines(stream: DataFrame) -> DataFrame:
-    return stream.select(
-        F.col("batch_date"),
-        F.col("batch_date").cast("timestamp").alias("_day"),
-        trim_text("Order_Status").alias("Order_Status"),
-        "Order_ID",
-        "Total_Amount",
-    ).withWatermark("_day", LATENESS)
-
-
 def start_daily_status_counts(
     stream: DataFrame, store: TableStore, table: str, checkpoint: str
 ) -> tuple[StreamingQuery, StreamingQuery]:
@@ -131,29 +136,27 @@ def start_daily_status_counts(
     orders per (file day, status) in ``<table>_orders``; read them with
     :func:`daily_status_counts`."""
     keys = ["batch_date", "Order_Status"]
-    lines = _status_lines(stream)
+    lines = stream.select("batch_date", trim_text("Order_Status").alias("Order_Status"), "Order_ID", "Total_Amount")
 
-    totals = lines.groupBy("_day", "batch_date", "Order_Status").agg(
+    totals = lines.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum(F.col("Total_Amount").cast("decimal(38,6)")).alias("total_amount"),
     )
 
     def upsert_totals(batch: DataFrame, batch_id: int) -> None:
-        _upsert_by_key(store, f"{table}_lines", batch.drop("_day"), keys, batch_id)
+        _upsert_by_key(store, f"{table}_lines", batch, keys, batch_id)
 
-    first_lines = lines.filter(F.col("Order_ID").isNotNull()).dropDuplicates(["_day", "Order_Status", "Order_ID"])
+    seen = PartedTable(store, f"{table}_seen", "batch_date")
 
     def add_orders(batch: DataFrame, batch_id: int) -> None:
-        name = f"{table}_orders"
-        if store.exists(name) and _last_batch(store, name) >= batch_id:
-            return  # already added: this micro-batch is a replay after a failure
-        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("order_count"))
-        if store.exists(name):
-            counts = store.read(name).unionByName(counts).groupBy(*keys).agg(
-                F.sum("order_count").cast("bigint").alias("order_count")
-            )
-        store.write(counts, name, "Distinct orders per day and status from the update stream",
-                    {"quality": "silver", "stream.batch": str(batch_id)})
+        new = batch.filter("Order_ID is not null").select(*keys, "Order_ID").distinct()
+        days = [row[0] for row in new.select("batch_date").distinct().collect()]
+        if not days:
+            return
+        known = seen.read(new.schema).filter(F.col("batch_date").isin(days))
+        seen.replace(known.unionByName(new).distinct(), days)
+        counts = seen.read().filter(F.col("batch_date").isin(days)).groupBy(*keys).agg(F.count(F.lit(1)).alias("order_count"))
+        _upsert_by_key(store, f"{table}_orders", counts, keys, batch_id)
 
     q1 = (
         totals.writeStream.foreachBatch(upsert_totals)
@@ -163,8 +166,7 @@ def start_daily_status_counts(
         .start()
     )
     q2 = (
-        first_lines.writeStream.foreachBatch(add_orders)
-        .outputMode("append")
+        lines.writeStream.foreachBatch(add_orders)
         .option("checkpointLocation", checkpoint + "/orders")
         .trigger(availableNow=True)
         .start()
@@ -196,7 +198,9 @@ def daily_status_counts(store: TableStore, table: str) -> DataFrame:
 __all__ = [
     "clean_passing_lines",
     "daily_status_counts",
+    "land_new_lines",
     "newest_per_order",
+    "order_state",
     "read_change_table",
     "read_update_stream",
     "start_daily_status_counts",

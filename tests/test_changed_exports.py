@@ -5,11 +5,14 @@ import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaarflow.jobs import analytics, pipeline, updates
 from bazaarflow.jobs.context import Pipeline, default_database
 from bazaarflow.plans import models
 from bazaarflow.sources.exports import read_csv
+from bazaarflow.sources.parts import PartedTable
+from bazaarflow.sources.tables import TableStore
 
 EXPORTS = ["raw_customers", "raw_products", "raw_orders", "raw_payments", "raw_order_updates"]
 
@@ -83,3 +86,16 @@ def test_later_orders_do_not_change_an_orders_history(spark):
     full = {r[0]: r for r in models.order_return_features(order_rows(spark, rows), products, customers).select(*names).collect()}
     assert all(full[r[0]] == r for r in early)
     assert full[1][1] == 0 and full[3][2] == 1.0 and full[9][1] == 0
+
+
+def test_a_merge_writes_the_rows_of_new_files_only(spark, raw_dir, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/raw_order_updates.parquet")
+    newest = lines.agg(F.max("file_name")).first()[0]
+    replace(spark, raw_dir, "raw_order_updates", lines.where(F.col("file_name") != newest))
+    updates.incremental_order_upsert(spark, raw_dir, "one_more_file")
+    replace(spark, raw_dir, "raw_order_updates", lines)
+    merged = updates.incremental_order_upsert(spark, raw_dir, "one_more_file")
+    added = PartedTable(TableStore(spark, "one_more_file"), updates.CHANGES, "batch", T.LongType()).read().where("batch = 2")
+    assert {r[0] for r in added.select("_version_file_name").distinct().collect()} == {newest}
+    assert merged.count() == updates.incremental_order_upsert(spark, small_dir, "all_files").count()
+    assert updates.incremental_order_upsert(spark, raw_dir, "one_more_file").count() == merged.count()

@@ -12,7 +12,7 @@ from bazaarflow.jobs.context import Pipeline
 from bazaarflow.jobs.pipeline import REPORTS
 from bazaarflow.plans import gold, updates
 from bazaarflow.plans.report_history import report_rows
-from bazaarflow.sources.dated import DatedTable
+from bazaarflow.sources.parts import PartedTable
 from bazaarflow.sources.tables import TableStore
 
 
@@ -49,20 +49,20 @@ def test_running_a_day_again_replaces_only_that_day(spark, small_dir):
     first, second, third = (dt.date(2026, 2, k) for k in (1, 2, 3))
     database = "history_rerun"
     report_history.stored_report_history(spark, small_dir, [first, second], database)
-    table = DatedTable(TableStore(spark, database), report_history.HISTORY, "run_date")
-    versions = dict(table.days().collect())
+    table = PartedTable(TableStore(spark, database), report_history.HISTORY, "run_date")
+    versions = dict(table.parts().collect())
     again = report_history.stored_report_history(spark, small_dir, [second, third], database)
     assert {r[0] for r in again.select("run_date").distinct().collect()} == {second, third}
-    renewed = dict(table.days().collect())
+    renewed = dict(table.parts().collect())
     assert renewed[first] == versions[first] and renewed[second] > versions[second] and third in renewed
     changes = report_history.report_changes(spark, small_dir, first, third, database)
     assert changes.count() > 0 and changes.filter("change is null and before_value is not null and after_value is not null").isEmpty()
 
 
 def test_a_write_that_was_never_published_is_not_read(spark, monkeypatch):
-    table = DatedTable(TableStore(spark, "history_stopped"), "figures", "day")
+    table = PartedTable(TableStore(spark, "history_stopped"), "figures", "day")
     day, other = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
-    assert table.days().isEmpty()
+    assert table.parts().isEmpty()
     schema = "day date, value int"
     table.replace(spark.createDataFrame([(day, 1), (other, 2)], schema), [day, other])
 

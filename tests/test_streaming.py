@@ -1,6 +1,6 @@
 """Streaming jobs: the final tables equal the batch answer, whether all lines arrive at
-once or file by file in arrival order (so the watermark advances between micro-batches),
-and a restart neither loses nor repeats a line."""
+once, file by file, or as an export that grows between runs, and a restart neither loses
+nor repeats a line."""
 
 import os
 
@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bazaarflow.jobs import streams
+from bazaarflow.sources.parts import ChangeLog
 from bazaarflow.sources.tables import TableStore
 from bazaarflow.streaming import order_updates
 from tests.sqlcheck import differences
@@ -49,7 +50,7 @@ def test_file_by_file_arrival(spark, small_dir, arrival_folder, tmp_path):
     order_updates.start_ingest(stream(), sink, ck + "/ingest").awaitTermination()
     assert differences(order_updates.read_change_table(spark, sink), small_dir, "streaming_order_ingest") is None
     order_updates.start_order_state(stream(), store, "state", ck + "/state").awaitTermination()
-    assert differences(store.read("state"), small_dir, "streaming_order_state") is None
+    assert differences(order_updates.order_state(store, "state").read(), small_dir, "streaming_order_state") is None
     for q in order_updates.start_daily_status_counts(stream(), store, "counts", ck + "/counts"):
         q.awaitTermination()
     assert differences(order_updates.daily_status_counts(store, "counts"), small_dir, "streaming_daily_status_counts") is None
@@ -68,3 +69,20 @@ def test_restart_neither_loses_nor_repeats(spark, small_dir, arrival_folder, tmp
         os.link(os.path.join(arrival_folder, name), partial / name)
     order_updates.start_ingest(order_updates.read_update_stream(spark, str(partial)), sink, ck).awaitTermination()
     assert differences(order_updates.read_change_table(spark, sink), small_dir, "streaming_order_ingest") is None
+
+
+@pytest.mark.parametrize("by_arrival, shares", [(True, (0.4, 0.7, 1.0)), (False, (0.5, 1.0))])
+def test_an_export_that_grows_is_followed(spark, small_dir, tmp_path, monkeypatch, by_arrival, shares):
+    monkeypatch.setattr(ChangeLog, "FOLD_AFTER", 2)
+    lines = pq.read_table(os.path.join(small_dir, "raw_order_updates.parquet"))
+    if by_arrival:
+        lines = lines.sort_by("received_at")
+    jobs = [streams.streaming_order_ingest, streams.streaming_order_state, streams.streaming_daily_status_counts]
+    for share in shares:
+        part = lines.slice(0, int(share * len(lines))) if by_arrival else lines.slice(int((1 - share) * len(lines)))
+        pq.write_table(part, tmp_path / "raw_order_updates.parquet")
+        spark.catalog.refreshByPath(str(tmp_path / "raw_order_updates.parquet"))
+        results = [job(spark, str(tmp_path)) for job in jobs]
+        assert results[0].count() == results[0].select("file_name", "line_no").distinct().count()
+    for job, result in zip(jobs, results):
+        assert differences(result, small_dir, job.__name__) is None
