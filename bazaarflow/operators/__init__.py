@@ -23,6 +23,7 @@ from bazaarflow.operators.relational import (
     sort_rows,
     star_join,
     top_k,
+    total_by_attributes,
     top_n_with_ties,
 )
 
@@ -51,5 +52,6 @@ __all__ = [
     "stamp_layer",
     "star_join",
     "top_k",
+    "total_by_attributes",
     "top_n_with_ties",
 ]

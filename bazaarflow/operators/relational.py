@@ -42,6 +42,23 @@ def join_aggregate(dim: DataFrame, fact: DataFrame, key: str, aggs: Sequence[Col
     return dim.join(fact.groupBy(key).agg(*aggs), on=key, how="left")
 
 
+def total_by_attributes(
+    fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]], totals: Mapping[str, Column], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Sums of ``totals`` per attribute of each ``(dimension, key, attribute)`` in ``lookups``
+    and per column of ``keep``.
+
+    Facts are summed per key before each join and again after it, so a join meets one row
+    per combination of what is left: a hot customer or product shrinks to few rows however
+    many facts it has."""
+    groups = [*keep, *[key for _, key, _ in lookups]]
+    out = fact.groupBy(*groups).agg(*[F.sum(value).alias(name) for name, value in totals.items()])
+    for dim, key, attribute in lookups:
+        groups[groups.index(key)] = attribute
+        out = lookup_join(out, dim, key, [attribute]).groupBy(*groups).agg(*[F.sum(name).alias(name) for name in totals])
+    return out
+
+
 def group_metrics(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
     """Group by ``keys`` (nulls form groups) and compute named measures."""
     return df.groupBy(*keys).agg(*[m.alias(name) for name, m in measures.items()])

@@ -21,7 +21,7 @@ from bazaarflow.functions.metrics import (
     stock_status,
 )
 from bazaarflow.operators.columns import stamp_layer
-from bazaarflow.operators.relational import join_aggregate, lookup_join
+from bazaarflow.operators.relational import join_aggregate, lookup_join, total_by_attributes
 
 # Days the orders are assumed to span when turning units sold into a daily rate.
 SALES_PERIOD_DAYS = 365
@@ -32,31 +32,19 @@ def gold_revenue_by_category_city(
 ) -> DataFrame:
     """Revenue, order count, mean order, discount and tax per (Category, City).
 
-    Orders get their category, are totalled per (customer, category) -- a map-side
-    partial aggregate, so the bulk buyer shrinks to one row per category -- and only
-    those totals meet the customers for the city, then are summed per (category, city).
-    Sums are exact decimals, so totalling in two steps changes no cent."""
-    money = MONEY_DECIMAL
-    with_category = lookup_join(
-        orders.select("Order_ID", "Customer_ID", "Product_ID", "Total_Amount", "Discount_Amount", "Tax_Amount"),
-        products,
-        "Product_ID",
-        ["Category"],
-    )
-    per_customer = with_category.groupBy("Customer_ID", "Category").agg(
-        F.sum(F.col("Total_Amount").cast(money)).alias("_revenue"),
-        F.count("Total_Amount").alias("_amounts"),
-        F.count("Order_ID").alias("_orders"),
-        F.sum(F.col("Discount_Amount").cast(money)).alias("_discount"),
-        F.sum(F.col("Tax_Amount").cast(money)).alias("_tax"),
-    )
-    with_city = lookup_join(per_customer, customers, "Customer_ID", ["City"])
-    summary = with_city.groupBy("Category", "City").agg(
-        F.sum("_revenue").alias("_revenue"),
-        F.sum("_amounts").alias("_amounts"),
-        F.sum("_orders").alias("total_orders"),
-        F.sum("_discount").alias("_discount"),
-        F.sum("_tax").alias("_tax"),
+    Orders are totalled per (customer, product), then per (product, city), and only then
+    per (category, city): neither the bulk buyer's orders nor the best seller's reach a
+    join one by one.  Sums are exact decimals, so totalling in steps changes no cent."""
+    summary = total_by_attributes(
+        orders,
+        [(customers, "Customer_ID", "City"), (products, "Product_ID", "Category")],
+        {
+            "_revenue": F.col("Total_Amount").cast(MONEY_DECIMAL),
+            "_amounts": F.col("Total_Amount").isNotNull().cast("bigint"),
+            "total_orders": F.col("Order_ID").isNotNull().cast("bigint"),
+            "_discount": F.col("Discount_Amount").cast(MONEY_DECIMAL),
+            "_tax": F.col("Tax_Amount").cast(MONEY_DECIMAL),
+        },
     )
     result = summary.select(
         "Category",

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaarflow.functions.metrics import exact_sum
-from bazaarflow.operators.relational import join_keep_left
+from bazaarflow.functions.metrics import MONEY_DECIMAL, exact_sum
+from bazaarflow.operators.relational import join_keep_left, total_by_attributes
 
 # Order attributes attached to each payment.
 ORDER_ATTRIBUTES = ["Customer_ID", "Product_ID", "Order_Date", "Total_Amount", "Order_Status"]
@@ -129,18 +129,15 @@ def refund_rate_by_category(payments: DataFrame, orders: DataFrame, products: Da
     """Refunded amount against revenue per product category: payments reach their
     category through their order.  Both sides are totalled per category before they
     meet, so the join is between two small summaries."""
-    order_category = orders.select("Order_ID", "Product_ID", "Total_Amount").join(
-        products.select("Product_ID", "Category"), "Product_ID", "left"
-    )
-    revenue = order_category.groupBy("Category").agg(
-        F.count(F.lit(1)).alias("order_count"), exact_sum("Total_Amount", scale=None).alias("total_revenue")
-    )
-    refunds = (
-        payments.filter(F.col("Refund_Amount") > 0)
-        .join(order_category.select("Order_ID", "Category"), "Order_ID", "inner")
-        .groupBy("Category")
-        .agg(F.count(F.lit(1)).alias("refunds"), exact_sum("Refund_Amount", scale=None).alias("refunded_amount"))
-    )
+    category = [(products, "Product_ID", "Category")]
+
+    def total(rows: DataFrame, count: str, amount: str, column: str) -> DataFrame:
+        summary = total_by_attributes(rows, category, {count: F.lit(1), amount: F.col(column).cast(MONEY_DECIMAL)})
+        return summary.withColumn(amount, F.col(amount).cast("double"))
+
+    revenue = total(orders, "order_count", "total_revenue", "Total_Amount")
+    refunded = payments.filter(F.col("Refund_Amount") > 0).join(orders.select("Order_ID", "Product_ID"), "Order_ID")
+    refunds = total(refunded, "refunds", "refunded_amount", "Refund_Amount")
     joined = revenue.join(refunds, revenue["Category"].eqNullSafe(refunds["Category"]), "left").select(
         revenue["Category"], "order_count", "total_revenue",
         F.coalesce("refunds", F.lit(0)).cast("bigint").alias("refunds"),

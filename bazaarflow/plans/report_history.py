@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaarflow.functions.metrics import MONEY_DECIMAL, days_of_cover, exact_ratio, spend_segment, stock_status
-from bazaarflow.operators.relational import lookup_join
+from bazaarflow.operators.relational import lookup_join, total_by_attributes
 from bazaarflow.plans import reports
 from bazaarflow.plans.gold import CUSTOMER_ATTRIBUTES, SALES_PERIOD_DAYS, gold_payment_analytics
 from bazaarflow.plans.updates import ORDER_COLUMNS, utc_day
@@ -103,13 +103,9 @@ def _measures(changes: DataFrame) -> DataFrame:
 def _revenue_by_category_city(measures: DataFrame, products: DataFrame, customers: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     sums = ["revenue", "orders", "discount", "discounts"]
 
-    def total(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys, "place").agg(*[F.sum(c).alias(c) for c in sums])
-
-    # Totals per product, then per customer, meet the lookups instead of single orders.
-    per_product = total(measures, "Customer_ID", "Product_ID")
-    per_customer = total(lookup_join(per_product, products, "Product_ID", ["Category"]), "Customer_ID", "Category")
-    groups = totals_by_day(lookup_join(per_customer, customers, "Customer_ID", ["City"]), ["Category", "City"], sums, days)
+    lookups = [(customers, "Customer_ID", "City"), (products, "Product_ID", "Category")]
+    summary = total_by_attributes(measures, lookups, {c: F.col(c) for c in sums}, ["place"])
+    groups = totals_by_day(summary, ["Category", "City"], sums, days)
     return groups.select(
         DAY,
         "Category",

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarflow.functions.metrics import exact_sum
-from bazaarflow.operators.relational import lookup_join, rank_within, share_of_total, top_n_with_ties
+from bazaarflow.functions.metrics import MONEY_DECIMAL, exact_sum
+from bazaarflow.operators.relational import lookup_join, rank_within, share_of_total, top_n_with_ties, total_by_attributes
 
 # Order statuses with their own pivot column; any other value counts as other_status.
 PIVOT_STATUSES = ("Delivered", "Shipped", "Pending", "Returned", "Cancelled")
@@ -41,12 +41,10 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
 
 def monthly_category_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units and revenue per calendar month and product category."""
-    enriched = lookup_join(orders, products, "Product_ID", ["Category"])
-    return enriched.groupBy(_month("Order_Date").alias("order_month"), "Category").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("Quantity").cast("bigint").alias("units"),
-        _revenue(),
-    )
+    totals = {"order_count": F.lit(1), "units": F.col("Quantity"), "total_revenue": F.col("Total_Amount").cast(MONEY_DECIMAL)}
+    monthly = orders.withColumn("order_month", _month("Order_Date"))
+    summary = total_by_attributes(monthly, [(products, "Product_ID", "Category")], totals, ["order_month"])
+    return summary.withColumn("total_revenue", F.col("total_revenue").cast("double"))
 
 
 def revenue_by_payment_mode(orders: DataFrame) -> DataFrame:
@@ -88,11 +86,10 @@ def cumulative_monthly_revenue(orders: DataFrame) -> DataFrame:
 
 def category_status_pivot(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Order counts per category, one column per order status plus ``other_status``."""
-    enriched = lookup_join(orders, products, "Product_ID", ["Category"])
-    status = F.col("Order_Status")
-    counts = [F.count_if(status == s).alias(s.lower()) for s in PIVOT_STATUSES]
-    other = F.count_if(status.isNull() | ~status.isin(*PIVOT_STATUSES)).alias("other_status")
-    return enriched.groupBy("Category").agg(*counts, other)
+    status = F.coalesce("Order_Status", F.lit(""))
+    counts = {s.lower(): (status == s).cast("int") for s in PIVOT_STATUSES}
+    counts["other_status"] = (~status.isin(*PIVOT_STATUSES)).cast("int")
+    return total_by_attributes(orders, [(products, "Product_ID", "Category")], counts)
 
 
 def _by_customer_attribute(orders: DataFrame, customers: DataFrame, attribute: str) -> DataFrame:
@@ -124,14 +121,9 @@ def device_channel_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame
 def state_category_rollup(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue by (State, Category), with state subtotals (level 1) and a grand total
     (level 2); ``level`` tells a subtotal from a null group."""
-    with_category = lookup_join(orders.select("Customer_ID", "Product_ID", "Total_Amount"), products, "Product_ID", ["Category"])
-    # Totals per (customer, category) first: the customer join then meets at most one
-    # row per buyer and category, however many orders the buyer placed.
-    per_customer = with_category.groupBy("Customer_ID", "Category").agg(
-        F.count(F.lit(1)).alias("_orders"), F.sum(F.col("Total_Amount").cast("decimal(38,6)")).alias("_revenue")
-    )
-    enriched = lookup_join(per_customer, customers, "Customer_ID", ["State"])
-    rolled = enriched.rollup("State", "Category").agg(
+    totals = {"_orders": F.lit(1), "_revenue": F.col("Total_Amount").cast(MONEY_DECIMAL)}
+    summary = total_by_attributes(orders, [(customers, "Customer_ID", "State"), (products, "Product_ID", "Category")], totals)
+    rolled = summary.rollup("State", "Category").agg(
         F.grouping_id().alias("_gid"),
         F.sum("_orders").cast("bigint").alias("order_count"),
         F.sum("_revenue").cast("double").alias("total_revenue"),
@@ -142,12 +134,10 @@ def state_category_rollup(orders: DataFrame, customers: DataFrame, products: Dat
 
 def discount_level_analysis(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, revenue and discount per catalog discount percentage of the product."""
-    enriched = lookup_join(orders, products, "Product_ID", ["Discount_Pct"])
-    summary = enriched.groupBy("Discount_Pct").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        _revenue(),
-        exact_sum("Discount_Amount", scale=None).alias("total_discount"),
-    )
+    money = {"total_revenue": "Total_Amount", "total_discount": "Discount_Amount"}
+    totals = {"order_count": F.lit(1), **{name: F.col(c).cast(MONEY_DECIMAL) for name, c in money.items()}}
+    summary = total_by_attributes(orders, [(products, "Product_ID", "Discount_Pct")], totals)
+    summary = summary.withColumns({name: F.col(name).cast("double") for name in money})
     rate = F.when(F.col("total_revenue") != 0, F.col("total_discount") * 100 / F.col("total_revenue"))
     return summary.withColumn("discount_rate_pct", rate)
 
@@ -199,11 +189,7 @@ def category_monthly_growth(orders: DataFrame, products: DataFrame) -> DataFrame
     """Revenue per category and month with the previous month's revenue and the growth
     in percent.  The window runs per category over its monthly rows, so its size is the
     number of months, not of orders."""
-    monthly = (
-        lookup_join(orders.filter(F.col("Order_Date").isNotNull()), products, "Product_ID", ["Category"])
-        .groupBy("Category", _month("Order_Date").alias("order_month"))
-        .agg(_revenue())
-    )
+    monthly = monthly_category_revenue(orders.filter(F.col("Order_Date").isNotNull()), products).select("Category", "order_month", "total_revenue")
     previous = F.lag("total_revenue").over(Window.partitionBy("Category").orderBy("order_month"))
     return monthly.withColumn("previous_revenue", previous).withColumn(
         "growth_pct",

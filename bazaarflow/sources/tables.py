@@ -81,7 +81,7 @@ class TableStore:
         writer.save(location)
         stored = self.spark.read.parquet(location)
         self._publish(name, version, location, int(rows.get["rows"]), comment, properties or {})
-        self._register(name, location, stored.schema, comment, properties or {})
+        self._register(name, location, comment, properties or {})
         return stored
 
     def _publish(self, name, version, location, row_count, comment, properties) -> None:
@@ -94,21 +94,20 @@ class TableStore:
         )
         self._committed[name] = dict(zip(MANIFEST_SCHEMA.names, record))
 
-    def _register(self, name: str, location: str, schema: T.StructType, comment: str, properties: dict) -> None:
-        """Point ``<database>.<name>`` at the new version: a metadata-only location swap
-        when the schema is unchanged, else the table is re-created."""
+    def _register(self, name: str, location: str, comment: str, properties: dict) -> None:
+        """Point ``<database>.<name>`` at the new version.  The name is a view over the version's
+        files, replaced in one step, so a reader always finds it, also when columns change."""
         spark = self.spark
-        qualified = f"`{self.database}`.`{name}`"
         props = {**properties, "pipeline.version": location.rsplit("/", 1)[-1], "comment": comment}
         rendered = ", ".join(f"'{k}' = '{_quote(str(v))}'" for k, v in props.items())
-        if spark.catalog.tableExists(f"{self.database}.{name}") and spark.table(qualified).schema == schema:
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-            spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({rendered})")
-            return
         if not spark.catalog.databaseExists(self.database):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}' TBLPROPERTIES ({rendered})")
+        elif spark.catalog.tableExists(f"{self.database}.{name}") and spark.catalog.getTable(f"{self.database}.{name}").tableType != "VIEW":
+            spark.sql(f"DROP TABLE `{self.database}`.`{name}`")  # a name kept by an older release
+        spark.sql(
+            f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` COMMENT '{_quote(comment)}' TBLPROPERTIES ({rendered}) "
+            f"AS SELECT * FROM parquet.`{location}`"
+        )
 
     # -- reading ---------------------------------------------------------------------
     def _published(self, name: str) -> dict | None:
