@@ -1,18 +1,26 @@
-"""Main text of web pages: markup first, then what all pages of a host repeat.
+"""Main text of web pages: markup first, then what the pages of a host repeat.
 
 Markup tells most blocks apart: paragraphs inside an article are text; menus, headers, footers,
-forms, adverts and the like are not.  Blocks that it leaves open (loose text inside an article,
-and all unmarked blocks of a page without one) are judged by repetition.  Each run of a few words
-is hashed, and Spark counts on how many pages of the whole host it stands.  An open block that
-common runs cover is boilerplate; a block of its own words is kept.
-
-On a host of many thousand pages everyday phrases recur by chance, so there a run is common only
-from a small share of the pages on.  Pages are parsed anew in each pass: that is cheaper than to
-store or move their text.
+forms, adverts and the like are not.  Only an element's own tag and whole class names count, so a
+wrapper called ``content-sidebar-wrap`` doesn't take its article with it.  Blocks that markup leaves
+open (loose text inside an article, and all unmarked blocks of a page without one) are judged by
+repetition.
+
+For that, the open blocks of all pages of a host form one stream of words, in which block ends have
+marks of their own.  Prefix doubling, as used to build suffix arrays, names every position after the
+``RUN`` words and marks that follow: two positions have the same name if their suffixes agree so far.
+Names are hashes, so they mean the same in all tasks and Spark brings equal ones together.  A name
+found on ``SHARED_PAGES`` distinct pages starts a repeated passage; longer passages are chains of such
+positions.  An open block that passages cover is boilerplate, one of its own words is kept.  Pages
+with the same open text count as one, so a page under several addresses isn't taken for boilerplate,
+and a page of which nothing would be left keeps its text.
+
+Pages are parsed anew in each pass: that is cheaper than to store or move their text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from dataclasses import dataclass, field
@@ -23,22 +31,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarflow.llm.common import read_table, settle
-from bazaarflow.llm.words import blocks, find_words, mix, span_hashes, text_bytes, window_hashes
+from bazaarflow.llm.words import blocks, find_words, mix, span_hashes, text_bytes
 
-RUN_WORDS = 4
-SHARED_PAGES = 3  # a common run stands on this many pages of its host at least
-SHARED_SHARE = 0.001  # and on this share of them
+RUN = 8
+MARKS = 4  # at each end of a block, so that a run fits around a single word
+SHARED_PAGES = 3  # of two pages with common text, one may be an edited copy of the other
 COVERED_SHARE = 0.7
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|iframe|svg|textarea|title)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>"
     r"|<[!?/][^>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
 _HINT = re.compile(r"\b(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
-_WORD = re.compile(r"[a-z]+")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -46,13 +53,17 @@ INLINE = set(
     " strong sub sup time tt u var wbr".split()
 )
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split())
-ASIDE_TAGS = set("nav footer aside form button select menu dialog head object audio video canvas".split())
-ASIDE_WORDS = set(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices"
-    " newsletter subscribe subscription signup sidebar nav navbar navigation menu breadcrumb breadcrumbs footer comment comments respond"
-    " replies disqus social share sharing related recommended recommendations popup modal overlay login search searchbox pagination pager"
-    " toolbar widget complementary contentinfo alert".split()
+ASIDE_TAGS = set("nav footer aside button select menu dialog head object audio video canvas".split())
+# Whole class names, roles and (of containers) ids of what is not main text.
+ASIDE_NAMES = set(
+    "ad ads advert adverts advertisement advertising ad-slot ad-banner ad-container sponsor sponsored promo promotion banner"
+    " cookie cookies cookie-banner cookie-notice consent gdpr notice notices alert popup modal overlay newsletter newsletter-signup"
+    " subscribe subscription signup login search searchbox search-form sidebar site-sidebar nav navbar navigation main-nav site-nav"
+    " nav-menu menu toolbar breadcrumb breadcrumbs pagination pager footer site-footer page-footer comment comments comment-list"
+    " comments-area comment-respond respond replies disqus social social-links social-share share share-buttons sharing related"
+    " related-posts related-articles recommended recommendations widget widget-area complementary contentinfo".split()
 )
+HEADER_NAMES = set("header masthead site-header page-header".split())
 
 
 @dataclass
@@ -65,6 +76,7 @@ class Block:
 class _Element:
     tag: str
     aside: bool
+    form: bool  # a form may hold a whole page, so an article inside it is text again
     article: bool
     paragraph: bool
 
@@ -73,7 +85,7 @@ class _Element:
 class _Page:
     blocks: list[Block] = field(default_factory=list)
     pieces: list[str] = field(default_factory=list)
-    stack: list[_Element] = field(default_factory=lambda: [_Element("", False, False, False)])
+    stack: list[_Element] = field(default_factory=lambda: [_Element("", False, False, False, False)])
     has_article: bool = False
 
     def end_block(self) -> None:
@@ -81,7 +93,7 @@ class _Page:
         self.pieces.clear()
         if text:
             at = self.stack[-1]
-            verdict = "drop" if at.aside else "keep" if at.article and at.paragraph else "open" if at.article else "outside"
+            verdict = "drop" if at.aside or at.form else "keep" if at.article and at.paragraph else "open" if at.article else "outside"
             self.blocks.append(Block(verdict, text))
 
 
@@ -95,8 +107,10 @@ def _is_aside(tag: str, rest: str, in_article: bool) -> bool:
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                 return True
-        elif ASIDE_WORDS & set(_WORD.findall(value)) or not in_article and {"header", "masthead"} & set(_WORD.findall(value)):
-            return tag not in ("html", "body", "article", "main")
+        elif tag not in ("html", "body", "main") and not (name == "id" and tag in PARAGRAPHS):
+            own = set(value.split())
+            if own & ASIDE_NAMES or not in_article and own & HEADER_NAMES:
+                return True
     return False
 
 
@@ -129,7 +143,8 @@ def page_blocks(source: str) -> list[Block]:
             page.has_article |= main
             aside = above.aside or _is_aside(tag, match["rest"], above.article)
             paragraph = tag in PARAGRAPHS or above.paragraph and tag not in ("div", "section")
-            page.stack.append(_Element(tag, aside, above.article or main, paragraph))
+            form = tag == "form" or above.form and not main
+            page.stack.append(_Element(tag, aside, form, above.article or main, paragraph))
     page.pieces.append(source[last:])
     page.end_block()
     for block in page.blocks:
@@ -139,23 +154,40 @@ def page_blocks(source: str) -> list[Block]:
 
 
 @dataclass
-class _Runs:
-    hashes: np.ndarray  # of each run of words in a page, different for each host
-    start: np.ndarray  # its first word
-    page: np.ndarray  # the page that it is in
-    is_open: np.ndarray  # whether an open block has one of its words
-    block: np.ndarray  # the block of each word
-
-
-def _find_runs(pages: list[list[Block]], hosts: np.ndarray) -> _Runs:
-    owner = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
-    data, bounds = text_bytes(pa.array([*(block.text for page in pages for block in page), ""], pa.string()))
+class _Stream:
+    names: np.ndarray  # of each position that a run starts at, different for each host
+    start: np.ndarray  # these positions
+    page: np.ndarray  # the page of each position
+    block: np.ndarray  # the open block of each position's word, -1 for marks
+
+
+def name_suffixes(tokens: np.ndarray, page: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A name for the first ``RUN`` tokens of each suffix that has so many in its page, and
+    where these suffixes start.  Each round doubles the length that the names cover."""
+    names, length = tokens, 1
+    while length < RUN:
+        names = mix(mix(names[:-length] + np.uint64(length)) + names[length:]) if len(names) > length else names[:0]
+        length *= 2
+    start = np.flatnonzero(page[: len(names)] == page[RUN - 1 :]) if len(names) else np.zeros(0, np.int64)
+    return names[start], start
+
+
+def _open_stream(pages: list[list[Block]], hosts: np.ndarray) -> _Stream:
+    """The open blocks of all pages, one after another, with marks around each."""
+    texts = [(k, block.text) for k, page in enumerate(pages) for block in page if block.verdict == "open"]
+    owner = np.array([k for k, _ in texts], np.int64)
+    data, bounds = text_bytes(pa.array([text for _, text in texts], pa.string()))
     words = find_words(data, bounds)
-    hashes, start = window_hashes(span_hashes(data, words.begin, words.end), owner[words.text], RUN_WORDS)
-    page = owner[words.text[start]]
-    is_open = np.array([block.verdict == "open" for page in pages for block in page], bool)[words.text]
-    touched = np.any([is_open[start + k] for k in range(RUN_WORDS)], axis=0)
-    return _Runs(mix(hashes ^ mix(hosts.view(np.uint64))[page]).view(np.int64), start, page, touched, words.text)
+    sizes = words.counts + 2 * MARKS
+    block = np.repeat(np.arange(len(texts)), sizes)
+    place = np.arange(len(block)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    inside = (place >= MARKS) & (place < sizes[block] - MARKS) if len(block) else np.zeros(0, bool)
+    tokens = np.zeros(len(block), np.uint64)
+    tokens[inside] = span_hashes(data, words.begin, words.end)
+    page = owner[block]
+    names, start = name_suffixes(tokens, page)
+    names = mix(names ^ mix(hosts.view(np.uint64))[page[start]]).view(np.int64)
+    return _Stream(names, start, page, np.where(inside, block, -1))
 
 
 def _parse(part: pa.RecordBatch) -> list[list[Block]]:
@@ -164,69 +196,70 @@ def _parse(part: pa.RecordBatch) -> list[list[Block]]:
 
 def _join_blocks(pages: list[list[Block]], hosts: np.ndarray, common: np.ndarray) -> list[str]:
     """The main text of each page; blocks are joined by an empty line."""
-    covered = np.zeros(sum(map(len, pages)))
+    covered = np.zeros(sum(block.verdict == "open" for page in pages for block in page))
     if len(common):
-        runs = _find_runs(pages, hosts)
-        start = runs.start[np.isin(runs.hashes, common)]
-        shared = np.zeros(len(runs.block), bool)
-        for k in range(RUN_WORDS):
-            shared[start + k] = True
-        counts = np.bincount(runs.block, minlength=len(covered))
-        covered = np.bincount(runs.block, weights=shared, minlength=len(covered)) / np.maximum(counts, 1)
+        stream = _open_stream(pages, hosts)
+        shared = np.zeros(len(stream.block) + RUN, np.int64)
+        start = stream.start[np.isin(stream.names, common)]
+        np.add.at(shared, start, 1)
+        np.add.at(shared, start + RUN, -1)
+        inside = stream.block >= 0
+        own = stream.block[inside]
+        repeated = np.cumsum(shared)[: len(inside)][inside] > 0
+        covered = np.bincount(own, weights=repeated, minlength=len(covered)) / np.maximum(np.bincount(own, minlength=len(covered)), 1)
     share = iter(covered)
-    kept = [[b.text for b, own in zip(page, share) if b.verdict == "keep" or b.verdict == "open" and own < COVERED_SHARE] for page in pages]
-    return ["\n\n".join(texts) for texts in kept]
+    texts = []
+    for page in pages:
+        judged = [(block, next(share) if block.verdict == "open" else 0.0) for block in page if block.verdict != "drop"]
+        kept = [block.text for block, own in judged if own < COVERED_SHARE]
+        texts.append("\n\n".join(kept or [block.text for block, _ in judged]))
+    return texts
 
 
-def hosts_to_judge(rows: DataFrame) -> DataFrame:
-    """``host, least``: hosts with open blocks, and on how many pages a common run stands."""
+def pages_to_judge(rows: DataFrame) -> DataFrame:
+    """``page, counts`` of the pages with open blocks.  Of several with the same open text on one
+    host, one counts."""
 
     def look(batches):
         for part in blocks(batches, "html"):
-            is_open = [any(block.verdict == "open" for block in page) for page in _parse(part)]
-            yield pa.RecordBatch.from_arrays([part.column("host"), pa.array(is_open, pa.bool_())], ["host", "open"])
+            texts = ["\n".join(block.text for block in page if block.verdict == "open") for page in _parse(part)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("page"), part.column("host"), pa.array([hashlib.sha256(text.encode()).digest() if text else None for text in texts], pa.binary())], ["page", "host", "text"]
+            )
 
-    hosts = rows.select("host", "html").mapInArrow(look, "host long, open boolean").groupBy("host")
-    hosts = hosts.agg(F.count("*").alias("pages"), F.max("open").alias("open")).where("open")
-    return hosts.select("host", F.greatest(F.lit(SHARED_PAGES), F.ceil(F.col("pages") * SHARED_SHARE)).cast("long").alias("least"))
+    found = settle(rows.select("page", "host", "html").mapInArrow(look, "page long, host long, text binary").where("text is not null"))
+    chosen = found.groupBy("host", "text").agg(F.min("page").alias("page")).select("page", F.lit(True).alias("counts")).distinct()
+    return found.select("page").distinct().join(chosen, "page", "left").select("page", F.coalesce("counts", F.lit(False)).alias("counts"))
 
 
-def common_runs(rows: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``page, common``: the runs in a page's open blocks that are common on its host."""
+def common_passages(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    """``page, common``: the names in a page's open blocks that are repeated on its host."""
 
-    def count(batches):
-        for part in blocks(batches, "html"):
-            runs = _find_runs(_parse(part), part.column("host").to_numpy())
-            order = np.lexsort((runs.page, runs.hashes))
-            run, page = runs.hashes[order], runs.page[order]
-            new = np.ones(len(run), bool)
-            new[1:] = (run[1:] != run[:-1]) | (page[1:] != page[:-1])
-            run, first, pages = np.unique(run[new], return_index=True, return_counts=True)
-            least = part.column("least").to_numpy()[page[new][first]]
-            yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(pages), pa.array(least)], ["run", "pages", "least"])
-
-    def ask(batches):
+    def name(batches):
         for part in blocks(batches, "html"):
-            runs = _find_runs(_parse(part), part.column("host").to_numpy())
-            page = part.column("page").to_numpy()[runs.page[runs.is_open]]
-            yield pa.RecordBatch.from_arrays([pa.array(page), pa.array(runs.hashes[runs.is_open])], ["page", "run"])
+            stream = _open_stream(_parse(part), part.column("host").to_numpy())
+            page = stream.page[stream.start]
+            order = np.lexsort((page, stream.names))
+            names, page = stream.names[order], page[order]
+            new = np.ones(len(names), bool)
+            new[1:] = (names[1:] != names[:-1]) | (page[1:] != page[:-1])
+            own = part.select(["page", "counts"]).take(pa.array(page[new]))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(names[new])], ["page", "counts", "name"])
 
-    judged = rows.join(hosts, "host").select("host", "least", "page", "html")
-    counts = judged.mapInArrow(count, "run long, pages long, least long").groupBy("run")
-    common = counts.agg(F.sum("pages").alias("pages"), F.max("least").alias("least")).where("pages >= least").select("run")
-    return judged.mapInArrow(ask, "page long, run long").join(common, "run").groupBy("page").agg(F.collect_set("run").alias("common"))
+    names = rows.join(judged, "page").select("page", "counts", "host", "html").mapInArrow(name, "page long, counts boolean, name long")
+    common = names.where("counts").groupBy("name").count().where(F.col("count") >= SHARED_PAGES).select("name")
+    return names.join(common, "name").groupBy("page").agg(F.collect_set("name").alias("common"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for rows of ``page_id, url, html``; null html is empty."""
     host = F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    rows = pages.select("page_id", "url", "html", F.xxhash64(F.coalesce(host, F.lit(""))).alias("host"))
-    hosts = settle(hosts_to_judge(rows))
-    if hosts.isEmpty():
+    rows = pages.select("page_id", "url", "html", F.xxhash64(F.coalesce(host, F.lit(""))).alias("host"), F.xxhash64("page_id", "url", "html").alias("page"))
+    judged = settle(pages_to_judge(rows))
+    if judged.isEmpty():
         rows = rows.withColumn("common", F.lit(None).cast("array<long>"))
     else:
-        rows = rows.withColumn("page", F.xxhash64("page_id", "url", "html"))
-        rows = rows.join(common_runs(rows, hosts), "page", "left").select("page_id", "url", "html", "host", "common")
+        rows = rows.join(common_passages(rows, judged), "page", "left")
 
     def extract(batches):
         for part in blocks(batches, "html"):
@@ -236,7 +269,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
             own = [part.column("page_id"), part.column("url"), pa.array(texts, pa.string()), sizes]
             yield pa.RecordBatch.from_arrays(own, ["page_id", "url", "text", "n_chars"])
 
-    return rows.withColumn("page_id", F.col("page_id").cast("long")).mapInArrow(extract, "page_id long, url string, text string, n_chars long")
+    rows = rows.select(F.col("page_id").cast("long"), "url", "html", "host", "common")
+    return rows.mapInArrow(extract, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
