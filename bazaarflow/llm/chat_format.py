@@ -1,8 +1,9 @@
 """Chat formatting of reply trees.
 
 Messages refer to the message that they answer, so a conversation may branch.  Iterative
-self-joins enumerate the paths from the first message to every last reply, the paths are
-ranked by score, and each chosen path becomes one conversation in a chat template.
+self-joins lead from every message to the first one, the last replies are ranked by the score
+of their paths, and each chosen path becomes one conversation in a chat template.  Messages
+keep pointers, not paths; only the chosen paths are ever written out.
 
 The template wraps a turn as ``<|im_start|>role``, a line feed, its text, ``<|im_end|>`` and a
 line feed.  Where a text holds ``<|`` itself, a backslash goes between the two characters (one
@@ -59,42 +60,53 @@ def _join_in_conversation(left: DataFrame, right: DataFrame, key: str, how: str
     return left.join(right, same, how).drop("__conv_id", "__key")
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
-    """``conv_id, leaf, path, score``: all paths from a first message to a last reply.
+def last_replies(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """``conv_id, leaf, depth, score`` of all last replies, and the pointers of each round.
 
-    ``path`` lists node numbers from the first message on, ``score`` is the sum over them (null
-    counts as 0).  Every round joins each partial path with the one that ends above it, so the
-    length doubles and a tree of depth d takes log2(d) rounds.  A message whose parent is
-    missing starts a tree of its own; messages that answer each other in a circle are in no path.
+    ``score`` is the sum over the path from the first message (null counts as 0), ``depth`` its
+    length.  In round k every message points to the one 2^k above it, which gives the next
+    round's pointers in one join, so a tree of depth d takes log2(d) rounds.  A message whose
+    parent is missing starts a tree of its own; messages that answer each other in a circle are
+    in no path.
     """
     links = messages.select("conv_id", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = links.select("conv_id", F.col("node").alias("parent"), F.lit(True).alias("known"))
     links = _join_in_conversation(links, known, "parent", "left")
-    paths = links.select(
-        "conv_id", F.col("node").alias("leaf"), F.when(F.col("known"), F.col("parent")).alias("above"), F.array("node").alias("path"), "score"
-    )
-    paths, covered = settle(paths), 1
+    rounds = [settle(links.select("conv_id", "node", F.when(F.col("known"), F.col("parent")).alias("above"), "score", F.lit(1).alias("depth")))]
     longest = None
-    while not paths.where("above is not null").isEmpty():
+    while not rounds[-1].where("above is not null").isEmpty():
         if longest is None:
-            longest = paths.groupBy("conv_id").count().agg(F.max("count")).first()[0]
-        if covered >= longest:  # no path is longer than its conversation: only circles are left
+            longest = rounds[0].groupBy("conv_id").count().agg(F.max("count")).first()[0]
+        if 1 << len(rounds) - 1 >= longest:  # no path is longer than its conversation: only circles are left
             break
-        upper = paths.select(
-            "conv_id", F.col("leaf").alias("above"), F.col("above").alias("next"), F.col("path").alias("before"), F.col("score").alias("more")
-        )
-        paths = settle(
-            _join_in_conversation(paths, upper, "above", "left").select(
-                "conv_id",
-                "leaf",
-                F.col("next").alias("above"),
-                F.when(F.col("before").isNotNull(), F.concat("before", "path")).otherwise(F.col("path")).alias("path"),
-                (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            )
-        )
-        covered *= 2
-    inner = messages.select("conv_id", F.col("parent").alias("leaf")).where("leaf is not null")
-    return _join_in_conversation(paths.where("above is null").drop("above"), inner, "leaf", "left_anti")
+        upper = rounds[-1].select("conv_id", F.col("node").alias("above"), F.col("above").alias("next"), F.col("score").alias("more"), F.col("depth").alias("further"))
+        joined = _join_in_conversation(rounds[-1], upper, "above", "left")
+        added = [(F.col(c) + F.coalesce(more, F.lit(0))).alias(c) for c, more in (("score", "more"), ("depth", "further"))]
+        rounds.append(settle(joined.select("conv_id", "node", F.col("next").alias("above"), *added)))
+    inner = messages.select("conv_id", F.col("parent").alias("node")).where("parent is not null")
+    leaves = _join_in_conversation(rounds[-1].where("above is null"), inner, "node", "left_anti")
+    return leaves.select("conv_id", F.col("node").alias("leaf"), "depth", "score"), rounds
+
+
+def path_steps(leaves: DataFrame, rounds: list[DataFrame]) -> DataFrame:
+    """The columns of ``leaves`` with ``place`` (1 for the first message) and ``node``, one row for
+    each message on their paths."""
+    columns = leaves.columns
+    steps = leaves.select("*", F.col("depth").alias("place"), F.col("leaf").alias("node"))
+    for k, pointers in enumerate(rounds):
+        # What is found so far lies less than 2^k above the leaf; the same again lies 2^k higher.
+        found = _join_in_conversation(steps, pointers.select("conv_id", "node", "above"), "node", "left")
+        higher = F.when(F.col("above").isNotNull(), F.struct((F.col("place") - (1 << k)).alias("place"), F.col("above").alias("node")))
+        both = F.explode(F.array_compact(F.array(F.struct("place", "node"), higher)))
+        steps = found.select(*columns, both.alias("step")).select(*columns, "step.*")
+    return steps
+
+
+def reply_paths(messages: DataFrame) -> DataFrame:
+    """``conv_id, leaf, path, score``: all paths from a first message to a last reply, as node
+    numbers from the first message on."""
+    steps = path_steps(*last_replies(messages)).groupBy("conv_id", "leaf", "score")
+    return steps.agg(F.sort_array(F.collect_list(F.struct("place", "node")))["node"].alias("path")).select("conv_id", "leaf", "path", "score")
 
 
 def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -104,9 +116,10 @@ def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     in score go to the longer path, then to the smaller last node.  ``loss_spans`` are start and
     length, in code points, of the assistant texts in ``formatted``: what a model is trained on.
     """
-    best = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc(F.size("path")), "leaf")
-    chosen = reply_paths(messages).withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= per_tree)
-    steps = chosen.select("conv_id", "branch", "score", F.posexplode("path").alias("place", "node"))
+    leaves, rounds = last_replies(messages)
+    best = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), "leaf")
+    chosen = leaves.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= per_tree)
+    steps = path_steps(chosen, rounds).select("conv_id", "branch", "score", "place", "node")
     texts = _join_in_conversation(steps, messages.select("conv_id", "node", "role", "text"), "node")
     head = F.concat(F.lit(START), escape_role(F.coalesce("role", F.lit(""))), F.lit("\n"))
     turn = F.struct("place", head.alias("head"), escape(F.coalesce("text", F.lit(""))).alias("body"), (F.col("role") == TRAINED_ROLE).alias("trained"))

@@ -21,6 +21,12 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def as_one_column(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, text``: each document's own columns as the struct ``row``, so that columns
+    added beside it can't clash with them."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text")
+
+
 def labelled_rows(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """``doc_id, text, quality, toxic`` of at most ``limit`` labelled documents.
 

@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from bazaarflow.llm.common import labelled_rows, read_table, settle
+from bazaarflow.llm.common import as_one_column, labelled_rows, read_table, settle
 from bazaarflow.llm.words import blocks, find_words, lower_ascii, span_hashes, text_bytes, window_hashes
 
 BUCKETS = 1 << 20
@@ -112,14 +113,14 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_LIMIT) -> tu
 def weigh(docs: DataFrame, ratios: np.ndarray, keep_columns: list[str]) -> DataFrame:
     """Add ``log_weight`` to the named columns; null and blank texts have weight 0."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep_columns).schema)
+    schema = StructType([*docs.select(*keep_columns).schema, StructField("log_weight", DoubleType())])
 
     def measure(batches):
         for part in blocks(batches, "__text"):
             own = [part.column(i) for i in range(len(keep_columns))]
             yield pa.RecordBatch.from_arrays([*own, pa.array(log_weights(part.column("__text"), shared.value))], [*keep_columns, "log_weight"])
 
-    return docs.select(*keep_columns, F.col("text").alias("__text")).mapInArrow(measure, schema + ", log_weight double")
+    return docs.select(*keep_columns, F.col("text").alias("__text")).mapInArrow(measure, schema)
 
 
 def draw_keys(weighed: DataFrame, seed: int = SEED) -> DataFrame:
@@ -169,5 +170,5 @@ def keep_resampled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ratios, threshold = train(docs, labels)
     keys = settle(draw_keys(weigh(docs, ratios, ["doc_id"])).select("log_weight", "draw_key"))
     cut = kth_largest(keys, "draw_key", keys.where(F.col("log_weight") >= threshold).count())
-    drawn = draw_keys(weigh(docs, ratios, docs.columns))
-    return drawn.where(F.col("draw_key") >= cut).select(*docs.columns)
+    drawn = draw_keys(weigh(as_one_column(docs), ratios, ["row", "doc_id"]))
+    return drawn.where(F.col("draw_key") >= cut).select("row.*")

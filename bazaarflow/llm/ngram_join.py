@@ -39,6 +39,7 @@ from bazaarflow.llm.words import _BASE, blocks, mix, shingle_sets
 SAMPLE = 64
 LEAST_SHARED = 12
 PART_ROWS = 2000
+PART_SHINGLES = 4_000_000  # so that a part of long texts takes no more memory than one of short ones
 MANY_PARTS = 20  # above this, a set has fewer rare shingles than its group has parts
 
 
@@ -182,9 +183,17 @@ def _search(members: DataFrame, shingles: DataFrame) -> DataFrame:
     return settle(members.join(shingles, "node").groupBy("key", "part").applyInPandas(_search_part, schema))
 
 
-def _cut(met: DataFrame) -> DataFrame:
+def _count_parts(rows: DataFrame, shingles: DataFrame, name: str) -> DataFrame:
+    """``key`` and as ``name`` the number of parts that its nodes need: so many that a part has
+    neither too many sets nor too many shingles."""
+    sizes = rows.select("key", "node").join(shingles.select("node", F.size("shingles").alias("size")), "node")
+    needed = F.greatest(F.ceil(F.count("*") / PART_ROWS), F.ceil(F.sum("size") / PART_SHINGLES))
+    return sizes.groupBy("key").agg(needed.cast("int").alias(name))
+
+
+def _cut(met: DataFrame, shingles: DataFrame) -> DataFrame:
     """Deal the nodes of each ``key`` to parts of bounded size, each with the centre."""
-    sizes = met.groupBy("key").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    sizes = _count_parts(met, shingles, "parts")
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     places = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))
     return met.join(sizes, "key").select("key", "centre", "node", "parts", F.explode(places).alias("part"))
@@ -206,9 +215,9 @@ def _meet_at_rare_shingles(met: DataFrame, shingles: DataFrame) -> DataFrame:
     return rare.join(rare.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1"), "key").drop("n")
 
 
-def _ask_all_parts(members: DataFrame, alone: DataFrame) -> DataFrame:
+def _ask_all_parts(members: DataFrame, alone: DataFrame, shingles: DataFrame) -> DataFrame:
     """Send the nodes left ``alone`` to all other parts of their group, in rounds of bounded size."""
-    rounds = alone.groupBy("key").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("rounds"))
+    rounds = _count_parts(alone, shingles, "rounds")
 
     def at(turn, part) -> list:
         place = (turn * F.col("parts") + part).cast("int")
@@ -240,21 +249,21 @@ def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     shingles = settle(texts.select("node", "text").mapInArrow(whole, "node long, shingles array<long>"))
 
     both = {"asks": F.lit(True), "listed": F.lit(True)}
-    members = _cut(met)
+    members = _cut(met, shingles)
     found = _search(members.withColumns(both), shingles)
     links = found.where("b is not null").select("a", "b")
     alone = found.where("b is null").select("key", "centre", F.col("a").alias("node"), "parts")
     few = alone.where(F.col("parts") <= MANY_PARTS)
     if not few.isEmpty():
-        links = links.unionByName(_search(_ask_all_parts(members, few), shingles).select("a", "b"))
+        links = links.unionByName(_search(_ask_all_parts(members, few, shingles), shingles).select("a", "b"))
     many = alone.where(F.col("parts") > MANY_PARTS).select("key").distinct()
     if not many.isEmpty():
-        members = settle(_cut(_meet_at_rare_shingles(met.join(many, "key", "left_semi"), shingles)))
+        members = settle(_cut(_meet_at_rare_shingles(met.join(many, "key", "left_semi"), shingles), shingles))
         found = _search(members.withColumns(both), shingles)
         links = links.unionByName(found.where("b is not null").select("a", "b"))
         alone = found.where("b is null").select("key", "centre", F.col("a").alias("node"), "parts")
         if not alone.isEmpty():
-            links = links.unionByName(_search(_ask_all_parts(members, alone), shingles).select("a", "b"))
+            links = links.unionByName(_search(_ask_all_parts(members, alone, shingles), shingles).select("a", "b"))
     return links
 
 

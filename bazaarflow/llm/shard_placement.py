@@ -48,7 +48,7 @@ def fill_table(shards: list[str], size: int = TABLE_SIZE) -> np.ndarray:
 
 
 def place_documents(docs: DataFrame, shards: list[str], size: int = TABLE_SIZE) -> DataFrame:
-    """Add ``slot`` and ``shard`` to ``docs``, without a shuffle.
+    """``slot, shard, row`` for each document, without a shuffle; ``row`` has its own columns.
 
     The hash covers id and text, so repeated or missing ids spread like any others; equal rows
     share a shard.
@@ -58,14 +58,15 @@ def place_documents(docs: DataFrame, shards: list[str], size: int = TABLE_SIZE)
         [(slot, shards[shard]) for slot, shard in enumerate(table.tolist())], "slot int, shard string"
     )
     slot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size)).cast("int")
-    return docs.withColumn("slot", slot).join(F.broadcast(lookup), "slot")
+    placed = docs.select(slot.alias("slot"), F.struct("*").alias("row"))
+    return placed.join(F.broadcast(lookup), "slot").select("slot", "shard", "row")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, and the one it has once another shard is added."""
     names = [f"shard-{k:05d}" for k in range(SHARDS + 1)]
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    now = place_documents(docs, names[:-1]).withColumnRenamed("shard", "shard_now").drop("slot")
-    both = place_documents(now, names)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return both.select("doc_id", "slot", F.col("shard_now").alias("shard"), F.col("shard").alias("shard_after_growth"), size.alias("n_bytes"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", size.alias("n_bytes"))
+    now = place_documents(docs, names[:-1]).select("row.*", F.col("shard").alias("shard_now"))
+    both = place_documents(now, names)
+    return both.select("row.doc_id", "slot", F.col("row.shard_now").alias("shard"), F.col("shard").alias("shard_after_growth"), "row.n_bytes")

@@ -22,8 +22,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_PRIMES = (2_147_483_647, 2_147_483_629)
+_ROOTS = (1_103_515_245, 1_220_703_125)
+_powers = [np.ones(1, np.uint64) for _ in range(4)]
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -59,21 +60,29 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers[0]) < size:
-        for k, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.cumprod(steps)
-    return _powers[0][:size], _powers[1][:size]
+def _power_tables(size: int) -> list[np.ndarray]:
+    """For each prime the powers of its root, and those of the root's inverse."""
+    while len(_powers[0]) < size:
+        for k in range(4):
+            prime = _PRIMES[k // 2]
+            root = _ROOTS[k // 2] if k % 2 == 0 else pow(_ROOTS[k // 2], -1, prime)
+            further = np.uint64(pow(root, len(_powers[k]), prime))
+            _powers[k] = np.concatenate([_powers[k], _powers[k] * further % np.uint64(prime)])
+    return [table[:size] for table in _powers]
 
 
 def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span ``[begin, end)``, equal for equal bytes."""
-    up, down = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-    return mix((sums[end] - sums[begin]) * down[begin])
+    """A 62-bit hash of each byte span ``[begin, end)`` of up to 32 MB, equal for equal bytes.
+
+    It joins two polynomials modulo primes.  A polynomial modulo a power of two would give
+    some simple patterns of two letters the same hash, whatever its base.
+    """
+    tables, values = _power_tables(len(data) + 1), data.astype(np.uint64) + np.uint64(1)
+    sums, total = np.zeros(len(data) + 1, np.uint64), np.zeros(len(begin), np.uint64)
+    for prime, up, down in zip(map(np.uint64, _PRIMES), tables[::2], tables[1::2]):
+        np.cumsum(values * up[:-1], out=sums[1:])
+        total = (total << np.uint64(31)) + (sums[end] - sums[begin]) % prime * down[begin] % prime
+    return mix(total)
 
 
 @dataclass
