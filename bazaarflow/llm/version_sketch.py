@@ -1,7 +1,7 @@
 """Document fingerprints: invertible Bloom lookup sketches of a text's paragraphs.
 
-A text is cut into pieces (short ones at its start, then paragraphs of at most 32 words), and
-every distinct piece has a 64-bit digest.  A digest goes into one cell of each of three tables;
+A text is cut into short pieces at its line feeds and after words with certain endings, so the
+cuts fall into step again after an edit, and every distinct piece has a 64-bit digest.  A digest goes into one cell of each of three tables;
 a cell holds a count, the exclusive or of its digests and a sum of their check values.  Sketches subtract cell by cell:
 what two versions share cancels out.  A cell that is left with one digest gives it away;
 taking it out of its other cells uncovers more, until all differing digests are recovered.
@@ -23,16 +23,15 @@ CELL_BITS = 12  # cells per table when versions are compared, as a power of two
 MAX_CELL_BITS = 21  # three tables use up the digest's bits
 PRINT_BITS = 2  # cells per table in the printed fingerprint
 SWEEPS = 3
-HEAD_CHARS = 128
-HEAD_PIECE = r"(?:\S++\s*+){1,4}"
-PIECE = r"(?:[^\s]++[^\S\n]*+){1,32}"
+# A piece ends with its line, or with a word that ends in two of these letters or digits, about
+# every tenth one.  In other scripts it ends with the clause.
+PIECE_END = r"\n|(?<=[a-m0-4][hkmpyxs37]|[^\x00-\x7F][,.;:!?]|[\u3002\u0964\u061F])\s+"
 
 
 def piece_digests(text: Column) -> Column:
     """The distinct digests of a text's pieces; none for null, empty and blank texts."""
-    head = F.regexp_extract_all(F.substring(text, 1, HEAD_CHARS), F.lit(HEAD_PIECE), F.lit(0))
-    rest = F.regexp_extract_all(F.substring(text, F.lit(HEAD_CHARS + 1), F.length(text)), F.lit(PIECE), F.lit(0))
-    digests = F.array_distinct(F.transform(F.concat(head, rest), lambda piece: F.xxhash64(piece)))
+    pieces = F.filter(F.split(text, PIECE_END), lambda piece: piece.rlike(r"\S"))
+    digests = F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece)))
     return F.coalesce(digests, F.array().cast("array<bigint>"))
 
 
@@ -192,7 +191,7 @@ def compare_with_next(docs: DataFrame, bits: int = CELL_BITS) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents; those whose sketch was too small are done again."""
+    """Fingerprints of all documents; while a sketch is too small, all are made again larger."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     bits = CELL_BITS
     result = settle(compare_with_next(docs, bits))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from bazaarflow.llm import chat_format, importance_resampling, ngram_join, piece_matching, quality_rules, shard_placement
+from bazaarflow.llm import chat_format, importance_resampling, ngram_join, piece_matching, quality_rules, shard_placement, version_sketch
 from bazaarflow.llm.words import find_words, span_hashes, text_bytes
 
 CLASHING = ["kept", "n_words", "log_weight", "draw_key", "slot", "shard", "row", "copies", "size", "label", "a b"]
@@ -78,3 +78,20 @@ def test_pipeline_over_clashing_and_missing_documents(spark, small_dir, clashing
     clashing.limit(0).write.parquet(str(empty / "documents.parquet"))
     os.symlink(f"{small_dir}/labels.parquet", empty / "labels.parquet")
     assert pipeline.run(spark, str(empty)).isEmpty()
+
+
+@pytest.mark.parametrize("place", [0, 3, 1000, 1999])
+def test_one_added_word_leaves_texts_alike_wherever_it_falls(spark, place):
+    draw = np.random.default_rng(8)
+    words = [f"w{k}" for k in draw.integers(0, 100_000, 2000)]
+    edited = [*words[:place], "added", *words[place:]]
+    docs = spark.createDataFrame([(2, " ".join(words)), (1, " ".join(edited))], "doc_id long, text string")
+    assert all(0.9 < r.near_next < 1 for r in version_sketch.compare_with_next(docs).collect())
+
+
+def test_likeness_is_the_share_of_common_pieces(spark):
+    lines = [f"line {k}a" for k in range(30)]
+    texts = ["\n".join(lines[a:b]) for a, b in ((0, 20), (5, 25), (25, 30), (0, 0), (0, 0))]
+    docs = spark.createDataFrame([(9 - k, text) for k, text in enumerate(texts)], "doc_id long, text string")
+    got = [r.near_next for r in version_sketch.compare_with_next(docs).orderBy(F.desc("doc_id")).collect()]
+    assert got == pytest.approx([15 / 25, 0, 0, 1, 0])
