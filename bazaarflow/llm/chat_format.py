@@ -72,34 +72,42 @@ def last_replies(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     links = messages.select("conv_id", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = links.select("conv_id", F.col("node").alias("parent"), F.lit(True).alias("known"))
     links = _join_in_conversation(links, known, "parent", "left")
-    rounds = [settle(links.select("conv_id", "node", F.when(F.col("known"), F.col("parent")).alias("above"), "score", F.lit(1).alias("depth")))]
-    longest = None
-    while not rounds[-1].where("above is not null").isEmpty():
+    found = settle(links.select("conv_id", "node", F.when(F.col("known"), F.col("parent")).alias("above"), "score", F.lit(1).alias("depth")))
+    done, rounds, longest = found.where("above is null"), [found.where("above is not null")], None
+    while not rounds[-1].isEmpty():  # only messages that haven't reached the first one go on
         if longest is None:
-            longest = rounds[0].groupBy("conv_id").count().agg(F.max("count")).first()[0]
+            longest = messages.groupBy("conv_id").count().agg(F.max("count")).first()[0]
         if 1 << len(rounds) - 1 >= longest:  # no path is longer than its conversation: only circles are left
             break
-        upper = rounds[-1].select("conv_id", F.col("node").alias("above"), F.col("above").alias("next"), F.col("score").alias("more"), F.col("depth").alias("further"))
-        joined = _join_in_conversation(rounds[-1], upper, "above", "left")
-        added = [(F.col(c) + F.coalesce(more, F.lit(0))).alias(c) for c, more in (("score", "more"), ("depth", "further"))]
-        rounds.append(settle(joined.select("conv_id", "node", F.col("next").alias("above"), *added)))
+        upper = done.unionByName(rounds[-1]).select(
+            "conv_id", F.col("node").alias("above"), F.col("above").alias("next"), F.col("score").alias("more"), F.col("depth").alias("further")
+        )
+        joined = _join_in_conversation(rounds[-1], upper, "above")
+        found = settle(joined.select("conv_id", "node", F.col("next").alias("above"), (F.col("score") + F.col("more")).alias("score"), (F.col("depth") + F.col("further")).alias("depth")))
+        done = done.unionByName(found.where("above is null"))
+        rounds.append(found.where("above is not null"))
     inner = messages.select("conv_id", F.col("parent").alias("node")).where("parent is not null")
-    leaves = _join_in_conversation(rounds[-1].where("above is null"), inner, "node", "left_anti")
+    leaves = _join_in_conversation(done, inner, "node", "left_anti")
     return leaves.select("conv_id", F.col("node").alias("leaf"), "depth", "score"), rounds
 
 
 def path_steps(leaves: DataFrame, rounds: list[DataFrame]) -> DataFrame:
     """The columns of ``leaves`` with ``place`` (1 for the first message) and ``node``, one row for
     each message on their paths."""
-    columns = leaves.columns
+    columns = [*leaves.columns, "place", "node"]
     steps = leaves.select("*", F.col("depth").alias("place"), F.col("leaf").alias("node"))
+    whole = steps.where("depth <= 1")
     for k, pointers in enumerate(rounds):
         # What is found so far lies less than 2^k above the leaf; the same again lies 2^k higher.
-        found = _join_in_conversation(steps, pointers.select("conv_id", "node", "above"), "node", "left")
+        longer = steps.where(F.col("depth") > 1 << k)
+        if k and longer.isEmpty():
+            break
+        found = _join_in_conversation(longer, pointers.select("conv_id", "node", "above"), "node", "left")
         higher = F.when(F.col("above").isNotNull(), F.struct((F.col("place") - (1 << k)).alias("place"), F.col("above").alias("node")))
         both = F.explode(F.array_compact(F.array(F.struct("place", "node"), higher)))
-        steps = found.select(*columns, both.alias("step")).select(*columns, "step.*")
-    return steps
+        steps = settle(found.select(*leaves.columns, both.alias("step")).select(*leaves.columns, "step.*"))
+        whole = whole.unionByName(steps.where(F.col("depth") <= 2 << k).select(*columns))
+    return whole
 
 
 def reply_paths(messages: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def test_storage_of_a_long_conversation_grows_with_its_turns(spark):
         assert all(kind in ("bigint", "int", "double") for r in rounds for _, kind in r.dtypes)
         path = chat_format.path_steps(leaves, rounds).orderBy("place").select("node").collect()
         assert [r.node for r in path] == list(range(1, count + 1))
-    assert sizes[1] < 6 * sizes[0]
+    assert sizes[1] < 6 * sizes[0]  # turns times the logarithm of their number
 
 
 @pytest.fixture(scope="module")
