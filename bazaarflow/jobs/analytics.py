@@ -343,6 +343,11 @@ def time_to_next_order(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.time_to_next_order(p.silver("orders"), p.silver("customers"))
 
 
+def segment_migration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers moving between spend segments, month by month."""
+    return customers.segment_migration(_p(spark, raw_dir).silver("orders"))
+
+
 def unusual_sales_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Days on which a category had far more or fewer orders than usual for that weekday."""
     p = _p(spark, raw_dir)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarflow.functions.metrics import exact_sum
+from bazaarflow.functions.metrics import MONEY_DECIMAL, exact_sum, spend_segment
 from bazaarflow.operators.relational import lookup_join
 
 
@@ -90,3 +90,31 @@ def time_to_next_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
     # A product as a sum of logarithms; once nobody waits it stays at 0.
     product = F.when(F.min(share).over(so_far) <= 0, 0.0).otherwise(F.exp(F.sum(F.ln(share)).over(so_far)))
     return ended.select("Membership_label", "days_waited", "at_risk", "reordered", product.alias("share_waiting"))
+
+
+def segment_migration(orders: DataFrame) -> DataFrame:
+    """How many customers moved between spend segments each month, and by how much their spend
+    changed.
+
+    A customer's spend for a month covers it and the eleven months before; without an order
+    in that time the segment is null.  Each month's total is added to all months that it
+    counts for, so no window over a customer's history is needed."""
+    month = F.trunc("Order_Date", "month").alias("month")
+    monthly = orders.filter("Order_Date is not null").groupBy("Customer_ID", month).agg(F.sum(F.col("Total_Amount").cast(MONEY_DECIMAL)).alias("spend"))
+    latest = orders.agg(F.trunc(F.max("Order_Date"), "month")).scalar()
+    later = monthly.select("Customer_ID", "month", "spend", F.explode(F.sequence(F.lit(0), F.lit(12))).alias("later"))
+    counted = later.select(
+        "Customer_ID",
+        F.add_months("month", F.col("later")).alias("month"),
+        F.when(F.col("later") > 0, F.col("spend")).alias("before"),
+        F.when(F.col("later") < 12, F.col("spend")).alias("now"),
+    ).filter(F.col("month") <= latest)
+    spends = counted.groupBy("Customer_ID", "month").agg(*(F.round(F.sum(name), 2).alias(name) for name in ("before", "now")))
+
+    def segment(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), spend_segment(name))
+
+    change = F.coalesce("now", F.lit(0)) - F.coalesce("before", F.lit(0))
+    return spends.groupBy("month", segment("before").alias("from_segment"), segment("now").alias("to_segment")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum(change).cast("double").alias("spend_change")
+    )
