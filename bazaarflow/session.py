@@ -41,3 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return warehouse_root(spark) + "/_checkpoints"
+
+
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches ``pattern``, on whatever file system it names.
+
+    Asking first is cheaper than a read that fails, and keeps stack traces out of the log."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    return found is not None and len(found) > 0

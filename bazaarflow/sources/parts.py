@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
+from bazaarflow.session import path_exists
 from bazaarflow.sources.tables import TableStore, new_version
 
 
@@ -37,10 +37,9 @@ class PartedTable:
 
     def parts(self) -> DataFrame:
         """The stored parts and the version that holds each; one small row per part."""
-        try:
-            records = self.spark.read.schema(self.record_schema).json(f"{self.records}/*")
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.records}/*"):
             return self.spark.createDataFrame([], self.record_schema)
+        records = self.spark.read.schema(self.record_schema).json(f"{self.records}/*")
         return records.groupBy(self.column).agg(F.max("version").alias("version"))
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:

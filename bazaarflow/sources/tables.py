@@ -23,9 +23,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from bazaarflow.session import warehouse_root
+from bazaarflow.session import path_exists, warehouse_root
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -112,10 +111,10 @@ class TableStore:
     # -- reading ---------------------------------------------------------------------
     def _published(self, name: str) -> dict | None:
         """The newest manifest record of ``name``, or None."""
-        try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.manifest_path}/{name}/*")
-        except AnalysisException:
+        records = f"{self.manifest_path}/{name}/*"
+        if not path_exists(self.spark, records):
             return None
+        manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(records)
         newest = manifest.agg(F.max_by(F.struct(*MANIFEST_SCHEMA.names), "version").alias("m")).first()
         return None if newest is None or newest["m"] is None else newest["m"].asDict()
 

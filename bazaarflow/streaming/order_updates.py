@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from bazaarflow.operators.columns import rename_columns
 from bazaarflow.plans.bronze import ORDER_RENAMES
@@ -32,6 +31,7 @@ from bazaarflow.functions.text import trim_text
 from bazaarflow.plans.silver import clean_order_lines, order_line_passes
 from bazaarflow.plans.updates import LINE_COLUMNS, ORDER_COLUMNS
 from bazaarflow.schemas import RAW_ORDER_UPDATES
+from bazaarflow.session import path_exists
 from bazaarflow.sources.parts import ChangeLog, PartedTable
 from bazaarflow.sources.tables import TableStore
 
@@ -52,11 +52,10 @@ def land_new_lines(lines: DataFrame, landing: str) -> None:
     (``file_name``, ``line_no``) identifies a line.  Only update files that have grown since
     are compared line by line.  A stop part-way is harmless: what has landed is known by its
     lines, and the next run brings the rest."""
-    try:
-        landed = lines.sparkSession.read.schema(RAW_ORDER_UPDATES).parquet(landing)
-    except AnalysisException:
+    if not path_exists(lines.sparkSession, landing):
         lines.write.parquet(landing)
         return
+    landed = lines.sparkSession.read.schema(RAW_ORDER_UPDATES).parquet(landing)
     count = F.count(F.lit(1)).alias("n")
     grown = lines.groupBy("file_name").agg(count).join(landed.groupBy("file_name").agg(count), ["file_name", "n"], "left_anti").select("file_name")
     new = lines.join(grown, "file_name", "left_semi").join(landed.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
