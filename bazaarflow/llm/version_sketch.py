@@ -23,6 +23,7 @@ CELL_BITS = 12  # cells per table when versions are compared, as a power of two
 MAX_CELL_BITS = 21  # three tables use up the digest's bits
 PRINT_BITS = 2  # cells per table in the printed fingerprint
 SWEEPS = 3
+RECOVERED = -1  # number of the table that holds recovered digests
 # A piece ends with its line, or with a word that ends in two of these letters or digits, about
 # every tenth one.  In other scripts it ends with the clause.
 PIECE_END = r"\n|(?<=[a-m0-4][hkmpyxs37]|[^\x00-\x7F][,.;:!?]|[\u3002\u0964\u061F])\s+"
@@ -104,7 +105,9 @@ def with_next(docs: DataFrame) -> DataFrame:
 
 def sketch_difference(versions: DataFrame, keys: list[str], bits: int = CELL_BITS) -> DataFrame:
     """Subtract and peel: ``keys, only_old, only_new, stuck`` for rows with ``old`` and ``new``
-    digests.  ``stuck`` counts cells that could not be peeled; above 0, use more ``bits``.
+    digests.  ``only_old`` and ``only_new`` are the recovered digests, in no order; a row whose
+    versions agree may be missing.  ``stuck`` counts cells that could not be peeled; above 0,
+    use more ``bits``.
 
     Grouping starts with the first key.  If the rows are partitioned by it, nothing moves.
     """
@@ -117,30 +120,30 @@ def sketch_difference(versions: DataFrame, keys: list[str], bits: int = CELL_BIT
     check = F.col("sign") * F.hash("digest").cast("long")
     placed = digests.select(*keys, "sign", "digest", F.explode(places).alias("at")).select(*keys, "at.*", "sign", "digest", check.alias("check"))
     totals = [F.sum("sign").alias("sign"), F.bit_xor("digest").alias("digest"), F.sum("check").alias("check")]
-    found = [F.sum("only_old").alias("only_old"), F.sum("only_new").alias("only_new")]
-    cells = placed.groupBy(*keys, "table", "cell").agg(*totals).withColumns({"only_old": F.lit(0), "only_new": F.lit(0)})
-    filled = "sign != 0 or digest != 0 or only_old + only_new > 0"
+    cells = placed.groupBy(*keys, "table", "cell").agg(*totals)
+    filled = "sign != 0 or digest != 0"
     for step in range(SWEEPS * TABLES):
         table = step % TABLES
         # A digest that is alone in its cell agrees with the cell's check value.
         alone = (F.col("table") == table) & (F.abs("sign") == 1) & (F.col("check") == check)
 
         def row(*values: Column) -> Column:
-            names = ("table", "cell", "sign", "digest", "check", "only_old", "only_new")
-            return F.struct(*(v.cast("long").alias(n) for v, n in zip(values, names)))
+            return F.struct(*(v.cast("long").alias(n) for v, n in zip(values, ("table", "cell", "sign", "digest", "check"))))
 
-        none = F.lit(0)
         taken = [
-            row(F.lit(t), _cell(F.col("digest"), t, bits), -F.col("sign"), F.col("digest"), -F.col("check"), none, none)
-            for t in range(TABLES)
-            if t != table
+            row(F.lit(t), _cell(F.col("digest"), t, bits), -F.col("sign"), F.col("digest"), -F.col("check")) for t in range(TABLES) if t != table
         ]
-        count = row(F.lit(-1), none, none, none, none, F.col("sign") == 1, F.col("sign") == -1)
-        same = row(*(F.col(n) for n in ("table", "cell", "sign", "digest", "check", "only_old", "only_new")))
-        moved = cells.where(filled).select(*keys, F.explode(F.when(alone, F.array(count, *taken)).otherwise(F.array(same))).alias("r"))
-        cells = moved.select(*keys, "r.*").groupBy(*keys, "table", "cell").agg(*totals, *found)
-    stuck = F.sum(F.when((F.col("table") >= 0) & ((F.col("sign") != 0) | (F.col("digest") != 0)), 1).otherwise(0))
-    return cells.groupBy(*keys).agg(*found, stuck.alias("stuck"))
+        # A recovered digest moves to a cell of its own in a further table.
+        found = row(F.lit(RECOVERED), F.col("digest"), F.col("sign"), F.col("digest"), F.col("check"))
+        same = row(*(F.col(n) for n in ("table", "cell", "sign", "digest", "check")))
+        moved = cells.where(filled).select(*keys, F.explode(F.when(alone, F.array(found, *taken)).otherwise(F.array(same))).alias("r"))
+        cells = moved.select(*keys, "r.*").groupBy(*keys, "table", "cell").agg(*totals)
+    recovered = F.col("table") == RECOVERED
+    return cells.where(filled).groupBy(*keys).agg(
+        F.collect_list(F.when(recovered & (F.col("sign") == 1), F.col("digest"))).alias("only_old"),
+        F.collect_list(F.when(recovered & (F.col("sign") == -1), F.col("digest"))).alias("only_new"),
+        F.count_if(~recovered).alias("stuck"),
+    )
 
 
 def compare_with_next(docs: DataFrame, bits: int = CELL_BITS) -> DataFrame:
@@ -157,7 +160,7 @@ def compare_with_next(docs: DataFrame, bits: int = CELL_BITS) -> DataFrame:
     versions = rows.select("bucket", "place", F.col("digests").alias("old"), pair.alias("p")).select("bucket", "place", "old", "p.*")
     changes = sketch_difference(versions, ["bucket", "place", "pair"], bits)
     changes = changes.groupBy("bucket", "place").agg(
-        *(F.sum(F.when(F.col("pair") == k, F.col("only_old") + F.col("only_new"))).alias(name) for k, name in enumerate(("edited_change", "next_change"))),
+        *(F.sum(F.when(F.col("pair") == k, F.size("only_old") + F.size("only_new"))).alias(name) for k, name in enumerate(("edited_change", "next_change"))),
         F.sum("stuck").alias("stuck"),
     )
 

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from bazaarflow.llm import chat_format, html_text, importance_resampling, ngram_join, quality_rules, shard_placement
@@ -204,14 +205,26 @@ def test_fingerprints_follow_order_and_edits(docs, nothing):
     assert got[8].near_next == 1.0 and version_sketch.compare_with_next(nothing).isEmpty()
 
 
+def test_likeness_matches_brute_force(docs):
+    """The share of common pieces, from Python sets of the pieces themselves."""
+    rows = sorted(docs.where("doc_id != 3 and doc_id != 9").collect(), key=lambda r: -r.doc_id)
+    end = regex.compile(version_sketch.PIECE_END, regex.ASCII)
+    pieces = [{piece for piece in end.split(r.text or "") if re.search(r"[^ \t\n\x0B\f\r]", piece)} for r in rows]
+    got = {r.doc_id: r.near_next for r in version_sketch.compare_with_next(docs.where("doc_id != 3 and doc_id != 9")).collect()}
+    for k, row in enumerate(rows):
+        own, after = pieces[k], pieces[(k + 1) % len(rows)]
+        assert got[row.doc_id] == pytest.approx(len(own & after) / len(own | after) if own | after else 1.0)
+
+
 def test_sketch_recovers_differences_and_reports_overload(spark):
     draw = random.Random(1)
     old = [draw.randrange(-(2**63), 2**63) for _ in range(60)]
     new = old[20:] + [draw.randrange(-(2**63), 2**63) for _ in range(7)]
     rows = spark.createDataFrame([(1, old, new), (2, old, old)], "k long, old array<long>, new array<long>")
     found = {r.k: r for r in version_sketch.sketch_difference(rows, ["k"]).collect()}
-    assert (found[1].only_old, found[1].only_new, found[1].stuck) == (20, 7, 0)
-    assert 2 not in found or (found[2].only_old, found[2].only_new) == (0, 0)
+    assert (set(found[1].only_old), set(found[1].only_new), found[1].stuck) == (set(old[:20]), set(new[40:]), 0)
+    assert len(found[1].only_old) == 20 and len(found[1].only_new) == 7
+    assert 2 not in found
     assert version_sketch.sketch_difference(rows.where("k = 1"), ["k"], bits=2).first().stuck > 0
 
 
