@@ -25,13 +25,14 @@ PRINT_BITS = 2  # cells per table in the printed fingerprint
 SWEEPS = 3
 RECOVERED = -1  # number of the table that holds recovered digests
 # A piece ends with its line, or with a word that ends in two of these letters or digits, about
-# every tenth one.  In other scripts it ends with the clause.
-PIECE_END = r"\n|(?<=[a-m0-4][hkmpyxs37]|[^\x00-\x7F][,.;:!?]|[\u3002\u0964\u061F])\s+"
+# every tenth one.  In other scripts it ends with the clause.  Looking behind is slow, so a space is
+# asked for first.
+PIECE_END = r"\n|(?=\s)(?<=[a-m0-4][hkmpyxs37]|[^\x00-\x7F][,.;:!?]|[\u3002\u0964\u061F])\s+"
 
 
 def piece_digests(text: Column) -> Column:
     """The distinct digests of a text's pieces; none for null, empty and blank texts."""
-    pieces = F.filter(F.split(text, PIECE_END), lambda piece: piece.rlike(r"\S"))
+    pieces = F.filter(F.split(text, PIECE_END), lambda piece: F.ltrim(piece, F.lit(" \t\n\x0b\f\r")) != "")
     digests = F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece)))
     return F.coalesce(digests, F.array().cast("array<bigint>"))
 
@@ -112,10 +113,8 @@ def sketch_difference(versions: DataFrame, keys: list[str], bits: int = CELL_BIT
     Grouping starts with the first key.  If the rows are partitioned by it, nothing moves.
     """
 
-    def signed(digests: str, sign: int) -> Column:
-        return F.transform(digests, lambda d: F.struct(F.lit(sign).alias("sign"), d.alias("digest")))
-
-    digests = versions.select(*keys, F.explode(F.concat(signed("old", 1), signed("new", -1))).alias("d")).select(*keys, "d.*")
+    both = versions.select(*keys, F.size("old").alias("__old"), F.posexplode(F.concat("old", "new")).alias("__at", "digest"))
+    digests = both.select(*keys, "digest", F.when(F.col("__at") < F.col("__old"), 1).otherwise(-1).alias("sign"))
     places = F.array(*(F.struct(F.lit(t).alias("table"), _cell(F.col("digest"), t, bits).alias("cell")) for t in range(TABLES)))
     check = F.col("sign") * F.hash("digest").cast("long")
     placed = digests.select(*keys, "sign", "digest", F.explode(places).alias("at")).select(*keys, "at.*", "sign", "digest", check.alias("check"))
