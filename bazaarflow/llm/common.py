@@ -5,22 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarflow.session import checkpoint_root
+from bazaarflow.session import settle
+
+__all__ = ["as_one_column", "labelled_rows", "read_table", "settle"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the shared checkpoint folder, so that it is computed once and
-    survives lost executors.  Spark deletes the files when the result is dropped."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
 def as_one_column(docs: DataFrame) -> DataFrame:
     """``row, doc_id, text``: each document's own columns as the struct ``row``, so that columns
     added beside it can't clash with them."""

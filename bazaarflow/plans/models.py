@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from bazaarflow.operators.relational import lookup_join
 from bazaarflow.plans.customers import customer_rfm
+from bazaarflow.session import settle
 
 SEED = 42
 HOLDOUT_PCT = 20
@@ -220,7 +221,7 @@ def return_risk_model(
     """Logistic regression on settled orders predicting a return; scores the open
     (pending or shipped) orders.  ``holdout_auc`` is measured on held-out settled
     orders."""
-    data = order_return_features(orders, products, customers)
+    data = settle(order_return_features(orders, products, customers))  # read again by each step
     closed = data.filter(F.col("Order_Status").isin(*CLOSED_STATUSES))
     model = fit_model(
         _classifier(

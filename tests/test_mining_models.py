@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bazaarflow.jobs import analytics
 from bazaarflow.jobs.context import Pipeline
-from bazaarflow.plans import mining
+from bazaarflow.plans import mining, models
 
 
 def _baskets(spark, raw_dir):
@@ -106,3 +106,22 @@ def test_binary_auc_matches_pairwise_count(spark):
     want = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg) / (len(pos) * len(neg))
     got = df.select(binary_auc(df, "label", F.col("p")).alias("auc")).first()[0]
     assert math.isclose(got, want)
+
+
+def _count_reads(df):
+    """``df`` and a counter of its rows that goes on each time it is computed."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), read
+
+
+def test_return_features_are_made_once(spark, small_dir):
+    p = Pipeline(spark, small_dir)
+    orders, read = _count_reads(p.silver("orders"))
+    models.return_risk_model(orders, p.silver("products"), p.silver("customers")).collect()
+    assert read.value <= 2 * p.silver("orders").count()  # once for the rows, once for the customers' history
