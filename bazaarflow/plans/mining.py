@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.operators.relational import lookup_join
+from bazaarflow.session import settle
 
 # Frequent category sets: smallest share of buying customers, in percent.
 MIN_SUPPORT_PCT = 1.0
@@ -30,7 +31,7 @@ def frequent_category_sets(orders: DataFrame, products: DataFrame, min_support_p
     """Category sets bought (all of them) by at least ``min_support_pct`` percent of the
     customers with a non-empty basket, mined with Spark's parallel FP-Growth.  Supports
     are exact counts; the threshold is re-applied in integer arithmetic."""
-    baskets = category_baskets(orders, products)
+    baskets = settle(category_baskets(orders, products))  # the miner reads them several times
     n = baskets.agg(F.count(F.lit(1))).scalar()
     model = FPGrowth(itemsCol="items", minSupport=min_support_pct / 100.0 * 0.999, minConfidence=1.0).fit(baskets)
     sets = model.freqItemsets

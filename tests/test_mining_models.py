@@ -120,6 +120,13 @@ def _count_reads(df):
     return df.mapInArrow(count, df.schema), read
 
 
+def test_category_baskets_are_made_once(spark, small_dir):
+    p = Pipeline(spark, small_dir)
+    orders, read = _count_reads(p.silver("orders"))
+    mining.frequent_category_sets(orders, p.silver("products")).collect()
+    assert read.value == p.silver("orders").count()
+
+
 def test_return_features_are_made_once(spark, small_dir):
     p = Pipeline(spark, small_dir)
     orders, read = _count_reads(p.silver("orders"))
