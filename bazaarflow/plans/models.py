@@ -149,7 +149,7 @@ def payment_failure_model(
 ) -> DataFrame:
     """Logistic regression predicting a failed payment attempt; scores every attempt.
     ``holdout_auc`` is the area under the ROC curve on held-out attempts."""
-    data = payment_attempt_features(payments, orders, products)
+    data = settle(payment_attempt_features(payments, orders, products))  # read again by each step
     labelled = data.filter(F.col("label").isNotNull())
     model = fit_model(
         _classifier(["mode", "category"], ["log_amount", "quantity", "attempt_no"]),

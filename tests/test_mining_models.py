@@ -127,6 +127,13 @@ def test_category_baskets_are_made_once(spark, small_dir):
     assert read.value == p.silver("orders").count()
 
 
+def test_payment_features_are_made_once(spark, small_dir):
+    p = Pipeline(spark, small_dir)
+    payments, read = _count_reads(p.silver("payments"))
+    models.payment_failure_model(payments, p.silver("orders"), p.silver("products")).collect()
+    assert read.value == p.silver("payments").count()
+
+
 def test_return_features_are_made_once(spark, small_dir):
     p = Pipeline(spark, small_dir)
     orders, read = _count_reads(p.silver("orders"))
