@@ -3,8 +3,12 @@
 Random splits isolate an unusual row after few steps, so a short mean path marks it as an
 anomaly.  The forest sees by how much each statistic exceeds what good documents show, so
 that a good document with one odd but harmless trait is not taken for an anomaly.  The path
-length below which a document is rejected is calibrated on labelled rows that did not grow
+length below which a document is rejected is calibrated on the labelled rows that did not grow
 the trees.
+
+All labelled documents take part, half of them on each side.  What good documents show is the
+maximum over their half, every tree draws its few rows from its whole half (that they are few is
+what sets anomalies apart), and the calibration counts every row of the other half.
 """
 
 from __future__ import annotations
@@ -13,23 +17,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bazaarflow.llm.common import as_one_column, labelled_rows, read_table
+from bazaarflow.llm.common import as_one_column, read_table, settle
 from bazaarflow.llm.words import _BASE, blocks, find_words, mix, span_hashes, text_bytes, window_hashes
 
-LABELLED_LIMIT = 20_000  # labelled documents read for growing and calibrating the forest
 TREES = 100
 TREE_ROWS = 256
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 BAD_SHARE = 0.03  # of the rows that the trees grow on
+PATH_STEPS = 1000  # path lengths are calibrated to this part of a step
+SEED = 7
 GOOD_ROW_COST = 50  # rejecting one good document weighs as much as keeping 50 bad ones
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SHAPES = ["n_upper", "n_marks", "n_lines"]
+_FEATURES = ["symbols", "capitals", "marks", "dup_lines", "repeats"]
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
@@ -128,7 +134,7 @@ class IsolationForest:
     length: np.ndarray
 
     @classmethod
-    def grow(cls, rows: np.ndarray, trees: int = TREES, size: int = TREE_ROWS, seed: int = 7) -> IsolationForest:
+    def grow(cls, rows: np.ndarray, trees: int = TREES, size: int = TREE_ROWS, seed: int = SEED) -> IsolationForest:
         random = np.random.default_rng(seed)
         depth = int(np.ceil(np.log2(max(size, 2))))
         columns: list[list[list[float]]] = []
@@ -179,51 +185,80 @@ class Judge:
         return self.forest.path_lengths(np.maximum(table - self.usual, 0))
 
 
-def train_judge(table: np.ndarray, good: np.ndarray) -> Judge | None:
-    """Half of the labelled rows grow the forest, the others calibrate the threshold.
+def labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, good, grows`` and the features of every labelled document that passes the base rules.
 
-    Without two good rows there is no judge, and only the base rules reject.
+    ``grows`` tells the two halves apart.  Conflicting labels count as the worst of them; of
+    documents that share an id, all rows are returned.
     """
-    order = np.lexsort((*table.T, good))
-    table, good = table[order], good[order]
-    if good.sum() < 2:
-        return None
-    grows = np.arange(len(good)) % 2 == 0
-    usual = table[grows & good].max(axis=0)
-    excess = np.maximum(table - usual, 0)
-    bad = excess[grows & ~good]
-    few = bad[:: max(1, int(len(bad) / max(1, BAD_SHARE * (grows & good).sum())))]
-    judge = Judge(usual, IsolationForest.grow(np.concatenate([excess[grows & good], few])), -1.0)
-    judge.threshold = calibrate(judge.path_lengths(table[~grows]), good[~grows])
-    return judge
-
-
-def fit_judge(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_LIMIT) -> Judge | None:
-    """Train on at most ``limit`` labelled documents; only their statistics reach the driver."""
-    names = [*COUNTS, *_SHAPES]
 
     def measure(batches):
         for part in blocks(batches):
             stats = rule_statistics(part.column("text"))
-            yield pa.RecordBatch.from_arrays([part.column("quality"), *(pa.array(stats[n]) for n in names)], ["quality", *names])
+            passed = pa.array(~base_failed(stats))
+            values = [part.column("doc_id"), *map(pa.array, np.ascontiguousarray(features(stats).T))]
+            yield pa.RecordBatch.from_arrays(values, ["doc_id", *_FEATURES]).filter(passed)
+
+    # Only numbers meet the labels, not texts.
+    schema = "doc_id long, " + ", ".join(f"{n} double" for n in _FEATURES)
+    measured = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, schema)
+    known = labels.where("doc_id is not null and quality is not null and toxic is not null").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
+    return measured.join(known, "doc_id").withColumn("grows", F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(2)) == 0)
+
+
+def draw_tree_rows(rows: DataFrame, good: int, bad: int) -> np.ndarray:
+    """Features of random ``rows``, as many as all trees take together.
+
+    ``good`` and ``bad`` are the numbers of such rows.  An anomaly is rare, so bad rows are drawn
+    less often: they make up about ``BAD_SHARE``.
+    """
+
+    def uniform(seed: int) -> Column:
+        return F.pmod(F.xxhash64("doc_id", *_FEATURES, F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
 
-    schema = "quality int, " + ", ".join(f"{n} long" for n in names)
-    rows = labelled_rows(docs, labels, limit).select("text", F.col("quality").cast("int")).mapInArrow(measure, schema).toPandas()
-    stats = {n: rows[n].to_numpy(np.int64) for n in names}
-    passed = ~base_failed(stats)
-    return train_judge(features(stats)[passed], rows["quality"].to_numpy()[passed] > 0)
+    share = max(1.0, BAD_SHARE * good) / max(bad, 1)
+    drawn = rows.where(F.col("good") | (uniform(SEED + 1) < share)).orderBy(uniform(SEED + 2), *_FEATURES).limit(TREES * TREE_ROWS)
+    return drawn.select(*_FEATURES).toPandas().to_numpy(float)
 
 
-def calibrate(paths: np.ndarray, good: np.ndarray) -> float:
-    """The path length that rejects most bad rows for the fewest good ones."""
-    order = np.argsort(paths, kind="stable")
-    paths, good = paths[order], good[order]
-    gain = np.cumsum(np.where(good, -GOOD_ROW_COST, 1))
-    gain[:-1][paths[1:] == paths[:-1]] = -1  # equal paths stay together
+def fit_judge(docs: DataFrame, labels: DataFrame) -> Judge | None:
+    """Half of the labelled rows grow the forest, the others calibrate the threshold.
+
+    Without good rows in the growing half there is no judge, and only the base rules reject.
+    """
+    rows = settle(labelled_features(docs, labels))
+    growing, held_out = rows.where("grows"), rows.where("not grows")
+    largest = [F.max(F.when(F.col("good"), F.col(n))) for n in _FEATURES]
+    good, bad, *usual = growing.agg(F.count_if("good"), F.count_if(~F.col("good")), *largest).first()
+    if not good:
+        return None
+    usual = np.array(usual)
+    judge = Judge(usual, IsolationForest.grow(np.maximum(draw_tree_rows(growing, good, bad) - usual, 0)), -1.0)
+
+    def measure(batches):
+        for batch in batches:
+            table = np.column_stack([batch.column(n).to_numpy() for n in _FEATURES])
+            yield pa.RecordBatch.from_arrays([batch.column("good"), pa.array(judge.path_lengths(table))], ["good", "path"])
+
+    judge.threshold = calibrate(held_out.select("good", *_FEATURES).mapInArrow(measure, "good boolean, path double"))
+    return judge
+
+
+def calibrate(paths: DataFrame) -> float:
+    """The path length that rejects most bad rows for the fewest good ones, from ``good, path``.
+
+    All rows are counted; paths that differ by less than one of ``PATH_STEPS`` stay together.
+    """
+    counts = paths.groupBy(F.floor(F.col("path") * PATH_STEPS).alias("step")).agg(
+        F.min("path").alias("low"), F.max("path").alias("high"), F.sum(F.when(F.col("good"), -GOOD_ROW_COST).otherwise(1)).alias("gain")
+    )
+    steps = counts.orderBy("step").collect()
+    gain = np.cumsum([row["gain"] for row in steps])
     best = int(np.argmax(gain)) if len(gain) else 0
     if not len(gain) or gain[best] <= 0:
         return -1.0
-    return float((paths[best] + paths[min(best + 1, len(paths) - 1)]) / 2)
+    above = steps[best + 1]["low"] if best + 1 < len(steps) else steps[best]["high"]
+    return float((steps[best]["high"] + above) / 2)
 
 
 def judge_documents(docs: DataFrame, judge: Judge | None, keep_columns: list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bazaarflow.llm import chat_format, html_text, importance_resampling, ngram_join, quality_rules, shard_placement
@@ -139,6 +140,17 @@ def test_quality_rules_reject_anomalies_and_keep_good_documents(spark, nothing):
     assert quality_rules.drop_bad_documents(nothing, labels).isEmpty()
 
 
+def test_quality_rules_learn_from_every_labelled_document(spark):
+    """Made-up documents; only the 600 whose ids hash highest are bad."""
+    ids = spark.range(20_600).select(F.col("id").alias("doc_id"), F.row_number().over(Window.orderBy(F.xxhash64("id"), "id")).alias("place"))
+    words = F.transform(F.sequence(F.lit(1), F.lit(30)), lambda k: F.concat(F.lit("w"), F.pmod(F.hash("doc_id", k), F.lit(400))))
+    good, text = F.col("place") <= 20_000, F.array_join(words, " ")
+    rows = ids.select("doc_id", F.when(good, text).otherwise(F.replace(text, F.lit(" "), F.lit("## "))).alias("text"), good.alias("good")).localCheckpoint()
+    kept = quality_rules.drop_bad_documents(rows, rows.select("doc_id", F.col("good").cast("int").alias("quality"), F.lit(0).alias("toxic")))
+    found = {r.good: r["count"] for r in kept.groupBy("good").count().collect()}
+    assert found[True] >= 19_900 and found.get(False, 0) <= 30
+
+
 def test_resampling_prefers_the_target(spark, nothing):
     docs, labels = labelled(spark, lambda k: prose(k, 80) + " vile nasty rotten" * 9)
     kept = {r.doc_id for r in importance_resampling.keep_resampled(docs, labels).collect()}
