@@ -2,7 +2,7 @@
 
 Two documents link when their sets of five-word shingles have a Jaccard similarity of 0.75 or
 more.  A linked document must then occur in at least T of the inverted lists of the other's
-shingles.  DivideSkip finds such documents: it merges the short lists with a heap, keeps what
+shingles.  DivideSkip finds such documents: it merges the short lists by sorting, keeps what
 occurs often enough there, and looks the rest up in the long lists by binary search.
 
 To do so over a corpus, documents that may link are first brought together:
@@ -23,9 +23,6 @@ To do so over a corpus, documents that may link are first brought together:
 
 from __future__ import annotations
 
-import heapq
-from itertools import groupby
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -104,19 +101,16 @@ def divide_skip(lists: list[np.ndarray], least: int) -> dict[int, int]:
     lists = sorted(lists, key=len)
     long = min(least - 1, len(lists))
     split = len(lists) - long
-    found = {}
-    for member, run in groupby(heapq.merge(*(x.tolist() for x in lists[:split]))):
-        count = sum(1 for _ in run)
-        if count >= least - long:
-            found[member] = count
-    if found and long:
-        members = np.fromiter(found, np.int64)
-        counts = np.fromiter(found.values(), np.int64)
-        for own in lists[split:]:
-            at = np.minimum(np.searchsorted(own, members), len(own) - 1)
-            counts += own[at] == members
-        found = dict(zip(members.tolist(), counts.tolist()))
-    return {member: count for member, count in found.items() if count >= least}
+    if not split:
+        return {}
+    members, counts = np.unique(np.concatenate(lists[:split]), return_counts=True)
+    enough = counts >= least - long
+    members, counts = members[enough], counts[enough]
+    for own in lists[split:] if len(members) else []:
+        at = np.minimum(np.searchsorted(own, members), len(own) - 1)
+        counts += own[at] == members
+    enough = counts >= least
+    return dict(zip(members[enough].tolist(), counts[enough].tolist()))
 
 
 def search_links(
@@ -174,7 +168,8 @@ def _search_part(rows: pd.DataFrame) -> pd.DataFrame:
         found = [(nodes[a], nodes[b]) for a, b in links]
         if parts > 1:
             found += [(nodes[x], None) for x in asks if group[x] != group[centre]]
-    out = pd.DataFrame(found, columns=["a", "b"]).astype("Int64")
+    # A column of integers and nulls would turn into doubles, which round large node numbers.
+    out = pd.DataFrame({name: pd.array([pair[k] for pair in found], "Int64") for k, name in enumerate("ab")})
     return out.assign(**{c: rows[c].iloc[0] for c in ("key", "centre", "part", "parts")})
 
 

@@ -79,6 +79,20 @@ def test_linked_documents_are_grouped(docs, monkeypatch, part_rows, many_parts):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
 
 
+def test_large_groups_of_near_copies_keep_their_links(spark, monkeypatch):
+    """Some copies are too far from the centre and are searched in the other parts."""
+    monkeypatch.setattr(ngram_join, "PART_ROWS", 15)
+    draw, base, texts = random.Random(8), prose(7, 300).split(), []
+    for k in range(60):
+        places = draw.sample(range(300), draw.randint(1, 12))
+        texts.append(" ".join(f"edit{k}" if i in places else word for i, word in enumerate(base)))
+    docs = spark.createDataFrame([(k, text, "en", "s", 0) for k, text in enumerate(texts)], DOCS)
+    _, group = linked_groups(docs.collect())
+    got = {r.doc_id: r.component_id for r in ngram_join.group_documents(docs).collect()}
+    assert got == {k: group.index(own) for k, own in enumerate(group)}
+    assert 30 < max(Counter(group).values()) < 60
+
+
 def test_one_document_of_each_group_stays(docs, nothing):
     kept = ngram_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
