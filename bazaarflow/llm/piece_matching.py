@@ -14,6 +14,7 @@ word.  All words of a batch advance together.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +29,6 @@ from bazaarflow.llm.common import read_table
 from bazaarflow.llm.words import blocks, span_hashes, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
-BATCH_BYTES = 1 << 22
 KEY_BYTES = 8
 KEPT_WORDS = 1_000_000  # words whose tokens a task remembers for its next batches
 SPACE = "▁"  # stands for a space in pieces
@@ -259,6 +259,17 @@ def decode(tokens: pa.ListArray, vocabulary: Vocabulary) -> list[str]:
     return [data[a:b].decode("utf-8", "replace")[1:] for a, b in zip(ends[:-1], ends[1:])]
 
 
+def encode_batches(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Encode ``doc_id, text`` in small blocks: a block takes some hundred times its size in memory."""
+    for part in blocks(batches):
+        tokens = encode(part.column("text"), vocabulary)
+        same = pc.equal(pa.array(decode(tokens, vocabulary), pa.string()), pc.fill_null(part.column("text"), ""))
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), tokens, pc.cast(pc.list_value_length(tokens), pa.int64()), same],
+            ["doc_id", "tokens", "n_tokens", "restored"],
+        )
+
+
 def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     """``doc_id, tokens, n_tokens, restored``: ``restored`` tells whether decoding gives the text.
 
@@ -271,14 +282,7 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     name = os.path.basename(model)
 
     def run(batches):
-        vocabulary = load_vocabulary(SparkFiles.get(name))
-        for part in blocks(batches, limit=BATCH_BYTES):
-            tokens = encode(part.column("text"), vocabulary)
-            same = pc.equal(pa.array(decode(tokens, vocabulary), pa.string()), pc.fill_null(part.column("text"), ""))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), tokens, pc.cast(pc.list_value_length(tokens), pa.int64()), same],
-                ["doc_id", "tokens", "n_tokens", "restored"],
-            )
+        yield from encode_batches(batches, load_vocabulary(SparkFiles.get(name)))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, tokens array<int>, n_tokens long, restored boolean")
 

@@ -2,6 +2,7 @@
 
 import importlib
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -95,3 +96,15 @@ def test_likeness_is_the_share_of_common_pieces(spark):
     docs = spark.createDataFrame([(9 - k, text) for k, text in enumerate(texts)], "doc_id long, text string")
     got = [r.near_next for r in version_sketch.compare_with_next(docs).orderBy(F.desc("doc_id")).collect()]
     assert got == pytest.approx([15 / 25, 0, 0, 1, 0])
+
+
+def test_memory_of_encoding_does_not_grow_with_the_batch():
+    draw = np.random.default_rng(4)
+    texts = [" ".join(f"w{k}" for k in draw.integers(0, 5000, 2000)) for _ in range(800)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    vocabulary = piece_matching.load_vocabulary(piece_matching.default_model())
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in piece_matching.encode_batches([batch], vocabulary))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(texts) and peak < 200 << 20
