@@ -21,6 +21,9 @@ from bazaarflow.schemas import RAW_EXPORTS
 # Session setting that names the format of exports where a job is given none.
 FORMAT_SETTING = "spark.bazaarflow.exportFormat"
 
+# Rows of a CSV file that is written, as one task has to read a whole file.
+FILE_ROWS = 200_000
+
 # Values may hold commas, line breaks, outer spaces and backslashes; a quote is doubled.
 CSV_DIALECT = {
     "header": "true",
@@ -80,9 +83,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of CSV files that :func:`read_csv` reads back unchanged, but
-    for empty text, which becomes null."""
-    df.write.options(**CSV_DIALECT, quoteAll="true").csv(path)
+    """Write ``df`` as a folder of CSV files of up to ``FILE_ROWS`` rows that :func:`read_csv` reads
+    back unchanged, but for empty text, which becomes null."""
+    df.write.options(**CSV_DIALECT, quoteAll="true", maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bazaarflow.__main__ import main
 from bazaarflow.jobs import csv_exports, pipeline, updates
 from bazaarflow.plans.profile import column_profile
+from bazaarflow.sources import exports
 from bazaarflow.sources.exports import FORMAT_SETTING, read_csv, read_raw, write_csv
 from bazaarflow.sources.tables import read_table
 
@@ -132,3 +133,13 @@ def test_the_command_line_sets_the_format(spark, csv_dir, monkeypatch, capsys):
     finally:
         spark.conf.unset(FORMAT_SETTING)
     assert "Delivered" in capsys.readouterr().out
+
+
+def test_large_exports_are_written_as_several_files(spark, tmp_path, monkeypatch):
+    """One task reads a whole file, so a file's size must not grow with the export."""
+    monkeypatch.setattr(exports, "FILE_ROWS", 100)
+    path = tmp_path / "many.csv"
+    write_csv(spark.range(950).coalesce(1).withColumn("note", F.lit("a,\n\"b\"")), str(path))
+    assert len(list(path.glob("*.csv"))) == 10
+    back = read_csv(spark, str(path))
+    assert (back.count(), back.distinct().count(), back.where("note = 'a,\n\"b\"'").count()) == (950, 950, 950)
