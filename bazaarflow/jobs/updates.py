@@ -25,11 +25,12 @@ from bazaarflow.sources.tables import TableStore
 
 CHANGES = "order_changes"
 APPLIED = "order_update_files_applied"
+MERGED = "orders_with_updates"
 
 
-def merge_updates(spark: SparkSession, raw_dir: str, store: TableStore) -> DataFrame:
+def merge_updates(spark: SparkSession, raw_dir: str, store: TableStore, p: Pipeline | None = None) -> DataFrame:
     """Merge update files not yet applied; returns the merged, versioned orders."""
-    p = Pipeline(spark, raw_dir, store=store)
+    p = p or Pipeline(spark, raw_dir, store=store)
     changes = ChangeLog(store, CHANGES, update_plans.newest_versions)
     lines = p.updates()
     files = lines.groupBy("file_name", "batch_date").agg(F.count(F.lit(1)).alias("n_lines"))
@@ -77,13 +78,17 @@ def order_version_history(
 
 
 def gold_refresh_after_updates(
-    spark: SparkSession, raw_dir: str, database: str | None = None, root: str | None = None
+    spark: SparkSession, raw_dir: str, database: str | None = None, root: str | None = None, silver_database: str | None = None
 ) -> DataFrame:
     """Merge the update files, then rebuild and store the four gold tables over the
-    merged orders; one row per gold table with its stored row count."""
+    merged orders; one row per gold table with its stored row count.
+
+    Silver tables come from ``silver_database`` (by default ``database``) if current ones are
+    stored there.  The merged orders are stored too, as three gold tables read them."""
     store = TableStore(spark, database or default_database(raw_dir), root)
-    p = Pipeline(spark, raw_dir, store=store)
-    orders = update_plans.merged_orders_as_silver(merge_updates(spark, raw_dir, store))
+    p = Pipeline(spark, raw_dir, store=TableStore(spark, silver_database, root) if silver_database else store)
+    merged = update_plans.merged_orders_as_silver(merge_updates(spark, raw_dir, store, p))
+    orders = store.write(merged, MERGED, "Silver orders merged with the update files", {"quality": "silver"})
     customers, products, payments = p.silver("customers"), p.silver("products"), p.silver("payments")
     gold = {
         "gold_revenue_by_category_city": gold_plans.gold_revenue_by_category_city(orders, products, customers),

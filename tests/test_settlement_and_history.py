@@ -2,6 +2,7 @@ import pytest
 
 from bazaarflow.jobs import analytics, stored_reports, updates
 from bazaarflow.plans import payments as payment_plans
+from bazaarflow.plans import silver
 from bazaarflow.plans import updates as update_plans
 from tests.sqlcheck import differences
 
@@ -44,6 +45,14 @@ def test_latest_versions_are_the_merged_orders(spark, small_dir):
     assert updates.order_version_history(spark, small_dir, "history_test").count() == history.count()
 
 
+def test_both_namespaces_share_the_cleaned_tables(spark, small_dir, tmp_path, monkeypatch):
+    cleaned = []
+    for table, clean in silver.CLEANERS.items():
+        monkeypatch.setitem(silver.CLEANERS, table, lambda bronze, table=table, clean=clean: cleaned.append(table) or clean(bronze))
+    stored_reports.reports_by_namespace(spark, small_dir, str(tmp_path))
+    assert sorted(cleaned) == sorted(silver.CLEANERS)
+
+
 def test_reports_read_the_chosen_namespace(spark, small_dir):
     figures = stored_reports.reports_by_namespace(spark, small_dir)
     assert figures.count() == figures.select("report_name", "item", "measure").distinct().count()
