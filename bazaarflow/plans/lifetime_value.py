@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.functions.metrics import exact_sum, spend_segment
+from bazaarflow.session import settle
 
 YEAR = 365
 GROUPS = 32
@@ -44,12 +45,12 @@ class SpendModel:
         """Over the next year, given ``repeats`` in the ``years`` since the first order."""
         fit = [(F.lit(math.log(share) + SHAPE * math.log(t)) - (repeats + SHAPE) * F.ln(years + t), (repeats + SHAPE) / (years + t)) for t, share in zip(self.times, self.shares)]
         groups = F.array(*[F.struct(likelihood.alias("log"), rate.alias("rate")) for likelihood, rate in fit])
-        best = F.array_max(groups)["log"]
-        start = F.struct(F.lit(0.0).alias("share"), F.lit(0.0).alias("rate"))
+        # The greatest likelihood is part of the start, so that it is found once and not per group.
+        start = F.struct(F.lit(0.0).alias("share"), F.lit(0.0).alias("rate"), F.array_max(groups)["log"].alias("best"))
 
         def add(total: Column, group: Column) -> Column:
-            share = F.exp(group["log"] - best)
-            return F.struct((total["share"] + share).alias("share"), (total["rate"] + share * group["rate"]).alias("rate"))
+            share = F.exp(group["log"] - total["best"])
+            return F.struct((total["share"] + share).alias("share"), (total["rate"] + share * group["rate"]).alias("rate"), total["best"].alias("best"))
 
         rate = F.aggregate(groups, start, add, lambda total: total["rate"] / total["share"])
         return rate * (spend + self.weight * self.value) / (orders + self.weight)
@@ -106,7 +107,7 @@ def fit_spend_model(histories: DataFrame) -> SpendModel:
 
 def estimate_spend(orders: DataFrame, as_of: dt.date) -> tuple[DataFrame, SpendModel | None]:
     """``Customer_ID, estimate`` for the year after ``as_of``, from orders dated by then."""
-    histories = purchase_histories(orders, as_of)
+    histories = settle(purchase_histories(orders, as_of))  # read by the fit and the estimate
     if histories.isEmpty():
         return histories.select("Customer_ID", F.lit(0.0).alias("estimate")), None
     model = fit_spend_model(histories)

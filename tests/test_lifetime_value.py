@@ -68,3 +68,15 @@ def test_backtest_beats_the_plain_guess(spark, mid_dir):
     assert values.filter("expected_spend is null or expected_spend < 0").isEmpty()
     errors = Pipeline(spark, mid_dir).store.read("lifetime_value_backtest").first()
     assert errors.customers > 0 and errors.model_error <= errors.plain_error
+
+
+def test_histories_are_made_once_per_reference_day(spark, orders):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    plans.customer_lifetime_value(orders.mapInArrow(count, orders.schema), REFERENCE).collect()
+    assert read.value == 3 * orders.count()  # histories now and a year ago, and the spend of past years
