@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bazaarflow.jobs.context import Pipeline
 from bazaarflow.plans import recommendations as plans
+from bazaarflow.session import settle
 
 
 def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -18,7 +19,9 @@ def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
     The back-test's hits are stored as ``product_recommendation_backtest``, next to the hits
     that plain best sellers would have had."""
     p = Pipeline(spark, raw_dir)
-    orders, products = p.silver("orders").filter("Order_Date is not null"), p.silver("products")
+    # Cleaned once for all steps.
+    orders = settle(p.silver("orders").filter("Order_Date is not null").select("Customer_ID", "Product_ID", "Order_Date"))
+    products = settle(p.silver("products").select("Product_ID", "Category", "Product_Status"))
     today = orders.agg(F.max("Order_Date")).first()[0]
     if today is None:
         return spark.createDataFrame([], "as_of date, Customer_ID bigint, rank int, Product_ID bigint")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarflow.operators.relational import lookup_join
+from bazaarflow.session import settle
 
 HORIZON_DAYS = 90
 PER_CUSTOMER = 10
@@ -44,7 +45,7 @@ def taste_ratios(orders: DataFrame, start: dt.date) -> DataFrame:
     """``taste, Category, ratio``: orders after ``start`` by customers whose taste was formed
     until then, against the number that the category's share of these orders suggests."""
     later = orders.filter(F.col("Order_Date") > F.lit(start)).join(tastes(orders.filter(F.col("Order_Date") <= F.lit(start))), "Customer_ID")
-    counts = later.filter("Category is not null").groupBy("taste", "Category").agg(F.count(F.lit(1)).alias("n"))
+    counts = settle(later.filter("Category is not null").groupBy("taste", "Category").agg(F.count(F.lit(1)).alias("n")))
     by_taste = counts.groupBy("taste").agg(F.sum("n").alias("of_taste"))
     by_category = counts.groupBy("Category").agg(F.sum("n").alias("of_category"))
     shares = by_category.agg(F.collect_list(F.struct("Category", "of_category"))).scalar()  # one entry per category
@@ -95,11 +96,12 @@ def recommend(orders: DataFrame, products: DataFrame, as_of: dt.date, personal:
     of best sellers."""
     known = orders.filter(F.col("Order_Date") <= F.lit(as_of)).select("Customer_ID", "Product_ID", "Order_Date")
     known = lookup_join(known, products, "Product_ID", ["Category"])
-    bought = known.filter("Product_ID is not null").select("Customer_ID", "Product_ID").distinct()
+    # Several steps read each of these, so they are stored instead of being made again.
+    bought = settle(known.filter("Product_ID is not null").select("Customer_ID", "Product_ID").distinct())
     buyers = bought.groupBy("Product_ID").agg(F.count(F.lit(1)).alias("buyers"))
-    customers = tastes(known) if personal else known.select("Customer_ID", F.lit("").alias("taste")).distinct()
+    customers = settle(tastes(known) if personal else known.select("Customer_ID", F.lit("").alias("taste")).distinct())
     ratios = taste_ratios(known, as_of - dt.timedelta(days=HORIZON_DAYS)) if personal else None
-    ranking = rank_products(buyers, products_on_offer(products), customers.select("taste").distinct(), ratios)
+    ranking = settle(rank_products(buyers, products_on_offer(products), customers.select("taste").distinct(), ratios))
     return first_not_ordered(customers, bought, ranking).select(F.lit(as_of).alias("as_of"), "*")
 
 

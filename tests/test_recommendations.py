@@ -7,6 +7,7 @@ import pytest
 from bazaarflow.jobs import recommendations as jobs
 from bazaarflow.jobs.context import Pipeline
 from bazaarflow.plans import recommendations as plans
+from bazaarflow.plans import silver
 
 START = dt.date(2024, 1, 1)
 ORDERS = "Customer_ID long, Product_ID long, Order_Date date"
@@ -60,3 +61,19 @@ def test_backtest_keeps_up_with_best_sellers(spark, mid_dir):
     jobs.product_recommendations(spark, mid_dir)
     hits = {r.method: r.hits for r in Pipeline(spark, mid_dir).store.read("product_recommendation_backtest").collect()}
     assert hits["same taste"] >= 0.9 * hits["best sellers"] - 2
+
+
+def test_exports_are_cleaned_once(spark, small_dir, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    clean = silver.CLEANERS["orders"]
+    monkeypatch.setitem(silver.CLEANERS, "orders", lambda bronze: clean(bronze.mapInArrow(count, bronze.schema)))
+    p = Pipeline(spark, small_dir, use_stored=False)
+    monkeypatch.setattr(jobs, "Pipeline", lambda *_: p)
+    jobs.product_recommendations(spark, small_dir).collect()
+    assert read.value == p.raw("raw_orders").count()
