@@ -142,3 +142,14 @@ def test_identity_matches_equal_brute_force(spark):
     df = spark.createDataFrame(rows, "Customer_ID long, Age int, City string, Name string")
     got = [tuple(r) for r in identity.customer_identity_matches(df).collect()]
     assert len(got) == len(set(got)) and set(got) == want and len(want) > 50
+
+
+def test_identity_matches_are_found_without_sorting_out_repeats(spark):
+    """Every pair comes from one place, so that pairs needn't be shuffled to drop repeats."""
+    names = ["".join(letters) for n in range(1, 6) for letters in itertools.product("ab", repeat=n)]
+    rows = [(k, 24 + k % 2, "Pune", name) for k, name in enumerate(names + names[::3])]
+    found = identity.customer_identity_matches(spark.createDataFrame(rows, "Customer_ID long, Age int, City string, Name string"))
+    want = {(a[0], b[0], int(a[3] != b[3])) for a, b in itertools.combinations(rows, 2) if a[3] == b[3] or one_edit(a[3], b[3])}
+    got = [tuple(r) for r in found.collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
