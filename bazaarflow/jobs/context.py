@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -128,6 +129,13 @@ class Pipeline:
                 self._cache[key] = silver_plans.validated(self.cleaned(table), table, self.at)
         return self._cache[key]
 
+    def silver_columns(self, table: str, columns: Sequence[str]) -> DataFrame:
+        """Some columns of a silver table; building it shuffles only what decides them."""
+        if self.stored_silver_version(table) is not None:
+            return self.silver(table).select(*columns)
+        lines = silver_plans.deciding_columns(self.bronze(table), table, columns)
+        return silver_plans.validated(silver_plans.CLEANERS[table](lines), table, self.at).select(*columns)
+
     def gold(self, name: str) -> DataFrame:
         key = ("gold", name)
         if key not in self._cache:

@@ -38,9 +38,16 @@ def stored_report_history(
     if not days:
         return spark.createDataFrame([], SCHEMA)
     table = PartedTable(p.store, HISTORY, history.DAY)
-    orders = history.orders_by_arrival(p.silver("orders"), clean_update_lines(p.updates()))
-    gold = history.gold_by_day(orders, p.silver("customers"), p.silver("products"), p.silver("payments"), days)
-    table.replace(history.reports_by_day(gold), days)
+    customers, products = p.silver("customers"), p.silver("products")
+    exported = p.silver_columns("orders", ["Order_ID", *history.ORDER_VALUES])
+    versions = history.orders_by_arrival(exported, clean_update_lines(p.updates()))
+    orders = history.with_attributes(versions, customers, products)
+    changes = history.changes_by_day(orders, days).persist()  # read for every summary
+    try:
+        gold = history.gold_by_day(changes, customers, products, p.silver_columns("payments", history.PAYMENT_VALUES), days)
+        table.replace(history.reports_by_day(gold), days)
+    finally:
+        changes.unpersist()
     return table.read().filter(F.col(history.DAY).isin(days))
 
 

@@ -6,6 +6,9 @@ report.  A version adds its amounts to a summary on the day it appears and takes
 back on the day a newer one replaces it; running totals over those changes give the gold
 summaries at the end of every day wanted.  Orders are read once, however many days are
 made, and a single day costs what a plain summary costs.
+
+Between two changes a total stays as it is, so totals are kept as spans of days.  They are
+joined and ranked as spans and become one row per day only at the end.
 """
 
 from __future__ import annotations
@@ -19,12 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaarflow.functions.metrics import MONEY_DECIMAL, days_of_cover, exact_ratio, spend_segment, stock_status
-from bazaarflow.operators.relational import lookup_join, total_by_attributes
+from bazaarflow.operators.relational import lookup_join, star_join, top_k
 from bazaarflow.plans import reports
 from bazaarflow.plans.gold import CUSTOMER_ATTRIBUTES, SALES_PERIOD_DAYS, gold_payment_analytics
-from bazaarflow.plans.updates import ORDER_COLUMNS, utc_day
+from bazaarflow.plans.updates import utc_day
 
 DAY = "run_date"
+# What the reports need of each order and each payment.
+ORDER_VALUES = ["Customer_ID", "Product_ID", "Quantity", "Discount_Amount", "Total_Amount", "Order_Status"]
+PAYMENT_VALUES = ["Payment_ID", "Payment_Mode", "Payment_Status", "Transaction_Fee", "Refund_Amount"]
 
 
 def orders_by_arrival(silver_orders: DataFrame, update_lines: DataFrame) -> DataFrame:
@@ -33,19 +39,28 @@ def orders_by_arrival(silver_orders: DataFrame, update_lines: DataFrame) -> Data
     (``seen_to``, null if none did).
 
     Of all lines received so far the one greatest by (batch_date, file_name, line_no) is
-    current, so a line that arrives late can leave an order as it is."""
+    current, so a line that arrives late can leave an order as it is.  Any line replaces the
+    exported row, so exported orders only look up the day of their first line."""
     version = F.struct("batch_date", "file_name", "line_no")
-    columns = [c for c in ORDER_COLUMNS if c != "Order_ID"]
-    row = F.struct(version.alias("version"), F.struct(*columns).alias("row"))
-    base = silver_orders.select(*ORDER_COLUMNS, F.lit(None).cast("date").alias("day"))
-    lines = update_lines.select(*ORDER_COLUMNS, utc_day("received_at").alias("day"), "batch_date", "file_name", "line_no")
+    row = F.struct(version.alias("version"), F.struct(*ORDER_VALUES).alias("row"))
+    lines = update_lines.withColumn("day", utc_day("received_at"))
     # One row per order and day, picked before the shuffle, so that windows stay short.
-    best = base.unionByName(lines, allowMissingColumns=True).groupBy("Order_ID", "day").agg(F.max_by(row, version).alias("r"))
-    days = Window.partitionBy("Order_ID").orderBy(F.col("day").asc_nulls_first())
+    best = lines.groupBy("Order_ID", "day").agg(F.max_by(row, version).alias("r"))
+    days = Window.partitionBy("Order_ID").orderBy("day")
     current = best.withColumn("now", F.max_by("r", "r.version").over(days.rowsBetween(Window.unboundedPreceding, 0)))
-    changed = current.withColumn("before", F.lag("now.version").over(days)).withColumn("first", F.row_number().over(days) == 1)
-    kept = changed.filter(F.col("first") | ~F.col("before").eqNullSafe(F.col("now.version")))
-    return kept.select("Order_ID", "now.row.*", F.col("day").alias("seen_from"), F.lead("day").over(days).alias("seen_to"))
+    kept = current.withColumn("before", F.lag("now.version").over(days)).filter(~F.col("before").eqNullSafe(F.col("now.version")))
+    updated = kept.select("Order_ID", "now.row.*", F.col("day").alias("seen_from"), F.lead("day").over(days).alias("seen_to"))
+    first_lines = lines.groupBy("Order_ID").agg(F.min("day").alias("seen_to"))
+    exported = silver_orders.select("Order_ID", *ORDER_VALUES, F.lit(None).cast("date").alias("seen_from"))
+    return lookup_join(exported, first_lines, "Order_ID").unionByName(updated)
+
+
+def with_attributes(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders with their product's category and their customer's city.
+
+    Orders are joined as they are: summing them first would shuffle nearly as many rows once
+    more for each join.  Spark splits the partition of a customer or product with very many."""
+    return star_join(orders.drop("Order_ID"), [(products, "Product_ID", ["Category"]), (customers, "Customer_ID", ["City"])])
 
 
 def changes_by_day(orders: DataFrame, days: Sequence[dt.date]) -> DataFrame:
@@ -61,21 +76,24 @@ def changes_by_day(orders: DataFrame, days: Sequence[dt.date]) -> DataFrame:
         F.struct(F.lit(-1).alias("sign"), F.when(F.col("seen_to").isNull(), len(days)).otherwise(place(F.col("seen_to"))).alias("place")),
     )
     lasting = F.filter(ends, lambda end: end["place"] < len(days))
-    return orders.withColumn("ends", lasting).filter(F.size("ends") > 0).select("*", F.explode("ends").alias("end")).select("*", "end.*").drop("ends", "end")
-
+    return orders.withColumn("end", F.explode(lasting)).select("*", "end.*").drop("end", "seen_from", "seen_to")
 
-def totals_by_day(changes: DataFrame, keys: list[str], sums: list[str], days: Sequence[dt.date]) -> DataFrame:
-    """Running totals of ``sums`` per ``keys`` at the end of each of ``days`` on which the group
-    has orders (``orders`` is one of the sums).
 
-    Without a change on a day the totals before it are carried forward."""
+def totals_by_span(changes: DataFrame, keys: list[str], sums: list[str], days: Sequence[dt.date]) -> DataFrame:
+    """Running totals of ``sums`` per ``keys``, one row for each span of ``days`` without a change:
+    from number ``since`` up to, but not including, number ``until``."""
     daily = changes.groupBy(*keys, "place").agg(*[F.sum(c).alias(c) for c in sums])
     order = Window.partitionBy(*keys).orderBy("place")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     until = F.coalesce(F.lead("place").over(order), F.lit(len(days)))
-    running = daily.select(*keys, *[F.sum(c).over(so_far).alias(c) for c in sums], F.sequence("place", until - 1).alias("places"))
+    return daily.select(*keys, *[F.sum(c).over(so_far).alias(c) for c in sums], F.col("place").alias("since"), until.alias("until"))
+
+
+def each_day(spans: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """A row for every day of each span."""
     wanted = F.array(*[F.lit(day) for day in days])
-    return running.filter("orders > 0").select(*keys, *sums, F.explode("places").alias("place")).withColumn(DAY, F.get(wanted, "place")).drop("place")
+    span = F.slice(wanted, F.col("since") + 1, F.col("until") - F.col("since"))
+    return spans.withColumn(DAY, F.explode(span)).drop("since", "until")
 
 
 def _measures(changes: DataFrame) -> DataFrame:
@@ -91,6 +109,8 @@ def _measures(changes: DataFrame) -> DataFrame:
         "place",
         "Customer_ID",
         "Product_ID",
+        "Category",
+        "City",
         money("Total_Amount").cast(MONEY_DECIMAL).alias("revenue"),
         sign.alias("orders"),
         money("Discount_Amount").cast(MONEY_DECIMAL).alias("discount"),
@@ -100,13 +120,9 @@ def _measures(changes: DataFrame) -> DataFrame:
     )
 
 
-def _revenue_by_category_city(measures: DataFrame, products: DataFrame, customers: DataFrame, days: Sequence[dt.date]) -> DataFrame:
-    sums = ["revenue", "orders", "discount", "discounts"]
-
-    lookups = [(customers, "Customer_ID", "City"), (products, "Product_ID", "Category")]
-    summary = total_by_attributes(measures, lookups, {c: F.col(c) for c in sums}, ["place"])
-    groups = totals_by_day(summary, ["Category", "City"], sums, days)
-    return groups.select(
+def _revenue_by_category_city(measures: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    spans = totals_by_span(measures, ["Category", "City"], ["revenue", "orders", "discount", "discounts"], days)
+    return each_day(spans.filter("orders > 0"), days).select(
         DAY,
         "Category",
         "City",
@@ -118,18 +134,27 @@ def _revenue_by_category_city(measures: DataFrame, products: DataFrame, customer
 
 
 def _customer_performance(measures: DataFrame, customers: DataFrame, days: Sequence[dt.date]) -> DataFrame:
-    totals = totals_by_day(measures, ["Customer_ID"], ["revenue", "orders", "returns"], days)
+    """Spans of each customer's totals."""
+    spans = totals_by_span(measures, ["Customer_ID"], ["revenue", "orders", "returns"], days).filter("orders > 0")
     spend = F.round("revenue", 2).cast("double")
-    totals = totals.select(DAY, "Customer_ID", spend.alias("total_spend"), F.col("orders").alias("total_orders"), F.col("returns").alias("total_returns"))
+    counts = [F.col("orders").alias("total_orders"), F.col("returns").alias("total_returns")]
+    totals = spans.select("since", "until", "Customer_ID", spend.alias("total_spend"), *counts)
     return lookup_join(totals, customers, "Customer_ID", CUSTOMER_ATTRIBUTES).withColumn("customer_segment", spend_segment("total_spend"))
 
 
+def _best_customers(performance: DataFrame) -> DataFrame:
+    """The spans that can be among the best of their segment on some day: of those with the same
+    days no more than a report lists."""
+    return top_k(performance, "total_spend", reports.TOP_K, ["Customer_ID"], ["customer_segment", "since", "until"])
+
+
 def _stock_risk(measures: DataFrame, products: DataFrame, days: Sequence[dt.date]) -> DataFrame:
-    sold = totals_by_day(measures, ["Product_ID"], ["units", "orders"], days).select(DAY, "Product_ID", "units")
+    # Nothing sold on the first day, so that every product has totals for all days.
+    unsold = products.select("Product_ID", F.lit(0).alias("place"), F.lit(0).alias("units"))
+    sold = totals_by_span(measures.select("Product_ID", "place", "units").unionByName(unsold), ["Product_ID"], ["units"], days)
     listed = products.withColumn("stock_status", stock_status("Stock_Quantity", "Reorder_Level"))
-    listed = listed.withColumn(DAY, F.explode(F.array(*[F.lit(day) for day in days])))
     cover = days_of_cover("Stock_Quantity", "units", SALES_PERIOD_DAYS).cast("double")
-    return listed.join(sold, [DAY, "Product_ID"], "left").withColumn("days_of_stock_remaining", cover)
+    return each_day(listed.join(sold, "Product_ID").withColumn("days_of_stock_remaining", cover), days)
 
 
 def report_rows(report: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -144,15 +169,18 @@ def report_rows(report: DataFrame, name: str, keys: Sequence[str] = ()) -> DataF
 
 
 def gold_by_day(
-    orders: DataFrame, customers: DataFrame, products: DataFrame, payments: DataFrame, days: Sequence[dt.date]
+    changes: DataFrame, customers: DataFrame, products: DataFrame, payments: DataFrame, days: Sequence[dt.date]
 ) -> dict[str, DataFrame]:
     """What the reports need of the gold summaries, at the end of each of the sorted ``days``;
-    ``orders`` come from :func:`orders_by_arrival`.  Payments don't change with the lines."""
-    measures = _measures(changes_by_day(orders, days))
+    ``changes`` come from :func:`changes_by_day`, over orders :func:`with_attributes`, and are
+    read for every summary.  Payments don't change with the lines."""
+    measures = _measures(changes)
     every_day = F.explode(F.array(*[F.lit(day) for day in days]))
+    performance = _customer_performance(measures, customers, days)
     return {
-        "revenue": _revenue_by_category_city(measures, products, customers, days),
-        "customers": _customer_performance(measures, customers, days),
+        "revenue": _revenue_by_category_city(measures, days),
+        "customers": each_day(performance, days),
+        "best_customers": each_day(_best_customers(performance), days),
         "payments": gold_payment_analytics(payments).withColumn(DAY, every_day),
         "stock": _stock_risk(measures, products, days),
     }
@@ -164,7 +192,7 @@ def reports_by_day(gold: dict[str, DataFrame]) -> DataFrame:
     made = {
         "top_categories": reports.top_categories(gold["revenue"], within=by_day),
         "top_cities": reports.top_cities(gold["revenue"], within=by_day),
-        "top_customers": reports.top_customers(gold["customers"], within=by_day),
+        "top_customers": reports.top_customers(gold["best_customers"], within=by_day),
         "payment_failure_rates": reports.payment_failure_rates(gold["payments"], within=by_day),
         "critical_stock": reports.critical_stock(gold["stock"], within=by_day),
         "discount_by_category": reports.discount_by_category(gold["revenue"], within=by_day),

@@ -4,14 +4,15 @@ Top-k reports break ties at the cut by the report's key, ascending, nulls last,
 same ten rows come back on every run.
 
 ``within`` names columns of the gold table, such as a day, for each value of which the
-report is made apart; they come first in its rows.
+report is made apart; they come first in its rows.  Such reports are made to be stored, so
+their rows are in no order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.functions.metrics import percent_of
@@ -20,6 +21,10 @@ from bazaarflow.operators.relational import reaggregate, top_k
 TOP_K = 10
 
 
+def _in_order(report: DataFrame, within: Sequence[str], *order: Column) -> DataFrame:
+    return report if within else report.orderBy(*order)
+
+
 def _revenue_summary(g1: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
     """Per ``key``: summed revenue and orders, and the unweighted mean of the rows' mean
     order values (a mean of group means, not revenue over orders)."""
@@ -53,22 +58,20 @@ def top_customers(g2: DataFrame, k: int = TOP_K, segment: str = "HIGH VALUE", wi
 
 def payment_failure_rates(g3: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Payment outcome counts per mode, highest failure rate first."""
-    return g3.select(
+    rates = g3.select(
         *within, "Payment_Mode", "total_transactions", "successful_payments", "failed_payments", "failure_rate_pct", "total_refunds"
-    ).orderBy(*within, F.col("failure_rate_pct").desc_nulls_last(), F.col("Payment_Mode").asc_nulls_last())
+    )
+    return _in_order(rates, within, F.col("failure_rate_pct").desc_nulls_last(), F.col("Payment_Mode").asc_nulls_last())
 
 
 def critical_stock(g4: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Products at or below their reorder level, fewest days of stock first (never-sold
     products, with no days figure, first of all)."""
-    return (
-        g4.filter(F.col("stock_status") == "CRITICAL")
-        .select(
-            *within, "Product_ID", "Product_Name", "Category", "Brand", "Stock_Quantity", "Reorder_Level",
-            "days_of_stock_remaining", "stock_status",
-        )
-        .orderBy(*within, F.col("days_of_stock_remaining").asc_nulls_first(), F.col("Product_ID").asc_nulls_last())
+    critical = g4.filter(F.col("stock_status") == "CRITICAL").select(
+        *within, "Product_ID", "Product_Name", "Category", "Brand", "Stock_Quantity", "Reorder_Level",
+        "days_of_stock_remaining", "stock_status",
     )
+    return _in_order(critical, within, F.col("days_of_stock_remaining").asc_nulls_first(), F.col("Product_ID").asc_nulls_last())
 
 
 def discount_by_category(g1: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -77,9 +80,8 @@ def discount_by_category(g1: DataFrame, within: Sequence[str] = ()) -> DataFrame
         F.sum(F.col("total_revenue").cast("decimal(38,2)")).cast("double").alias("total_revenue"),
         F.sum(F.col("total_discount_given").cast("decimal(38,2)")).cast("double").alias("total_discount"),
     )
-    return summary.withColumn("discount_rate_pct", percent_of("total_discount", "total_revenue")).orderBy(
-        *within, F.col("discount_rate_pct").desc_nulls_last(), F.col("Category").asc_nulls_last()
-    )
+    rates = summary.withColumn("discount_rate_pct", percent_of("total_discount", "total_revenue"))
+    return _in_order(rates, within, F.col("discount_rate_pct").desc_nulls_last(), F.col("Category").asc_nulls_last())
 
 
 def revenue_by_state(g2: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -92,4 +94,4 @@ def revenue_by_state(g2: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         F.round(F.sum(F.col("total_spend").cast("decimal(38,2)")), 2).cast("double").alias("total_revenue"),
         F.round(F.avg(F.col("total_spend").cast("decimal(38,2)")), 2).cast("double").alias("avg_customer_spend"),
     )
-    return summary.orderBy(*within, F.col("total_revenue").desc_nulls_last(), F.col("State").asc_nulls_last())
+    return _in_order(summary, within, F.col("total_revenue").desc_nulls_last(), F.col("State").asc_nulls_last())

@@ -9,7 +9,10 @@ and removes the rows failing a drop rule; rows failing a warn rule stay.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from bazaarflow.functions.metrics import stock_risk_flag
 from bazaarflow.functions.parsing import parse_currency, parse_date, parse_optional_date, serial_to_date, to_amount
@@ -132,6 +135,18 @@ def validated(cleaned: DataFrame, table: str, at: Column | None = None) -> DataF
     return stamp_layer(drop_invalid(cleaned, TABLES[table][1]), "silver", at)
 
 
+def deciding_columns(bronze: DataFrame, table: str, wanted: Sequence[str]) -> DataFrame:
+    """``bronze`` without values in the columns after the last one that ``wanted`` or a drop rule
+    needs.
+
+    Of several lines with one key the smallest in column order survives, so later columns only
+    choose between lines that agree in all earlier ones.  Deduplication then carries less."""
+    key, rules = TABLES[table]
+    needed = [c for c in bronze.columns if c in (key, *wanted) or any(c in r.predicate for r in rules if r.action != WARN)]
+    later = bronze.columns[bronze.columns.index(needed[-1]) + 1 :]
+    return bronze.withColumns({c: F.lit(None).cast(bronze.schema[c].dataType) for c in later})
+
+
 def silver_customers(bronze: DataFrame, at: Column | None = None) -> DataFrame:
     return validated(clean_customers(bronze), "customers", at)
 

@@ -11,6 +11,7 @@ from bazaarflow.jobs import report_history
 from bazaarflow.jobs.context import Pipeline
 from bazaarflow.jobs.pipeline import REPORTS
 from bazaarflow.plans import gold, updates
+from bazaarflow.plans import report_history as history
 from bazaarflow.plans.report_history import report_rows
 from bazaarflow.sources.parts import PartedTable
 from bazaarflow.sources.tables import TableStore
@@ -59,6 +60,30 @@ def test_running_a_day_again_replaces_only_that_day(spark, small_dir):
     assert changes.count() > 0 and changes.filter("change is null and before_value is not null and after_value is not null").isEmpty()
 
 
+def test_exported_orders_are_not_shuffled_with_the_lines(spark, small_dir):
+    """Only update lines are put in order of arrival; exported orders look up their first line."""
+    p = Pipeline(spark, small_dir)
+    orders = history.orders_by_arrival(p.silver("orders"), updates.clean_update_lines(p.updates()))
+    branches = orders._jdf.queryExecution().optimizedPlan().children()
+    exported = branches.apply(0).toString()
+    assert branches.size() == 2 and "Window" not in exported
+
+
+def test_rows_of_all_days_are_stored_without_sorting_them(spark, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(PartedTable, "replace", lambda self, rows, days: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()))
+    monkeypatch.setattr(PartedTable, "read", lambda self: spark.createDataFrame([], report_history.SCHEMA))
+    report_history.stored_report_history(spark, small_dir, database="history_plan")
+    assert len(plans) == 1 and "Sort [run_date" not in plans[0]
+
+
+@pytest.mark.parametrize("table, columns", [("orders", history.ORDER_VALUES), ("payments", history.PAYMENT_VALUES), ("customers", ["City"])])
+def test_some_silver_columns_equal_those_of_the_whole_table(spark, odd_dir, table, columns):
+    p = Pipeline(spark, odd_dir, use_stored=False)
+    some, whole = p.silver_columns(table, columns), p.silver(table).select(*columns)
+    assert some.exceptAll(whole).isEmpty() and whole.exceptAll(some).isEmpty() and not some.isEmpty()
+
+
 def test_a_write_that_was_never_published_is_not_read(spark, monkeypatch):
     table = PartedTable(TableStore(spark, "history_stopped"), "figures", "day")
     day, other = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
