@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from bazaarflow.jobs import report_history
 from bazaarflow.jobs.context import Pipeline
 from bazaarflow.jobs.pipeline import REPORTS
-from bazaarflow.plans import gold, updates
+from bazaarflow.operators.dedup import dedup_by_key
+from bazaarflow.plans import gold, silver, updates
 from bazaarflow.plans import report_history as history
 from bazaarflow.plans.report_history import report_rows
 from bazaarflow.sources.parts import PartedTable
@@ -77,11 +78,22 @@ def test_rows_of_all_days_are_stored_without_sorting_them(spark, small_dir, monk
     assert len(plans) == 1 and "Sort [run_date" not in plans[0]
 
 
-@pytest.mark.parametrize("table, columns", [("orders", history.ORDER_VALUES), ("payments", history.PAYMENT_VALUES), ("customers", ["City"])])
-def test_some_silver_columns_equal_those_of_the_whole_table(spark, odd_dir, table, columns):
-    p = Pipeline(spark, odd_dir, use_stored=False)
-    some, whole = p.silver_columns(table, columns), p.silver(table).select(*columns)
-    assert some.exceptAll(whole).isEmpty() and whole.exceptAll(some).isEmpty() and not some.isEmpty()
+def test_columns_left_out_of_cleaning_do_not_decide_which_line_is_kept(spark):
+    # Lines made up for this test: repeated keys that differ early, late or nowhere, and nulls.
+    lines = [
+        (1, 7, "Card", "Failed", "b"), (1, 7, "Card", "Failed", "a"), (1, 7, "Card", None, "c"),
+        (2, 8, "UPI", "Success", None), (2, 5, "UPI", "Failed", "z"), (3, None, "UPI", "Success", "a"), (None, 9, "Card", "Failed", "a"),
+    ]
+    names = ["Payment_ID", "Order_ID", "Payment_Mode", "Payment_Status", "Remarks"]
+    bronze = spark.createDataFrame(lines, "Payment_ID long, Order_ID long, Payment_Mode string, Payment_Status string, Remarks string")
+    fewer = silver.deciding_columns(bronze, "payments", ["Payment_Status"])
+    assert fewer.filter("Remarks is not null").isEmpty() and fewer.columns == names
+
+    def kept(rows: DataFrame) -> list:
+        one_per_key = silver.validated(dedup_by_key(rows, ["Payment_ID"], names[1:]), "payments")
+        return sorted(one_per_key.select("Payment_ID", "Order_ID", "Payment_Mode", "Payment_Status").collect())
+
+    assert kept(fewer) == kept(bronze) == [(1, 7, "Card", None), (2, 5, "UPI", "Failed")]
 
 
 def test_a_write_that_was_never_published_is_not_read(spark, monkeypatch):
