Compare documents in small, even partitions in op2_version_sketch

Symptom: Subtracting and peeling the sketches spilled about ten times the size of the documents to disk.
Fix: Ranges of ids are dealt out by number, two to a partition, so a task holds few cells; both sides of the last join are already partitioned alike and no longer shuffled for it.
Effect: at 0.6 GB of input CPU 2011 -> 1429 s, shuffle 1.03 -> 0.84 GB, spill 10.53 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 114 -> 15 s, peak JVM execution memory of a task 13122 -> 909 MB; at 6 GB of input CPU 16768 -> 11089 s, shuffle 10.20 -> 8.36 GB, spill 114.77 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 166 -> 38 s, peak JVM execution memory of a task 12317 -> 2820 MB; with hot keys, at 0.6 GB of input CPU 812 -> 828 s, shuffle 0.39 -> 0.24 GB, spill 0.61 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 5471 -> 857 MB.

@@ -91,6 +91,8 @@ def with_next(docs: DataFrame) -> DataFrame:
         "doc_id", "text", "digests", F.explode(places).alias("to")
     )
     sent = sent.select("doc_id", "text", "digests", "to.bucket", "to.guest").where("bucket is not null")
+    # Cells take far more memory than the texts they come from, so a task gets only two ranges.
+    sent = sent.repartitionById((count + 1) // 2, "bucket")
     order = Window.partitionBy("bucket").orderBy("guest", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
     return sent.select(
         "bucket",
@@ -200,4 +202,5 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     while bits < MAX_CELL_BITS and not result.where("stuck > 0").isEmpty():
         bits = min(bits + 3, MAX_CELL_BITS)
         result = settle(compare_with_next(docs, bits))
-    return result.drop("stuck")
+    # The rows are short, so the many small parts are joined again.
+    return result.drop("stuck").coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))

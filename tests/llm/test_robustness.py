@@ -98,6 +98,28 @@ def test_likeness_is_the_share_of_common_pieces(spark):
     assert got == pytest.approx([15 / 25, 0, 0, 1, 0])
 
 
+def test_sketches_are_compared_in_small_even_partitions(spark):
+    ids = spark.range(6400).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    rows = version_sketch.with_next(ids)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(sizes) == 6400 and max(sizes) < 6400 / (4 * shuffle_partitions)
+
+
+def test_each_document_meets_the_next_one_also_without_ids_or_texts(spark):
+    ids = [None, None, *range(40), 7, 7, -3, 2**62]
+    rows = [(k, None if k == 5 else f"text {i}") for i, k in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = version_sketch.with_next(docs).collect()
+    after = {}
+    for r in got:
+        after.setdefault(r.doc_id, []).append((r.text, r.next_text))
+    assert sorted(t for pairs in after.values() for t, _ in pairs) == sorted(t or "" for _, t in rows)
+    assert sorted(n for pairs in after.values() for _, n in pairs) == sorted(t or "" for _, t in rows)
+    texts = dict(rows)
+    assert after[30] == [(texts[30], texts[29])] and after[2**62] == [(texts[2**62], texts[39])]
+
+
 def test_memory_of_encoding_does_not_grow_with_the_batch():
     draw = np.random.default_rng(4)
     texts = [" ".join(f"w{k}" for k in draw.integers(0, 5000, 2000)) for _ in range(800)]
