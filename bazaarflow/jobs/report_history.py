Make shared totals once in stored_report_history

Symptom: The reports of all days took several passes over the same order changes, and customers were read and cleaned twice.
Evidence: Each report needs other columns, so Spark made the totals per category and city three times and those per customer twice instead of reusing a shuffle.
Fix: These totals are kept until the reports are stored, and so are cleaned customers, unless a stored clean table can be read instead.
Effect: at 1 GB of input CPU 1947 -> 1920 s, shuffle 4.42 -> 4.63 GB, spill 0.00 -> 0.05 GB, read 9.92 -> 4.55 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 587 -> 629 MB; at 6 GB of input CPU 7825 -> 7690 s, shuffle 29.50 -> 27.32 GB, spill 7.82 -> 7.33 GB, read 57.17 -> 27.22 GB, longest task 136 -> 124 s, peak JVM execution memory of a task 1917 -> 772 MB; with hot keys, at 1 GB of input CPU 1897 -> 1819 s, shuffle 4.34 -> 4.49 GB, spill 0.00 -> 0.05 GB, read 9.62 -> 4.39 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 621 -> 621 MB.

@@ -38,16 +38,25 @@ def stored_report_history(
     if not days:
         return spark.createDataFrame([], SCHEMA)
     table = PartedTable(p.store, HISTORY, history.DAY)
+    kept: list[DataFrame] = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        kept.append(rows.persist())
+        return rows
+
     customers, products = p.silver("customers"), p.silver("products")
-    exported = p.silver_columns("orders", ["Order_ID", *history.ORDER_VALUES])
-    versions = history.orders_by_arrival(exported, clean_update_lines(p.updates()))
-    orders = history.with_attributes(versions, customers, products)
-    changes = history.changes_by_day(orders, days).persist()  # read for every summary
     try:
-        gold = history.gold_by_day(changes, customers, products, p.silver_columns("payments", history.PAYMENT_VALUES), days)
+        if p.stored_silver_version("customers") is None:
+            keep(customers)  # two joins need them, and cleaning takes a shuffle
+        exported = p.silver_columns("orders", ["Order_ID", *history.ORDER_VALUES])
+        versions = history.orders_by_arrival(exported, clean_update_lines(p.updates()))
+        orders = history.with_attributes(versions, customers, products)
+        changes = keep(history.changes_by_day(orders, days))
+        gold = history.gold_by_day(changes, customers, products, p.silver_columns("payments", history.PAYMENT_VALUES), days, keep)
         table.replace(history.reports_by_day(gold), days)
     finally:
-        changes.unpersist()
+        for rows in kept:
+            rows.unpersist()
     return table.read().filter(F.col(history.DAY).isin(days))
 
 

@@ -14,7 +14,7 @@ joined and ranked as spans and become one row per day only at the end.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,9 +120,9 @@ def _measures(changes: DataFrame) -> DataFrame:
     )
 
 
-def _revenue_by_category_city(measures: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+def _revenue_by_category_city(measures: DataFrame, days: Sequence[dt.date], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     spans = totals_by_span(measures, ["Category", "City"], ["revenue", "orders", "discount", "discounts"], days)
-    return each_day(spans.filter("orders > 0"), days).select(
+    return each_day(keep(spans.filter("orders > 0")), days).select(
         DAY,
         "Category",
         "City",
@@ -133,12 +133,14 @@ def _revenue_by_category_city(measures: DataFrame, days: Sequence[dt.date]) -> D
     )
 
 
-def _customer_performance(measures: DataFrame, customers: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+def _customer_performance(
+    measures: DataFrame, customers: DataFrame, days: Sequence[dt.date], keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Spans of each customer's totals."""
     spans = totals_by_span(measures, ["Customer_ID"], ["revenue", "orders", "returns"], days).filter("orders > 0")
     spend = F.round("revenue", 2).cast("double")
     counts = [F.col("orders").alias("total_orders"), F.col("returns").alias("total_returns")]
-    totals = spans.select("since", "until", "Customer_ID", spend.alias("total_spend"), *counts)
+    totals = keep(spans.select("since", "until", "Customer_ID", spend.alias("total_spend"), *counts))
     return lookup_join(totals, customers, "Customer_ID", CUSTOMER_ATTRIBUTES).withColumn("customer_segment", spend_segment("total_spend"))
 
 
@@ -169,16 +171,24 @@ def report_rows(report: DataFrame, name: str, keys: Sequence[str] = ()) -> DataF
 
 
 def gold_by_day(
-    changes: DataFrame, customers: DataFrame, products: DataFrame, payments: DataFrame, days: Sequence[dt.date]
+    changes: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    payments: DataFrame,
+    days: Sequence[dt.date],
+    keep: Callable[[DataFrame], DataFrame],
 ) -> dict[str, DataFrame]:
     """What the reports need of the gold summaries, at the end of each of the sorted ``days``;
     ``changes`` come from :func:`changes_by_day`, over orders :func:`with_attributes`, and are
-    read for every summary.  Payments don't change with the lines."""
+    read for every summary.  Payments don't change with the lines.
+
+    ``keep`` gets the totals that several reports read and returns them stored, as each report
+    would otherwise make them again with just the columns it needs."""
     measures = _measures(changes)
     every_day = F.explode(F.array(*[F.lit(day) for day in days]))
-    performance = _customer_performance(measures, customers, days)
+    performance = _customer_performance(measures, customers, days, keep)
     return {
-        "revenue": _revenue_by_category_city(measures, days),
+        "revenue": _revenue_by_category_city(measures, days, keep),
         "customers": each_day(performance, days),
         "best_customers": each_day(_best_customers(performance), days),
         "payments": gold_payment_analytics(payments).withColumn(DAY, every_day),

@@ -78,6 +78,23 @@ def test_rows_of_all_days_are_stored_without_sorting_them(spark, small_dir, monk
     assert len(plans) == 1 and "Sort [run_date" not in plans[0]
 
 
+def test_shared_steps_are_made_once(spark, small_dir, monkeypatch):
+    """Customers are cleaned once, and only the stock totals come straight from the changes."""
+    leaves = []
+
+    def note_leaves(self, rows, days):
+        found = rows._jdf.queryExecution().withCachedData().collectLeaves()
+        leaves.extend((found.apply(k).nodeName(), found.apply(k).output().toString()) for k in range(found.size()))
+
+    monkeypatch.setattr(PartedTable, "replace", note_leaves)
+    monkeypatch.setattr(PartedTable, "read", lambda self: spark.createDataFrame([], report_history.SCHEMA))
+    report_history.stored_report_history(spark, small_dir, database="history_shared")
+    kept = [output for name, output in leaves if name.startswith("InMemoryRelation")]
+    read = [output for name, output in leaves if not name.startswith("InMemoryRelation")]
+    assert read and not any("City#" in output for output in read)
+    assert sum("sign#" in output for output in kept) == 1
+
+
 def test_columns_left_out_of_cleaning_do_not_decide_which_line_is_kept(spark):
     # Lines made up for this test: repeated keys that differ early, late or nowhere, and nulls.
     lines = [
