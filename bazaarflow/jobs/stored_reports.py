@@ -39,5 +39,6 @@ def reports_by_namespace(spark: SparkSession, raw_dir: str, root: str | None = N
     """Store gold without and with the order updates in two namespaces and compare the reports."""
     before, after = (f"{default_database(raw_dir)}_{state}" for state in ("exported", "updated"))
     full_refresh(spark, raw_dir, before, root)
-    gold_refresh_after_updates(spark, raw_dir, after, root, silver_database=before)
+    payments = read_table(spark, "gold_payment_analytics", before, root)
+    gold_refresh_after_updates(spark, raw_dir, after, root, silver_database=before, payment_analytics=payments)
     return compare_namespaces(spark, before, after, root)

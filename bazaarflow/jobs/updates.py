@@ -78,22 +78,30 @@ def order_version_history(
 
 
 def gold_refresh_after_updates(
-    spark: SparkSession, raw_dir: str, database: str | None = None, root: str | None = None, silver_database: str | None = None
+    spark: SparkSession,
+    raw_dir: str,
+    database: str | None = None,
+    root: str | None = None,
+    silver_database: str | None = None,
+    payment_analytics: DataFrame | None = None,
 ) -> DataFrame:
     """Merge the update files, then rebuild and store the four gold tables over the
     merged orders; one row per gold table with its stored row count.
 
     Silver tables come from ``silver_database`` (by default ``database``) if current ones are
-    stored there.  The merged orders are stored too, as three gold tables read them."""
+    stored there.  The merged orders are stored too, as three gold tables read them.  Updates
+    don't touch payments, so a caller that has just made ``payment_analytics`` can pass it on."""
     store = TableStore(spark, database or default_database(raw_dir), root)
     p = Pipeline(spark, raw_dir, store=TableStore(spark, silver_database, root) if silver_database else store)
     merged = update_plans.merged_orders_as_silver(merge_updates(spark, raw_dir, store, p))
     orders = store.write(merged, MERGED, "Silver orders merged with the update files", {"quality": "silver"})
-    customers, products, payments = p.silver("customers"), p.silver("products"), p.silver("payments")
+    customers, products = p.silver("customers"), p.silver("products")
+    if payment_analytics is None:
+        payment_analytics = gold_plans.gold_payment_analytics(p.silver("payments"))
     gold = {
         "gold_revenue_by_category_city": gold_plans.gold_revenue_by_category_city(orders, products, customers),
         "gold_customer_performance": gold_plans.gold_customer_performance(orders, customers),
-        "gold_payment_analytics": gold_plans.gold_payment_analytics(payments),
+        "gold_payment_analytics": payment_analytics,
         "gold_stock_risk": gold_plans.gold_stock_risk(products, orders),
     }
     counts = []

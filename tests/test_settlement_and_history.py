@@ -2,7 +2,7 @@ import pytest
 
 from bazaarflow.jobs import analytics, stored_reports, updates
 from bazaarflow.plans import payments as payment_plans
-from bazaarflow.plans import silver
+from bazaarflow.plans import gold, silver
 from bazaarflow.plans import updates as update_plans
 from tests.sqlcheck import differences
 
@@ -53,6 +53,15 @@ def test_both_namespaces_share_the_cleaned_tables(spark, small_dir, tmp_path, mo
     assert sorted(cleaned) == sorted(silver.CLEANERS)
 
 
+def test_payments_are_summarised_once_for_both_namespaces(spark, small_dir, tmp_path, monkeypatch):
+    made, build = [], gold.gold_payment_analytics
+    monkeypatch.setattr(gold, "gold_payment_analytics", lambda *args: made.append(args) or build(*args))
+    stored_reports.reports_by_namespace(spark, small_dir, str(tmp_path))
+    before, after = (spark.read.parquet(str(path)) for path in sorted(tmp_path.glob("*/gold_payment_analytics/*")))
+    assert len(made) == 1 and before.columns == after.columns
+    assert not before.isEmpty() and before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+
+
 def test_reports_read_the_chosen_namespace(spark, small_dir):
     figures = stored_reports.reports_by_namespace(spark, small_dir)
     assert figures.count() == figures.select("report_name", "item", "measure").distinct().count()
